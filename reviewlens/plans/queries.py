@@ -396,3 +396,13 @@ def confusion_metrics_by_agent(spark: SparkSession, base_dir: str) -> DataFrame:
         s.t["pull_request"].select(F.col("id").alias("pr_id"), "agent"), "pr_id", "left")
     return va.confusion_metrics_by(a, "agent").select(
         "agent", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
+
+
+def learned_suggestion_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train a text classifier on the consensus labels and score every current comment."""
+    from reviewlens.operators import classifier as ml
+
+    s = Study(spark, base_dir)
+    flags = s.comment_flags
+    model = ml.train(ml.labelled_comments(s.t["annotations"], flags))
+    return ml.score(model, flags)

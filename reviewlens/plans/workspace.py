@@ -7,13 +7,24 @@ run takes a fresh sub-folder, so reruns and concurrent runs do not collide.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The session's shared folder.
+
+    A local-mode session (one machine, no cluster) without one gets a fresh
+    temporary folder as its checkpoint directory; a cluster session must name
+    its shared folder.
+    """
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        base = sc.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder shared by the cluster")
