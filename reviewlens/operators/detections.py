@@ -107,40 +107,49 @@ def merge_results(results: DataFrame, cutoff: str) -> DataFrame:
     return old.unionByName(new)
 
 
-def suggestion_outcomes(suggestions: DataFrame, pairs: DataFrame, analysed_prs: DataFrame,
-                        stored_refactorings: DataFrame, commit_details: DataFrame) -> DataFrame:
-    """Outcome of every suggestion on an analysed PR; the first matching rule wins.
+def refactored_files(stored_refactorings: DataFrame) -> DataFrame:
+    """Distinct (sha, file, type) of every file a stored refactoring touches."""
+    return stored_refactorings.select(
+        "sha", "type", F.explode(F.array_union("left_files", "right_files")).alias("path")).distinct()
 
-    ``suggestions`` carries comment_id, pr_id, path and merged_at; follow-ups
-    are the distinct non-null SHAs of its later commits.  The file checks are
-    equi-joins on (sha, file), so no list is searched row by row.
+
+def changed_files(commit_details: DataFrame) -> DataFrame:
+    """Distinct (sha, file) pairs changed by PR commits."""
+    return commit_details.select("sha", F.col("filename").alias("path")).distinct()
+
+
+def suggestion_outcomes(suggestions: DataFrame, commits: DataFrame, stored_refactorings: DataFrame,
+                        commit_details: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Outcome of every suggestion; the first matching rule wins.
+
+    ``suggestions`` (already limited to analysed PRs) carries comment_id,
+    pr_id, path, submitted_at and merged_at.  Its follow-ups are the distinct
+    non-null SHAs of strictly later commit events of the PR.  One left temporal
+    join keeps suggestions without follow-ups; the file checks are equi-joins
+    on (sha, path); one aggregation per suggestion decides.  ``detected_types``
+    lists the types of stored refactorings of a follow-up touching the path.
     """
-    s = suggestions.join(analysed_prs.select("pr_id"), "pr_id", "left_semi")
-    shas = pairs.where(F.col("commit_id").isNotNull()).select(
-        "comment_id", F.col("commit_id").alias("sha")).distinct()
-    s_shas = shas.join(s.select("comment_id", "path"), "comment_id")
-
-    touched = stored_refactorings.select(
-        "sha", F.explode(F.array_union("left_files", "right_files")).alias("path")).distinct()
-    changed = commit_details.select("sha", F.col("filename").alias("path")).distinct()
-    confirmed = s_shas.join(touched, ["sha", "path"], "left_semi").select("comment_id").distinct()
-    unconfirmed = s_shas.join(changed, ["sha", "path"], "left_semi").select("comment_id").distinct()
-    n = shas.groupBy("comment_id").agg(F.count(F.lit(1)).alias("_n"))
-
-    o = (
-        s.join(n, "comment_id", "left")
-        .join(confirmed.withColumn("_confirmed", F.lit(True)), "comment_id", "left")
-        .join(unconfirmed.withColumn("_touched", F.lit(True)), "comment_id", "left")
+    c = commits.where(F.col("commit_id").isNotNull()).select(
+        F.col("pr_id").alias("_pr"), F.col("commit_id").alias("sha"), F.col("created_at").alias("_t"))
+    s = suggestions.select("comment_id", "pr_id", "path", "submitted_at", "merged_at", *keep)
+    pairs = s.join(c, (s["pr_id"] == c["_pr"]) & (c["_t"] > s["submitted_at"]), "left").drop("_pr", "_t")
+    refs = refactored_files(stored_refactorings).withColumnRenamed("type", "_type")
+    touched = changed_files(commit_details).withColumn("_changed", F.lit(True))
+    checked = pairs.join(refs, ["sha", "path"], "left").join(touched, ["sha", "path"], "left")
+    per = checked.groupBy("comment_id", "pr_id", "path", "merged_at", *keep).agg(
+        F.count_distinct("sha").alias("n_followups"),
+        F.array_sort(F.collect_set("_type")).alias("detected_types"),
+        F.coalesce(F.max("_changed"), F.lit(False)).alias("_changed"),
     )
-    none = F.coalesce(F.col("_n"), F.lit(0)) == 0
+    none = F.col("n_followups") == 0
     outcome = (
         F.when(none & F.col("merged_at").isNull(), F.lit(PR_ABANDONED))
         .when(none, F.lit(NOT_APPLIED))
-        .when(F.coalesce("_confirmed", F.lit(False)), F.lit(APPLIED_CONFIRMED))
-        .when(F.coalesce("_touched", F.lit(False)), F.lit(APPLIED_UNCONFIRMED))
+        .when(F.size("detected_types") > 0, F.lit(APPLIED_CONFIRMED))
+        .when(F.col("_changed"), F.lit(APPLIED_UNCONFIRMED))
         .otherwise(F.lit(NOT_APPLIED))
     )
-    return o.withColumn("outcome", outcome)
+    return per.withColumn("outcome", outcome).drop("_changed")
 
 
 def followup_refactoring_matches(pairs: DataFrame, stored_refactorings: DataFrame) -> DataFrame:
@@ -159,17 +168,14 @@ def _starts_with(prefix: str):
     return test
 
 
-def semantic_matches(confirmed: DataFrame, matches: DataFrame) -> DataFrame:
-    """For confirmed suggestions: distinct detected types and the wording check."""
-    types = matches.groupBy("comment_id").agg(F.array_sort(F.collect_set("type")).alias("detected_types"))
-    c = confirmed.select("comment_id", "pr_id", "body").join(types, "comment_id", "left").withColumn(
-        "detected_types", F.coalesce("detected_types", F.array().cast("array<string>")))
+def semantic_matches(confirmed: DataFrame) -> DataFrame:
+    """For confirmed suggestions (with body and detected_types): the wording check."""
     fits = None
     for stem, prefix in SEMANTIC_RULES:
         rule = F.coalesce(F.col("body").rlike(f"(?iu){stem}"), F.lit(False)) & F.exists(
             "detected_types", _starts_with(prefix))
         fits = rule if fits is None else fits | rule
-    return c.select("comment_id", "pr_id", "detected_types", fits.alias("semantic_match"))
+    return confirmed.select("comment_id", "pr_id", "detected_types", fits.alias("semantic_match"))
 
 
 def outcome_rates(outcomes: DataFrame, group: str) -> DataFrame:

@@ -33,18 +33,15 @@ def fill_event_times(timeline: DataFrame, direction: str = "forward",
     """
     if direction not in ("forward", "backward"):
         raise ValueError("direction must be 'forward' or 'backward'")
-    events = (
-        timeline.select(
-            "pr_id", "seq", "event", "commit_id",
-            parse_instant("created_at").alias("parsed_at"),
-            F.expr(f"seq div {int(chunk_seqs)}").alias("_chunk"),
-        )
-        # Rows sharing a seq are copies; they also share the PR and the chunk,
-        # so one exchange on (pr_id, chunk) serves the deduplication, the
-        # chunk windows and the chunk summaries.
-        .repartition("pr_id", "_chunk")
-        .dropDuplicates(["pr_id", "_chunk", "seq"])
+    parsed = timeline.select(
+        "pr_id", "seq", "event", "commit_id",
+        parse_instant("created_at").alias("parsed_at"),
+        F.expr(f"seq div {int(chunk_seqs)}").alias("_chunk"),
     )
+    # Rows sharing a seq are copies; they also share the PR and the chunk, so
+    # one exchange on (pr_id, chunk) serves both the deduplication and the
+    # chunk windows.
+    events = parsed.repartition("pr_id", "_chunk").dropDuplicates(["pr_id", "_chunk", "seq"])
 
     in_chunk = Window.partitionBy("pr_id", "_chunk").orderBy("seq")
     if direction == "forward":
@@ -55,8 +52,10 @@ def fill_event_times(timeline: DataFrame, direction: str = "forward",
             in_chunk.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     filled_local = events.withColumn("_local", local)
 
+    # Per-chunk summary straight from the scan: copies do not change it, and
+    # partial aggregation shuffles one row per chunk and task.
     known_seq = F.when(F.col("parsed_at").isNotNull(), F.col("seq"))
-    chunks = events.groupBy("pr_id", "_chunk").agg(
+    chunks = parsed.groupBy("pr_id", "_chunk").agg(
         F.max_by("parsed_at", known_seq).alias("_last"),
         F.min_by("parsed_at", known_seq).alias("_first"),
     ).where(F.col("pr_id").isNotNull())
@@ -148,15 +147,21 @@ def followup_shas_per_suggestion(pairs: DataFrame) -> DataFrame:
     )
 
 
-def followups_by_agent(suggestions: DataFrame, pairs: DataFrame, prs: DataFrame) -> DataFrame:
-    """Per agent: suggestions, those with a follow-up, mean follow-ups (zeros in)."""
-    n = followup_shas_per_suggestion(pairs).groupBy("comment_id").agg(F.count(F.lit(1)).alias("n"))
-    agent = prs.select(F.col("id").alias("pr_id"), "agent")
-    s = suggestions.select("comment_id", "pr_id").join(agent, "pr_id").join(n, "comment_id", "left")
-    return s.groupBy("agent").agg(
+def followups_by_agent(suggestions: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per agent: suggestions, those with a follow-up, mean follow-ups (zeros in).
+
+    ``suggestions`` carries its PR's agent; follow-ups are distinct non-null
+    SHAs of strictly later commit events, whatever the path.
+    """
+    c = commits.where(F.col("commit_id").isNotNull()).select(
+        F.col("pr_id").alias("_pr"), F.col("commit_id").alias("sha"), F.col("created_at").alias("_t"))
+    s = suggestions.select("comment_id", "pr_id", "agent", "submitted_at")
+    pairs = s.join(c, (s["pr_id"] == c["_pr"]) & (c["_t"] > s["submitted_at"]), "left")
+    per = pairs.groupBy("comment_id", "agent").agg(F.count_distinct("sha").alias("n"))
+    return per.groupBy("agent").agg(
         F.count(F.lit(1)).alias("suggestions"),
         F.count_if(F.col("n") > 0).alias("with_followup"),
-        F.avg(F.coalesce("n", F.lit(0))).alias("avg_followups"),
+        F.avg("n").alias("avg_followups"),
     )
 
 

@@ -279,7 +279,7 @@ def timestamp_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def timed_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Study(spark, base_dir).suggestions.drop("merged_at")
+    return Study(spark, base_dir).suggestions.select("comment_id", "pr_id", "path", "submitted_at")
 
 
 def later_commit_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -296,7 +296,7 @@ def followup_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def followups_by_agent(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Study(spark, base_dir)
-    return tl.followups_by_agent(s.suggestions, s.later_pairs, s.t["pull_request"])
+    return tl.followups_by_agent(s.suggestions, s.commit_events)
 
 
 def approx_followup_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -366,11 +366,8 @@ def followup_refactoring_matches(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def semantic_match_study(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = Study(spark, base_dir)
-    confirmed = s.outcomes.where(F.col("outcome") == F.lit(det.APPLIED_CONFIRMED)).join(
-        s.flagged_jp_comments.select("comment_id", "body"), "comment_id")
-    matches = det.followup_refactoring_matches(s.later_pairs, s.stored_refactorings)
-    return det.semantic_matches(confirmed, matches)
+    confirmed = Study(spark, base_dir).outcomes.where(F.col("outcome") == F.lit(det.APPLIED_CONFIRMED))
+    return det.semantic_matches(confirmed)
 
 
 # Validation of the keyword detector.

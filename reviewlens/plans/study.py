@@ -56,12 +56,16 @@ class Study:
 
     @cached_property
     def flagged_jp_comments(self) -> DataFrame:
-        """Flagged comments on Java/Python agent PRs (these PRs are the selected ones)."""
-        return cm.flagged(self.comments_on_prs).join(self.jp_prs.select("pr_id", "merged_at"), "pr_id")
+        """Flagged comments on Java/Python agent PRs, with the PR's columns.
+
+        Their PRs are exactly the selected PRs (those with a flagged comment).
+        """
+        return cm.flagged(self.comments_on_prs).join(self.jp_prs, "pr_id")
 
     @cached_property
     def selected_prs(self) -> DataFrame:
-        return pr.prs_with_suggestions(self.jp_prs, self.flagged_jp_comments)
+        cols = self.jp_prs.columns
+        return self.flagged_jp_comments.select(*cols).dropDuplicates(["pr_id"])
 
     # Part two: timeline, suggestions and follow-ups.
     @cached_property
@@ -74,9 +78,9 @@ class Study:
 
     @cached_property
     def suggestions(self) -> DataFrame:
-        # Flagged comments on Java/Python agent PRs are exactly those of the
-        # selected PRs, so no further semi join is needed.
-        return tl.timed_suggestions(self.flagged_jp_comments, keep=("merged_at",))
+        """Timed suggestions with their PR's agent, language, number, name and merge time."""
+        return tl.timed_suggestions(
+            self.flagged_jp_comments, keep=("merged_at", "agent", "language", "number", "full_name", "body"))
 
     @cached_property
     def later_pairs(self) -> DataFrame:
@@ -100,16 +104,16 @@ class Study:
         return det.pr_result_files(self.t["pull_request"], self.t["repository"])
 
     @cached_property
-    def analysed_selected(self) -> DataFrame:
-        files = self.selected_prs.select(
-            "pr_id", text.detector_result_file("full_name", "number").alias("file_name"))
-        return files.join(self.stored_documents.select("file_name"), "file_name", "left_semi")
+    def analysed_prs(self) -> DataFrame:
+        """Java/Python agent PRs whose per-PR result file has a stored document."""
+        files = self.jp_prs.select("pr_id", text.detector_result_file("full_name", "number").alias("file_name"))
+        return files.join(self.stored_documents.select("file_name"), "file_name", "left_semi").select("pr_id")
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        o = det.suggestion_outcomes(self.suggestions, self.later_pairs, self.analysed_selected,
-                                    self.stored_refactorings, self.t["pr_commit_details"])
-        return o.join(self.selected_prs.select("pr_id", "agent", "language"), "pr_id")
+        s = self.suggestions.join(self.analysed_prs, "pr_id", "left_semi")
+        return det.suggestion_outcomes(s, self.commit_events, self.stored_refactorings,
+                                       self.t["pr_commit_details"], keep=("agent", "language", "body"))
 
     # The tagged comment sheet.
     @cached_property
