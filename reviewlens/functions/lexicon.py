@@ -164,6 +164,15 @@ def any_of_regex(stems: list[str] | tuple[str, ...], dialect: Dialect = JVM) ->
     return f"{dialect.case_flag}{dialect.word_start}(?:{alternatives})"
 
 
+def longest_literal(stem: str) -> str:
+    """The longest word of a stem, lower case, without its ``*`` or ``!`` mark.
+
+    Every text the stem matches contains this word, once case is folded.
+    """
+    words = [w.rstrip("*!") for w in stem.lower().split()]
+    return max(words, key=len)
+
+
 def lexicon_labels() -> list[str]:
     return [label for label, _, _ in KEYWORD_LEXICON]
 

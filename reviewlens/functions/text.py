@@ -48,19 +48,38 @@ def text_or_empty(c: str | Column) -> Column:
     return F.coalesce(_col(c).cast("string"), F.lit(""))
 
 
+# Characters that a case-insensitive JVM regex matches to an ASCII letter other
+# than their own lower case: dotted capital I, dotless i, long s, Kelvin sign.
+CASE_FOLD_SPECIALS = ("\u0130\u0131\u017f\u212a", "iisk")
+
+
+def folded(c: str | Column) -> Column:
+    """Lower-cased text in which every letter that matches an ASCII letter
+    case-insensitively has become that letter (a cheap pre-filter for regexes)."""
+    return F.lower(F.translate(_col(c), *CASE_FOLD_SPECIALS))
+
+
 def is_refactoring(body: str | Column) -> Column:
     """True when the text holds any lexicon label; null text is not flagged."""
     return F.coalesce(_col(body).rlike(lexicon.any_label_regex()), F.lit(False))
 
 
-def matched_labels(body: str | Column, flagged: Column | None = None) -> Column:
+def matched_labels(body: str | Column, flagged: Column | None = None, folded_body: Column | None = None) -> Column:
     """Array of every lexicon label the text matches, in lexicon order.
 
-    Passing the already computed flag skips the 43 searches for unflagged text.
+    Each label's regex runs only when the text contains the label's longest
+    word (after case folding), and only for flagged text: passing the already
+    computed flag saves its search.  Pass ``folded_body`` (a column holding
+    :func:`folded` of the text) so the folding is computed once per row; see
+    :func:`with_matched_labels`.
     """
     body = _col(body)
+    low = folded(body) if folded_body is None else folded_body
     hits = F.array_compact(F.array(*[
-        F.when(body.rlike(lexicon.label_regex(label)), F.lit(label))
+        F.when(
+            low.contains(lexicon.longest_literal(lexicon.label_stem(label)))
+            & body.rlike(lexicon.label_regex(label)),
+            F.lit(label))
         for label in lexicon.lexicon_labels()
     ]))
     empty = F.array().cast("array<string>")
@@ -68,6 +87,13 @@ def matched_labels(body: str | Column, flagged: Column | None = None) -> Column:
     return F.when(guard, hits).otherwise(empty)
 
 
+def with_matched_labels(df, body: str = "body", flagged: str | None = None, name: str = "labels"):
+    """Add the label array; the folded text is projected once, then reused."""
+    flag = is_refactoring(body) if flagged is None else F.col(flagged)
+    staged = df.withColumn("_folded", F.when(flag, folded(body)))
+    return staged.withColumn(name, matched_labels(body, flag, F.col("_folded"))).drop("_folded")
+
+
 def first_match_category(body: str | Column) -> Column:
     """First taxonomy category whose stems the text matches, else ``Autre``."""
     body = _col(body)

@@ -136,8 +136,11 @@ def suggestion_outcomes(suggestions: DataFrame, commits: DataFrame, stored_refac
     refs = refactored_files(stored_refactorings).withColumnRenamed("type", "_type")
     touched = changed_files(commit_details).withColumn("_changed", F.lit(True))
     checked = pairs.join(refs, ["sha", "path"], "left").join(touched, ["sha", "path"], "left")
-    per = checked.groupBy("comment_id", "pr_id", "path", "merged_at", *keep).agg(
-        F.count_distinct("sha").alias("n_followups"),
+    # One row per suggestion: the other columns are functions of comment_id.
+    carried = ["pr_id", "path", "merged_at", *keep]
+    per = checked.groupBy("comment_id").agg(
+        *[F.any_value(c).alias(c) for c in carried],
+        F.size(F.collect_set("sha")).cast("bigint").alias("n_followups"),
         F.array_sort(F.collect_set("_type")).alias("detected_types"),
         F.coalesce(F.max("_changed"), F.lit(False)).alias("_changed"),
     )

@@ -79,9 +79,8 @@ def flag_refactoring_comments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def matched_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     flags = Study(spark, base_dir).comment_flags
-    labels = text.matched_labels("body", F.col("is_refactoring"))
-    return flags.select("comment_id", labels.alias("labels")).withColumn(
-        "keywords", F.array_join("labels", "; "))
+    return text.with_matched_labels(flags, "body", "is_refactoring").select(
+        "comment_id", "labels", F.array_join("labels", "; ").alias("keywords"))
 
 
 def first_match_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -366,7 +365,8 @@ def followup_refactoring_matches(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def semantic_match_study(spark: SparkSession, base_dir: str) -> DataFrame:
-    confirmed = Study(spark, base_dir).outcomes.where(F.col("outcome") == F.lit(det.APPLIED_CONFIRMED))
+    outcomes = Study(spark, base_dir).outcomes_keeping("body")
+    confirmed = outcomes.where(F.col("outcome") == F.lit(det.APPLIED_CONFIRMED))
     return det.semantic_matches(confirmed)
 
 

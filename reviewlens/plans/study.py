@@ -111,9 +111,13 @@ class Study:
 
     @cached_property
     def outcomes(self) -> DataFrame:
+        return self.outcomes_keeping("agent", "language")
+
+    def outcomes_keeping(self, *keep: str) -> DataFrame:
+        """Outcomes of suggestions on analysed PRs, carrying suggestion columns ``keep``."""
         s = self.suggestions.join(self.analysed_prs, "pr_id", "left_semi")
         return det.suggestion_outcomes(s, self.commit_events, self.stored_refactorings,
-                                       self.t["pr_commit_details"], keep=("agent", "language", "body"))
+                                       self.t["pr_commit_details"], keep=keep)
 
     # The tagged comment sheet.
     @cached_property

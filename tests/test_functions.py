@@ -156,3 +156,11 @@ def test_result_file_names(spark):
     df = spark.createDataFrame([("my.org/re_po", 12, "0123456789abcdef0123")], "n string, k bigint, s string")
     row = df.select(text.detector_result_file("n", "k"), text.commit_result_file("s"), text.clone_url("n")).first()
     assert tuple(row) == ("pr_my.org_re_po_12.json", "commit_0123456789ab.json", "https://github.com/my.org/re_po.git")
+
+
+def test_special_case_letters_match_like_the_regex(spark):
+    # Letters a case-insensitive regex equates with ASCII letters.
+    df = one_col(spark, ["İMPROVE it", "ıMPROVE it", "ſplit it", "KEEP", "MOVE"])
+    labels = column(df, text.matched_labels("v"))
+    assert labels == [["Improv*"], ["Improv*"], ["Split*"], [], ["Mov*"]]
+    assert column(df, text.is_refactoring("v")) == [True, True, True, False, True]
