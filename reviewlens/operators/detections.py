@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import text
 from reviewlens.functions.numeric import percent
+from reviewlens.operators import followups as fu
 from reviewlens.sources import detector
 from reviewlens.operators.summaries import complete_grid
 
@@ -20,6 +21,7 @@ APPLIED_CONFIRMED = "Appliqué (confirmé)"
 APPLIED_UNCONFIRMED = "Appliqué (non confirmé)"
 NOT_APPLIED = "Non appliqué"
 PR_ABANDONED = "PR abandonnée"
+OUTCOMES = (PR_ABANDONED, NOT_APPLIED, APPLIED_CONFIRMED, APPLIED_UNCONFIRMED)
 
 # Stem rules of the wording check: a body containing the stem fits a detected
 # type starting with the prefix.
@@ -118,31 +120,40 @@ def changed_files(commit_details: DataFrame) -> DataFrame:
     return commit_details.select("sha", F.col("filename").alias("path")).distinct()
 
 
-def suggestion_outcomes(suggestions: DataFrame, commits: DataFrame, stored_refactorings: DataFrame,
+def suggestion_outcomes(suggestions: DataFrame, summary: DataFrame, stored_refactorings: DataFrame,
                         commit_details: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Outcome of every suggestion; the first matching rule wins.
 
     ``suggestions`` (already limited to analysed PRs) carries comment_id,
-    pr_id, path, submitted_at and merged_at.  Its follow-ups are the distinct
-    non-null SHAs of strictly later commit events of the PR.  One left temporal
-    join keeps suggestions without follow-ups; the file checks are equi-joins
-    on (sha, path); one aggregation per suggestion decides.  ``detected_types``
-    lists the types of stored refactorings of a follow-up touching the path.
+    pr_id, path, submitted_at and merged_at; ``summary`` is the commit summary
+    of ``followups.commit_summary``.  Its follow-ups are the distinct
+    non-null SHAs of strictly later commit events of the PR.  Nothing pairs
+    suggestions with commits: the follow-up count comes from bucketed counting,
+    and "a follow-up touches the path" is "the latest time of a SHA of the PR
+    touching the path is later than the suggestion" (see ``followups``).
+    ``detected_types`` lists the types of stored refactorings of a follow-up
+    that touch the path.
     """
-    c = commits.where(F.col("commit_id").isNotNull()).select(
-        F.col("pr_id").alias("_pr"), F.col("commit_id").alias("sha"), F.col("created_at").alias("_t"))
+    shas = fu.sha_times(summary)
     s = suggestions.select("comment_id", "pr_id", "path", "submitted_at", "merged_at", *keep)
-    pairs = s.join(c, (s["pr_id"] == c["_pr"]) & (c["_t"] > s["submitted_at"]), "left").drop("_pr", "_t")
-    refs = refactored_files(stored_refactorings).withColumnRenamed("type", "_type")
-    touched = changed_files(commit_details).withColumn("_changed", F.lit(True))
-    checked = pairs.join(refs, ["sha", "path"], "left").join(touched, ["sha", "path"], "left")
-    # One row per suggestion: the other columns are functions of comment_id.
+    by_type = fu.latest_touch(shas, refactored_files(stored_refactorings), ("type",))
+    by_file = fu.latest_touch(shas, changed_files(commit_details))
+
+    typed = by_type.select(F.col("pr_id").alias("_pr"), F.col("path").alias("_path"), "type", "_touched_at")
+    o = (
+        fu.later_sha_counts(s, shas)
+        .join(by_file.withColumnRenamed("_touched_at", "_changed_at"), ["pr_id", "path"], "left")
+        .withColumn("_changed", F.coalesce(F.col("_changed_at") > F.col("submitted_at"), F.lit(False)))
+        .drop("_changed_at")
+    )
+    o = o.join(typed, (F.col("pr_id") == F.col("_pr")) & (F.col("path") == F.col("_path"))
+               & (F.col("_touched_at") > F.col("submitted_at")), "left")
     carried = ["pr_id", "path", "merged_at", *keep]
-    per = checked.groupBy("comment_id").agg(
+    per = o.groupBy("comment_id").agg(
         *[F.any_value(c).alias(c) for c in carried],
-        F.size(F.collect_set("sha")).cast("bigint").alias("n_followups"),
-        F.array_sort(F.collect_set("_type")).alias("detected_types"),
-        F.coalesce(F.max("_changed"), F.lit(False)).alias("_changed"),
+        F.coalesce(F.any_value("n_followups"), F.lit(0).cast("bigint")).alias("n_followups"),
+        F.array_sort(F.collect_set("type")).alias("detected_types"),
+        F.bool_or("_changed").alias("_changed"),
     )
     none = F.col("n_followups") == 0
     outcome = (
@@ -184,6 +195,6 @@ def semantic_matches(confirmed: DataFrame) -> DataFrame:
 def outcome_rates(outcomes: DataFrame, group: str) -> DataFrame:
     """Outcome counts and row percentages per group, over every occurring pair."""
     counts = outcomes.groupBy(group, "outcome").agg(F.count(F.lit(1)).alias("suggestions"))
-    grid = complete_grid(counts, group, "outcome", "suggestions")
+    grid = complete_grid(counts, group, "outcome", "suggestions", list(OUTCOMES))
     total = F.sum("suggestions").over(Window.partitionBy(group))
     return grid.withColumn("pct", percent(F.col("suggestions"), total))

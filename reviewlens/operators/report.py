@@ -188,7 +188,9 @@ def category_agent_crosstab(enriched: DataFrame) -> DataFrame:
     """Category x agent comment counts, zero for pairs that do not occur."""
     counts = category_parts(enriched).groupBy("refactoring_category", "agent").agg(
         F.count(F.lit(1)).alias("comments"))
-    return complete_grid(counts, "refactoring_category", "agent", "comments")
+    categories = sorted(set(lexicon.label_to_category().values()) | {lexicon.UNKNOWN_CATEGORY})
+    grid = complete_grid(counts, "agent", "refactoring_category", "comments", categories)
+    return grid.select("refactoring_category", "agent", "comments")
 
 
 def top_keywords(sheet: DataFrame, n: int = 10) -> DataFrame:

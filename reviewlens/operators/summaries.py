@@ -5,12 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of distinct values accepted as columns of a cross table.  The
-# values are gathered on the driver, like Spark's own pivot does, so they must
-# stay few; more than this is treated as a misuse.
-MAX_CROSSTAB_VALUES = 10_000
-
-
 def ranked(df: DataFrame, order: list[Column], rank_name: str = "rank", limit: int | None = None) -> DataFrame:
     """Add a 1-based rank by ``order`` (which must be a total order).
 
@@ -36,46 +30,38 @@ def distinct_values(df: DataFrame, key: str, position: str = "position") -> Data
     return ranked(values, [F.col(key).asc()], position)
 
 
-def _values_of(df: DataFrame, key: str) -> list:
-    vals = [r[0] for r in df.select(key).distinct().limit(MAX_CROSSTAB_VALUES + 1).collect()]
-    if len(vals) > MAX_CROSSTAB_VALUES:
-        raise ValueError(f"too many distinct values of {key!r} for a cross table")
-    return sorted(vals, key=lambda v: (v is None, v))
-
-
-def complete_grid(counts: DataFrame, row_key: str, col_key: str, value: str,
-                  col_values: list | None = None) -> DataFrame:
-    """Long cross table: every (row value, column value) pair, 0 where absent.
+def complete_grid(counts: DataFrame, row_key: str, col_key: str, value: str, domain: list) -> DataFrame:
+    """Long cross table over every occurring (row value, column value) pair, 0 where absent.
 
-    ``counts`` holds one row per occurring pair.  The column values (few) are
-    taken from the data unless given; the row values come from a single
-    aggregation, so no cross join is needed.
+    ``counts`` holds one row per occurring pair.  ``domain`` lists the values
+    the column key may take (a short, known list such as the agents or the
+    outcomes); values that do not occur are left out.  One aggregation spreads
+    the counts over the domain, so neither a cross join nor a driver-side pass
+    over the data is needed.
     """
-    if col_values is None:
-        col_values = _values_of(counts, col_key)
-    if not col_values:
-        return counts.select(row_key, col_key, value).limit(0)
     col_type = dict(counts.dtypes)[col_key]
     sums = [
-        F.sum(F.when(F.col(col_key).eqNullSafe(F.lit(v).cast(col_type)), F.col(value))).alias(f"_c{i}")
-        for i, v in enumerate(col_values)
+        F.sum(F.when(F.col(col_key) == F.lit(v).cast(col_type), F.col(value))).alias(f"_c{i}")
+        for i, v in enumerate(domain)
     ]
     wide = counts.groupBy(row_key).agg(*sums)
     cells = F.array(*[
         F.struct(F.lit(v).cast(col_type).alias(col_key),
                  F.coalesce(F.col(f"_c{i}"), F.lit(0)).cast("bigint").alias(value))
-        for i, v in enumerate(col_values)
+        for i, v in enumerate(domain)
     ])
-    return wide.select(row_key, F.inline(cells))
+    long = wide.select(row_key, F.inline(cells))
+    # The grid has one row per row value times column value: small, so one
+    # window over each column value finds the values that occur.
+    occurs = F.max(F.col(value)).over(Window.partitionBy(col_key))
+    return long.withColumn("_occurs", occurs).where(F.col("_occurs") > 0).drop("_occurs")
 
 
-def crosstab(df: DataFrame, row_key: str, col_key: str, value: str = "count",
-             drop_null_keys: bool = True) -> DataFrame:
-    """Count rows per (row_key, col_key) over all occurring values, zeros filled."""
-    if drop_null_keys:
-        df = df.where(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
+def crosstab(df: DataFrame, row_key: str, col_key: str, value: str, domain: list) -> DataFrame:
+    """Count rows per (row_key, col_key), null keys dropped, over every occurring pair."""
+    df = df.where(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
     counts = df.groupBy(row_key, col_key).agg(F.count(F.lit(1)).alias(value))
-    return complete_grid(counts, row_key, col_key, value)
+    return complete_grid(counts, row_key, col_key, value, domain)
 
 
 def table_profile(name: str, df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.temporal import parse_instant
+from reviewlens.operators import followups as fu
 
 # Width of a seq range filled by one window partition.  Events of one PR in one
 # range are at most this many, whatever the size of the PR.
@@ -147,24 +148,36 @@ def followup_shas_per_suggestion(pairs: DataFrame) -> DataFrame:
     )
 
 
-def followups_by_agent(suggestions: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per agent: suggestions, those with a follow-up, mean follow-ups (zeros in).
+def followup_counts(suggestions: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per suggestion: follow-up SHA count and whether any commit event is later.
 
-    ``suggestions`` carries its PR's agent; follow-ups are distinct non-null
-    SHAs of strictly later commit events, whatever the path.
+    ``summary`` is ``followups.commit_summary`` of the commit events.  Computed
+    without pairing suggestions with commits (see ``followups``).
     """
-    c = commits.where(F.col("commit_id").isNotNull()).select(
-        F.col("pr_id").alias("_pr"), F.col("commit_id").alias("sha"), F.col("created_at").alias("_t"))
-    s = suggestions.select("comment_id", "pr_id", "agent", "submitted_at")
-    pairs = s.join(c, (s["pr_id"] == c["_pr"]) & (c["_t"] > s["submitted_at"]), "left")
-    per = pairs.groupBy("comment_id", "agent").agg(F.count_distinct("sha").alias("n"))
-    return per.groupBy("agent").agg(
+    s = suggestions.select("comment_id", "pr_id", "path", "submitted_at", *(
+        ["agent"] if "agent" in suggestions.columns else []))
+    last = fu.latest_commit_time(summary)
+    return (
+        fu.later_sha_counts(s, fu.sha_times(summary)).join(last, "pr_id", "left")
+        .withColumn("has_later_commit", F.coalesce(F.col("_last_commit") > F.col("submitted_at"), F.lit(False)))
+        .drop("_last_commit")
+    )
+
+
+def followups_by_agent(counts: DataFrame) -> DataFrame:
+    """Per agent: suggestions, those with a follow-up, mean follow-ups (zeros in)."""
+    return counts.groupBy("agent").agg(
         F.count(F.lit(1)).alias("suggestions"),
-        F.count_if(F.col("n") > 0).alias("with_followup"),
-        F.avg("n").alias("avg_followups"),
+        F.count_if(F.col("n_followups") > 0).alias("with_followup"),
+        F.avg("n_followups").alias("avg_followups"),
     )
 
 
+def followup_rows(counts: DataFrame) -> DataFrame:
+    """The suggestions that have a follow-up row: a path and a later commit event."""
+    return counts.where(F.col("path").isNotNull() & F.col("has_later_commit"))
+
+
 def followup_quantiles(followups: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of ``n_followups``."""
     q = F.percentile_approx("n_followups", [0.5, 0.9, 0.99], accuracy)

@@ -133,7 +133,7 @@ def category_by_agent(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def language_agent_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
-    return su.crosstab(Study(spark, base_dir).jp_prs, "language", "agent", "prs")
+    return su.crosstab(Study(spark, base_dir).jp_prs, "language", "agent", "prs", list(pr.AGENTS))
 
 
 def prs_with_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def prs_with_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def suggestion_language_agent_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
-    return su.crosstab(Study(spark, base_dir).selected_prs, "language", "agent", "prs")
+    return su.crosstab(Study(spark, base_dir).selected_prs, "language", "agent", "prs", list(pr.AGENTS))
 
 
 def suggestions_with_language(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,9 +160,8 @@ def agent_language_suggestions(spark: SparkSession, base_dir: str, top: int = 8)
     ).select("language", "language_rank")
     # At most `top` rows: safe to broadcast.
     in_top = rows.join(F.broadcast(langs), "language")
-    counts = in_top.groupBy("agent", "language").agg(F.count(F.lit(1)).alias("suggestions"))
-    values = [r["language"] for r in langs.collect()]
-    grid = su.complete_grid(counts, "agent", "language", "suggestions", values)
+    counts = in_top.groupBy("language", "agent").agg(F.count(F.lit(1)).alias("suggestions"))
+    grid = su.complete_grid(counts, "language", "agent", "suggestions", list(pr.AGENTS))
     return grid.join(F.broadcast(langs), "language").select("agent", "language", "suggestions", "language_rank")
 
 
@@ -290,16 +289,15 @@ def followup_commit_study(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def followup_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tl.followup_stats(Study(spark, base_dir).followups)
+    return tl.followup_stats(tl.followup_rows(Study(spark, base_dir).followup_counts))
 
 
 def followups_by_agent(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = Study(spark, base_dir)
-    return tl.followups_by_agent(s.suggestions, s.commit_events)
+    return tl.followups_by_agent(Study(spark, base_dir).followup_counts)
 
 
 def approx_followup_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tl.followup_quantiles(Study(spark, base_dir).followups)
+    return tl.followup_quantiles(tl.followup_rows(Study(spark, base_dir).followup_counts))
 
 
 # Detector results and suggestion outcomes.

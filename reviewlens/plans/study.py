@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from reviewlens.functions import text
 from reviewlens.operators import comments as cm
 from reviewlens.operators import detections as det
+from reviewlens.operators import followups as fu
 from reviewlens.operators import prs as pr
 from reviewlens.operators import report as rp
 from reviewlens.operators import timeline as tl
 from reviewlens.sources import detector
+from reviewlens.plans.workspace import materialize_all
 from reviewlens.sources.tables import Tables
 
 
@@ -86,6 +88,39 @@ class Study:
     def later_pairs(self) -> DataFrame:
         return tl.later_commit_pairs(self.suggestions, self.commit_events)
 
+    @cached_property
+    def _followup_inputs(self) -> dict[str, DataFrame]:
+        """The small tables the follow-up checks read several times, written once.
+
+        Suggestions, the per-(PR, SHA) commit summary and the stored detector
+        documents are far smaller than the comment, timeline and result tables
+        they come from; writing them (side by side) and reading them back means
+        no branch of a plan recomputes those pipelines.
+        """
+        return materialize_all({
+            "suggestions": self.suggestions,
+            "commit-summary": fu.commit_summary(self.commit_events),
+            "stored-documents": self.stored_documents,
+        })
+
+    @property
+    def suggestion_table(self) -> DataFrame:
+        return self._followup_inputs["suggestions"]
+
+    @property
+    def commit_summary(self) -> DataFrame:
+        """Latest commit time per (PR, SHA): the follow-up checks' only timeline input."""
+        return self._followup_inputs["commit-summary"]
+
+    @property
+    def stored_document_table(self) -> DataFrame:
+        return self._followup_inputs["stored-documents"]
+
+    @cached_property
+    def followup_counts(self) -> DataFrame:
+        """Per suggestion: follow-up count and whether a later commit event exists."""
+        return tl.followup_counts(self.suggestion_table, self.commit_summary)
+
     @cached_property
     def followups(self) -> DataFrame:
         return tl.followup_commits(self.later_pairs)
@@ -115,8 +150,11 @@ class Study:
 
     def outcomes_keeping(self, *keep: str) -> DataFrame:
         """Outcomes of suggestions on analysed PRs, carrying suggestion columns ``keep``."""
-        s = self.suggestions.join(self.analysed_prs, "pr_id", "left_semi")
-        return det.suggestion_outcomes(s, self.commit_events, self.stored_refactorings,
+        stored = self.stored_document_table
+        files = self.jp_prs.select("pr_id", text.detector_result_file("full_name", "number").alias("file_name"))
+        analysed = files.join(stored.select("file_name"), "file_name", "left_semi").select("pr_id")
+        s = self.suggestion_table.join(analysed, "pr_id", "left_semi")
+        return det.suggestion_outcomes(s, self.commit_summary, detector.flatten_refactorings(stored),
                                        self.t["pr_commit_details"], keep=keep)
 
     # The tagged comment sheet.

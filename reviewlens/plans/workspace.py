@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,3 +34,24 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a named job under the shared folder."""
     return f"{shared_dir(spark)}/reviewlens/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder under the shared folder and read it back.
+
+    Used for intermediate tables that several branches of one plan consume:
+    they are computed once instead of once per branch, and their lineage is cut,
+    so a lost executor does not recompute everything upstream.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def materialize_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """:func:`materialize` several independent tables, their jobs running side by side."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(materialize, df, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -59,3 +59,23 @@ def test_agent_rollup(spark, sheet_case):
     from reviewlens.plans.study import Study
     base, want = sheet_case
     check(Study(spark, base).agent_rollup, want["agents"])
+
+
+def test_followup_stats(spark, case):
+    base, want = case
+    check(Q.followup_stats(spark, base), want["stats"])
+
+
+def test_followups_by_agent(spark, case):
+    base, want = case
+    check(Q.followups_by_agent(spark, base), want["by_agent"])
+
+
+def test_followup_quantiles_are_within_tolerance(spark, case):
+    base, want = case
+    ns = sorted(row[4] for row in want["followups"])
+    got = Q.approx_followup_quantiles(spark, base).first()
+    assert got.rows == len(ns)
+    for q, value in ((0.5, got.p50), (0.9, got.p90), (0.99, got.p99)):
+        ranks = [i + 1 for i, n in enumerate(ns) if n == value]
+        assert any(abs(r - q * len(ns)) <= 0.01 * len(ns) + 1 for r in ranks), (q, value)

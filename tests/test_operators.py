@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import comments as cm
 from reviewlens.operators import detections as det
+from reviewlens.operators import followups as fu
 from reviewlens.operators import report as rp
 from reviewlens.operators import summaries as su
 from reviewlens.operators import timeline as tl
@@ -151,7 +152,7 @@ def test_global_position_matches_sort(spark):
 
 def test_complete_grid(spark):
     counts = spark.createDataFrame([("Java", "A", 2), ("Python", "B", 1)], "l string, a string, n bigint")
-    got = {(r.l, r.a): r.n for r in su.complete_grid(counts, "l", "a", "n").collect()}
+    got = {(r.l, r.a): r.n for r in su.complete_grid(counts, "l", "a", "n", ["A", "B", "C"]).collect()}
     assert got == {("Java", "A"): 2, ("Java", "B"): 0, ("Python", "A"): 0, ("Python", "B"): 1}
 
 
@@ -224,7 +225,7 @@ def test_outcomes(spark):
     refs = spark.createDataFrame([("s1", "Rename Variable", ["x.py"], ["a.py"])],
                                  "sha string, type string, left_files array<string>, right_files array<string>")
     details = spark.createDataFrame([("s2", "b.py")], "sha string, filename string")
-    got = {r.comment_id: r.outcome for r in det.suggestion_outcomes(s, commits, refs, details).collect()}
+    got = {r.comment_id: r.outcome for r in det.suggestion_outcomes(s, fu.commit_summary(commits), refs, details).collect()}
     assert got == {1: det.APPLIED_CONFIRMED, 2: det.NOT_APPLIED, 3: det.APPLIED_CONFIRMED,
                    4: det.APPLIED_UNCONFIRMED, 5: det.NOT_APPLIED, 6: det.NOT_APPLIED}
 
@@ -238,7 +239,7 @@ def test_no_followup_outcomes(spark):
     commits = spark.createDataFrame([], "pr_id bigint, commit_id string, created_at timestamp")
     refs = spark.createDataFrame([], "sha string, type string, left_files array<string>, right_files array<string>")
     details = spark.createDataFrame([], "sha string, filename string")
-    got = {r.comment_id: r.outcome for r in det.suggestion_outcomes(s, commits, refs, details).collect()}
+    got = {r.comment_id: r.outcome for r in det.suggestion_outcomes(s, fu.commit_summary(commits), refs, details).collect()}
     assert got == {1: det.PR_ABANDONED, 2: det.NOT_APPLIED}
 
 
@@ -268,3 +269,25 @@ def test_column_widths(spark):
     assert got == {"name": (1, 6), "n": (2, 7), "t": (3, 27)}
     wide = spark.createDataFrame([("x" * 200,)], "c string")
     assert column_width_profile(wide).first().width == 80
+
+
+def test_bucketed_counts_match_brute_force(spark):
+    from datetime import datetime, timedelta
+
+    from reviewlens.operators import followups as fu
+    rng = random.Random(11)
+    start = datetime(2025, 1, 1)
+    at = [start + timedelta(minutes=rng.randrange(600)) for _ in range(300)]
+    commits = [(rng.choice([1, 2]), rng.choice(["a", "b", "c", "d", None]), rng.choice(at + [None])) for _ in range(200)]
+    sugg = [(i, rng.choice([1, 2, 3]), rng.choice(at)) for i in range(80)]
+    c = spark.createDataFrame(commits, "pr_id bigint, commit_id string, created_at timestamp")
+    s = spark.createDataFrame(sugg, "comment_id bigint, pr_id bigint, submitted_at timestamp")
+    latest = {}
+    for pr, sha, t in commits:
+        if sha is not None and t is not None:
+            latest[(pr, sha)] = max(latest.get((pr, sha), t), t)
+    want = {cid: sum(1 for (p, _), T in latest.items() if p == pr and T > t) for cid, pr, t in sugg}
+    for seconds in (1, 60, 3600, 86400):
+        counts = fu.later_sha_counts(s, fu.sha_times(fu.commit_summary(c)), seconds)
+        got = {r.comment_id: r.n_followups for r in counts.collect()}
+        assert got == want, seconds
