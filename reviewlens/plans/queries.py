@@ -401,3 +401,32 @@ def learned_suggestion_classifier(spark: SparkSession, base_dir: str) -> DataFra
     flags = s.comment_flags
     model = ml.train(ml.labelled_comments(s.t["annotations"], flags))
     return ml.score(model, flags)
+
+
+def merge_rate_by_suggestion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per agent: merge rate of agent PRs with and without a refactoring suggestion.
+
+    A PR has a suggestion when one of its current inline comments (through its
+    review) holds a lexicon label.  Shows whether suggestions go with fewer merges.
+    """
+    s = Study(spark, base_dir)
+    with_suggestion = s.flagged_agent_comments.select("pr_id").distinct().withColumn("_s", F.lit(True))
+    prs = pr.agent_prs(s.t["pull_request"]).select(F.col("id").alias("pr_id"), "agent", "merged_at")
+    marked = prs.join(with_suggestion, "pr_id", "left").withColumn(
+        "has_suggestion", F.coalesce("_s", F.lit(False)))
+    return marked.groupBy("agent", "has_suggestion").agg(
+        F.count(F.lit(1)).alias("prs"),
+        F.count("merged_at").alias("merged"),
+    ).withColumn("pct_merged", percent(F.col("merged"), F.col("prs")))
+
+
+def detector_type_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed suggestions per first-match category and detected refactoring type.
+
+    A suggestion confirmed by several detected types counts once for each type.
+    """
+    confirmed = Study(spark, base_dir).outcomes_keeping("body").where(
+        F.col("outcome") == F.lit(det.APPLIED_CONFIRMED))
+    rows = confirmed.select(
+        text.first_match_category("body").alias("category"), F.explode("detected_types").alias("type"))
+    return rows.groupBy("category", "type").agg(F.count(F.lit(1)).alias("suggestions"))

@@ -205,3 +205,12 @@ m AS (
 )
 SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0.0) AS f1 FROM m
 """
+
+MERGE_RATE_BY_SUGGESTION_SQL = f"""
+WITH {_AGENT_COMMENTS},
+suggested AS (SELECT DISTINCT pr_id FROM agent_comments WHERE {_flag('body')})
+SELECT p.agent, p.id IN (SELECT pr_id FROM suggested) AS has_suggestion,
+       count(*) AS prs, count(p.merged_at) AS merged, count(p.merged_at) / count(*) * 100 AS pct_merged
+FROM pull_request p WHERE p.agent IN {_AGENTS}
+GROUP BY 1, 2
+"""

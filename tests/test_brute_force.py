@@ -79,3 +79,8 @@ def test_followup_quantiles_are_within_tolerance(spark, case):
     for q, value in ((0.5, got.p50), (0.9, got.p90), (0.99, got.p99)):
         ranks = [i + 1 for i, n in enumerate(ns) if n == value]
         assert any(abs(r - q * len(ns)) <= 0.01 * len(ns) + 1 for r in ranks), (q, value)
+
+
+def test_detector_type_by_category(spark, case):
+    base, want = case
+    check(Q.detector_type_by_category(spark, base), want["type_by_category"])

@@ -25,6 +25,7 @@ CASES = [
     ("top_languages", S.TOP_LANGUAGES_SQL),
     ("prs_per_agent", S.PRS_PER_AGENT_SQL),
     ("keyword_validation_study", S.KEYWORD_VALIDATION_SQL),
+    ("merge_rate_by_suggestion", S.MERGE_RATE_BY_SUGGESTION_SQL),
 ]
 
 
