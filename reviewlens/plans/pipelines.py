@@ -14,6 +14,7 @@ from reviewlens.operators import export as ex
 from reviewlens.operators import prs as pr
 from reviewlens.operators import report as rp
 from reviewlens.operators import summaries as su
+from reviewlens.plans import queries
 from reviewlens.plans.study import Study
 from reviewlens.plans.workspace import run_dir
 from reviewlens.sources import sheet as sh
@@ -77,14 +78,15 @@ def write_report_bundle(spark: SparkSession, sheet: DataFrame, out_dir: str) ->
     rollup = spark.read.parquet(f"{work}/rollup")
     rp.agent_rollup(rollup).write.mode("overwrite").parquet(f"{work}/agents")
     agents = spark.read.parquet(f"{work}/agents")
+    # Tables are sorted at the sink only, as they are read by people.
     paths = ex.write_tables({
-        "Commentaires": enriched,
+        "Commentaires": enriched.orderBy("agent", "pr_id", "id_inline"),
         "PRs": rollup.orderBy("agent", "pr_id"),
-        "Resume": rp.summary_metrics(sheet, rollup),
+        "Resume": rp.summary_metrics(sheet, rollup).orderBy("position"),
         "Agents": agents.orderBy(F.col("pr_count").desc(), F.col("agent").asc()),
-        "Analyse_P1": rp.analysis_indicators(enriched, rollup, agents),
-        "Categories": rp.category_agent_crosstab(enriched),
-        "Types_PR": rp.pr_types_view(rollup),
+        "Analyse_P1": rp.analysis_indicators(enriched, rollup, agents).orderBy("position"),
+        "Categories": rp.category_agent_crosstab(enriched).orderBy("refactoring_category", "agent"),
+        "Types_PR": rp.pr_types_view(rollup).orderBy("position"),
     }, out)
     paths["_work/agents"] = f"{work}/agents"
     return paths
@@ -100,3 +102,39 @@ def comment_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
 def cache_source_tables(spark: SparkSession, base_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Keep a complete copy of each source table (reused when complete)."""
     return tb.cache_source_tables(spark, base_dir, cache_dir or run_dir(spark, "cache"))
+
+
+def export_annotation_sample(sample: DataFrame, path: str) -> str:
+    """Write the sampled comment ids and bodies as one headed CSV file for annotators.
+
+    The sample is at most a hundred rows, so a single output file is safe;
+    bodies keep their newlines and quotes (every field is quoted), and a
+    missing body is written as empty text.
+    """
+    (
+        sample.orderBy(F.col("is_refactoring").desc(), "sample_rank")
+        .select("comment_id", F.coalesce("body", F.lit("")).alias("body"))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("header", True).option("quoteAll", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    return path
+
+
+def validation_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw the annotation sample, export it for annotators and return it."""
+    sample = queries.validation_sample(spark, base_dir)
+    out = run_dir(spark, "annotation-sample")
+    sample.write.parquet(f"{out}/sample")
+    stored = spark.read.parquet(f"{out}/sample")
+    export_annotation_sample(stored, f"{out}/to_annotate.csv")
+    return stored
+
+
+def keyword_validation_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation round: export the sample for annotation, then score the keyword
+    flags against the consensus labels collected so far."""
+    validation_sample(spark, base_dir)
+    return queries.keyword_validation_study(spark, base_dir)

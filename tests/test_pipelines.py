@@ -151,3 +151,15 @@ def test_classifier_beats_majority_on_held_out_labels(spark):
     majority = max(majority, 1 - majority)
     assert accuracy >= majority
     assert accuracy >= 0.7
+
+
+def test_annotation_export_round_trip(spark, out):
+    base = data_dir("odd")
+    sample = Q.validation_sample(spark, base)
+    pl.export_annotation_sample(sample, f"{out}/sample.csv")
+    back = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("nullValue", "\u0000").schema("comment_id bigint, body string").csv(f"{out}/sample.csv"))
+    want = [(r.comment_id, r.body or "") for r in sample.collect()]
+    ok, why = same_rows(spark_rows(back)[1], want)
+    assert ok, why
+    assert len(os.listdir(f"{out}/sample.csv")) <= 4  # one part file plus commit markers
