@@ -84,3 +84,22 @@ def test_followup_quantiles_are_within_tolerance(spark, case):
 def test_detector_type_by_category(spark, case):
     base, want = case
     check(Q.detector_type_by_category(spark, base), want["type_by_category"])
+
+
+REPORT_QUERIES = [
+    ("exploded_keyword_labels", "labels"),
+    ("top_keywords", "top_keywords"),
+    ("keyword_labels_by_agent", "labels_by_agent"),
+    ("label_category_counts", "category_counts"),
+    ("category_agent_crosstab", "category_crosstab"),
+    ("summary_metrics", "summary"),
+    ("analysis_indicators", "analysis"),
+    ("pr_types_view", "pr_types"),
+    ("parse_pr_urls", "urls"),
+]
+
+
+@pytest.mark.parametrize("query,key", REPORT_QUERIES, ids=[q for q, _ in REPORT_QUERIES])
+def test_report_tables(spark, sheet_case, query, key):
+    base, want = sheet_case
+    check(getattr(Q, query)(spark, base), want[key])
