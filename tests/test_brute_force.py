@@ -103,3 +103,27 @@ REPORT_QUERIES = [
 def test_report_tables(spark, sheet_case, query, key):
     base, want = sheet_case
     check(getattr(Q, query)(spark, base), want[key])
+
+
+STUDY_QUERIES = [
+    ("comments_with_reviews", "comments_with_reviews"),
+    ("suggestions_with_language", "suggestions_with_language"),
+    ("prevalence_by_agent_and_author", "prevalence_by_author"),
+    ("category_by_agent", "category_by_agent"),
+    ("bot_comment_counts", "bot_counts"),
+    ("pr_refactorings", "pr_refactorings"),
+    ("refactoring_counts", "refactoring_counts"),
+    ("pending_detector_prs", "pending"),
+    ("detector_work_items", "work_items"),
+    ("stored_result_coverage", "coverage"),
+    ("refactoring_types_by_agent", "types_by_agent"),
+    ("later_commit_pairs", "pairs"),
+    ("followup_refactoring_matches", "matches"),
+    ("semantic_match_study", "semantic"),
+]
+
+
+@pytest.mark.parametrize("query,key", STUDY_QUERIES, ids=[q for q, _ in STUDY_QUERIES])
+def test_study_tables(spark, case, query, key):
+    base, want = case
+    check(getattr(Q, query)(spark, base), want[key])
