@@ -127,3 +127,50 @@ STUDY_QUERIES = [
 def test_study_tables(spark, case, query, key):
     base, want = case
     check(getattr(Q, query)(spark, base), want[key])
+
+
+MORE_QUERIES = [
+    ("annotated_comments", "annotated"),
+    ("confusion_metrics_by_agent", "confusion_by_agent"),
+    ("author_type_distribution", "author_types"),
+    ("agent_language_suggestions", "agent_language"),
+]
+
+
+@pytest.mark.parametrize("query,key", MORE_QUERIES, ids=[q for q, _ in MORE_QUERIES])
+def test_more_tables(spark, case, query, key):
+    base, want = case
+    check(getattr(Q, query)(spark, base), want[key])
+
+
+def test_commit_events_and_backward_fill(spark, case):
+    base, _ = case
+    by_seq = {r["seq"]: r for r in brute_force.rows(base, "pr_timeline")}
+    per_pr = {}
+    for r in sorted(by_seq.values(), key=lambda r: r["seq"]):
+        per_pr.setdefault(r["pr_id"], []).append(r)
+    backward, commits = [], []
+    for pr, events in per_pr.items():
+        times = [brute_force.instant(e["created_at"]) for e in events]
+        if pr is None:
+            filled_b = times
+            filled_f = times
+        else:
+            nxt, filled_b = None, [None] * len(times)
+            for i in range(len(times) - 1, -1, -1):
+                nxt = times[i] if times[i] is not None else nxt
+                filled_b[i] = nxt
+            last_known = next((t for t in reversed(times) if t is not None), None)
+            filled_b = [t if t is not None else last_known for t in filled_b]
+            prev, filled_f = None, []
+            for t in times:
+                prev = t if t is not None else prev
+                filled_f.append(prev)
+            first_known = next((t for t in times if t is not None), None)
+            filled_f = [t if t is not None else first_known for t in filled_f]
+        for e, t, fb, ff in zip(events, times, filled_b, filled_f):
+            backward.append((e["pr_id"], e["seq"], e["event"], e["commit_id"], t, fb))
+            if e["event"] == "committed":
+                commits.append((e["pr_id"], e["seq"], e["commit_id"], ff))
+    check(Q.backfilled_event_times(spark, base), backward)
+    check(Q.commit_events(spark, base), commits)
