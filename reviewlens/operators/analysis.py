@@ -9,10 +9,7 @@ be analysed twice.
 from __future__ import annotations
 
 import concurrent.futures
-import os
-import shutil
 import subprocess
-import tempfile
 import time
 from collections.abc import Callable, Iterator
 
@@ -85,25 +82,24 @@ def unavailable_analyser(item: dict) -> str | None:
 
 
 def command_analyser(argv: list[str], timeout_s: float = 300.0) -> Analyser:
-    """Analyser that runs an external command writing the result JSON to a file.
+    """Analyser that runs an external command and takes its JSON result from stdout.
 
     ``argv`` items may use ``{clone_url}``, ``{number}``, ``{sha}``,
-    ``{result_file}`` and ``{output}`` (the file the command must write).  The
-    process is killed when it exceeds ``timeout_s``.
+    ``{result_file}`` and ``{output}``; ``{output}`` is ``/dev/stdout``, so a
+    tool that insists on writing its result to a file writes it to the pipe and
+    no file is left on the machine.  The process is killed when it exceeds
+    ``timeout_s``; an empty output is no result.
     """
+    def fill(arg: str, fields: dict[str, str]) -> str:
+        for key, value in fields.items():
+            arg = arg.replace("{" + key + "}", value)
+        return arg
+
     def analyse(item: dict) -> str | None:
-        work = tempfile.mkdtemp(prefix="analysis-")
-        try:
-            output = os.path.join(work, str(item.get("result_file") or "result.json"))
-            fields = {k: "" if v is None else str(v) for k, v in item.items()}
-            cmd = [a.format(output=output, **fields) for a in argv]
-            subprocess.run(cmd, timeout=timeout_s, check=True,
-                           stdout=subprocess.DEVNULL, stderr=subprocess.DEVNULL)
-            if not os.path.exists(output):
-                return None
-            with open(output, encoding="utf-8") as fh:
-                return fh.read()
-        finally:
-            shutil.rmtree(work, ignore_errors=True)
+        fields = {k: "" if v is None else str(v) for k, v in item.items()}
+        fields["output"] = "/dev/stdout"
+        cmd = [fill(a, fields) for a in argv]
+        done = subprocess.run(cmd, timeout=timeout_s, check=True, capture_output=True, text=True)
+        return done.stdout if done.stdout.strip() else None
 
     return analyse

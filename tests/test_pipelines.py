@@ -163,3 +163,17 @@ def test_annotation_export_round_trip(spark, out):
     ok, why = same_rows(spark_rows(back)[1], want)
     assert ok, why
     assert len(os.listdir(f"{out}/sample.csv")) <= 4  # one part file plus commit markers
+
+
+def test_command_analyser_reads_the_result_from_stdout(spark):
+    # A made-up detector command: prints a fixed document for the item it is given.
+    argv = ["python", "-c", "import sys; open(sys.argv[1], 'w').write('{\"commits\": [], \"pr\": \"' + sys.argv[2] + '\"}')",
+            "{output}", "{result_file}"]
+    analyser = an.command_analyser(argv, timeout_s=30)
+    items = spark.createDataFrame([("pr", 1, None, "u", "pr_o_r_1.json")],
+                                  "item_kind string, pr_id bigint, sha string, clone_url string, result_file string")
+    row = an.analyse_items(items, analyser, timeout_s=60).first()
+    assert row.status == an.STATUS_OK
+    assert json.loads(row.document) == {"commits": [], "pr": "pr_o_r_1.json"}
+    failing = an.command_analyser(["python", "-c", "import sys; sys.exit(3)"], timeout_s=30)
+    assert an.analyse_items(items, failing, timeout_s=60).first().status == an.STATUS_ERROR
