@@ -67,10 +67,6 @@ def agent_pr_comments(current: DataFrame, reviews: DataFrame, prs: DataFrame) ->
     )
 
 
-def with_flag(df: DataFrame, body: str = "body", name: str = "is_refactoring") -> DataFrame:
-    return df.withColumn(name, text.is_refactoring(body))
-
-
 def flagged(df: DataFrame, body: str = "body") -> DataFrame:
     """Rows whose text holds a lexicon label."""
     return df.where(text.is_refactoring(body))

@@ -139,15 +139,6 @@ def followup_stats(followups: DataFrame) -> DataFrame:
     )
 
 
-def followup_shas_per_suggestion(pairs: DataFrame) -> DataFrame:
-    """Distinct non-null follow-up SHAs per suggestion, whatever its path."""
-    return (
-        pairs.where(F.col("commit_id").isNotNull())
-        .select("comment_id", F.col("commit_id").alias("sha"))
-        .distinct()
-    )
-
-
 def followup_counts(suggestions: DataFrame, summary: DataFrame) -> DataFrame:
     """Per suggestion: follow-up SHA count and whether any commit event is later.
 

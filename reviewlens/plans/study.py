@@ -142,7 +142,7 @@ class Study:
     def analysed_prs(self) -> DataFrame:
         """Java/Python agent PRs whose per-PR result file has a stored document."""
         files = self.jp_prs.select("pr_id", text.detector_result_file("full_name", "number").alias("file_name"))
-        return files.join(self.stored_documents.select("file_name"), "file_name", "left_semi").select("pr_id")
+        return files.join(self.stored_document_table.select("file_name"), "file_name", "left_semi").select("pr_id")
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -150,11 +150,9 @@ class Study:
 
     def outcomes_keeping(self, *keep: str) -> DataFrame:
         """Outcomes of suggestions on analysed PRs, carrying suggestion columns ``keep``."""
-        stored = self.stored_document_table
-        files = self.jp_prs.select("pr_id", text.detector_result_file("full_name", "number").alias("file_name"))
-        analysed = files.join(stored.select("file_name"), "file_name", "left_semi").select("pr_id")
-        s = self.suggestion_table.join(analysed, "pr_id", "left_semi")
-        return det.suggestion_outcomes(s, self.commit_summary, detector.flatten_refactorings(stored),
+        s = self.suggestion_table.join(self.analysed_prs, "pr_id", "left_semi")
+        return det.suggestion_outcomes(s, self.commit_summary,
+                                       detector.flatten_refactorings(self.stored_document_table),
                                        self.t["pr_commit_details"], keep=keep)
 
     # The tagged comment sheet.

@@ -46,10 +46,6 @@ def invalid_reason(doc: str | Column) -> Column:
     )
 
 
-def with_validity(results: DataFrame) -> DataFrame:
-    return results.withColumn("valid", is_json_object("document"))
-
-
 def stored_documents(results: DataFrame) -> DataFrame:
     """Per file name, the earliest version whose document is a JSON object.
 
