@@ -87,6 +87,7 @@ def test_detector_type_by_category(spark, case):
 
 
 REPORT_QUERIES = [
+    ("enriched_tagged_comments", "enriched"),
     ("exploded_keyword_labels", "labels"),
     ("top_keywords", "top_keywords"),
     ("keyword_labels_by_agent", "labels_by_agent"),
@@ -174,3 +175,14 @@ def test_commit_events_and_backward_fill(spark, case):
                 commits.append((e["pr_id"], e["seq"], e["commit_id"], ff))
     check(Q.backfilled_event_times(spark, base), backward)
     check(Q.commit_events(spark, base), commits)
+
+
+def test_approximate_commenters_within_five_percent(spark):
+    from pyspark.sql import functions as F
+    base = data_dir("sf0.1")
+    exact = {r.agent: r.n for r in Q.agent_pr_comments(spark, base).groupBy("agent").agg(
+        F.count_distinct("user").alias("n")).collect()}
+    got = {r.agent: r.commenters for r in Q.approx_distinct_commenters_by_agent(spark, base).collect()}
+    assert set(got) == set(exact)
+    for agent, n in exact.items():
+        assert abs(got[agent] - n) <= 0.05 * n, agent
