@@ -109,15 +109,19 @@ def merge_results(results: DataFrame, cutoff: str) -> DataFrame:
     return old.unionByName(new)
 
 
-def refactored_files(stored_refactorings: DataFrame) -> DataFrame:
-    """Distinct (sha, file, type) of every file a stored refactoring touches."""
-    return stored_refactorings.select(
-        "sha", "type", F.explode(F.array_union("left_files", "right_files")).alias("path")).distinct()
+def touched_files(stored_refactorings: DataFrame, commit_details: DataFrame) -> DataFrame:
+    """(sha, path, type, _refactored) of every file a commit touched.
 
-
-def changed_files(commit_details: DataFrame) -> DataFrame:
-    """Distinct (sha, file) pairs changed by PR commits."""
-    return commit_details.select("sha", F.col("filename").alias("path")).distinct()
+    Files named by a stored refactoring carry its type and ``_refactored``
+    true; files changed according to the commit details carry no type.
+    """
+    refs = stored_refactorings.select(
+        "sha", F.explode(F.array_union("left_files", "right_files")).alias("path"), "type",
+        F.lit(True).alias("_refactored"))
+    changed = commit_details.select(
+        "sha", F.col("filename").alias("path"), F.lit(None).cast("string").alias("type"),
+        F.lit(False).alias("_refactored"))
+    return refs.unionByName(changed)
 
 
 def suggestion_outcomes(suggestions: DataFrame, summary: DataFrame, stored_refactorings: DataFrame,
@@ -136,24 +140,19 @@ def suggestion_outcomes(suggestions: DataFrame, summary: DataFrame, stored_refac
     """
     shas = fu.sha_times(summary)
     s = suggestions.select("comment_id", "pr_id", "path", "submitted_at", "merged_at", *keep)
-    by_type = fu.latest_touch(shas, refactored_files(stored_refactorings), ("type",))
-    by_file = fu.latest_touch(shas, changed_files(commit_details))
-
-    typed = by_type.select(F.col("pr_id").alias("_pr"), F.col("path").alias("_path"), "type", "_touched_at")
-    o = (
-        fu.later_sha_counts(s, shas)
-        .join(by_file.withColumnRenamed("_touched_at", "_changed_at"), ["pr_id", "path"], "left")
-        .withColumn("_changed", F.coalesce(F.col("_changed_at") > F.col("submitted_at"), F.lit(False)))
-        .drop("_changed_at")
-    )
-    o = o.join(typed, (F.col("pr_id") == F.col("_pr")) & (F.col("path") == F.col("_path"))
-               & (F.col("_touched_at") > F.col("submitted_at")), "left")
+    # Per (PR, path, type, source): the latest time of a SHA of the PR touching the path.
+    latest = fu.latest_touch(shas, touched_files(stored_refactorings, commit_details), ("type", "_refactored"))
+    touch = latest.select(F.col("pr_id").alias("_pr"), F.col("path").alias("_path"), "type", "_refactored",
+                          "_touched_at")
+    counted = fu.later_sha_counts(s, shas)
+    o = counted.join(touch, (F.col("pr_id") == F.col("_pr")) & (F.col("path") == F.col("_path"))
+                     & (F.col("_touched_at") > F.col("submitted_at")), "left")
     carried = ["pr_id", "path", "merged_at", *keep]
     per = o.groupBy("comment_id").agg(
         *[F.any_value(c).alias(c) for c in carried],
         F.coalesce(F.any_value("n_followups"), F.lit(0).cast("bigint")).alias("n_followups"),
-        F.array_sort(F.collect_set("type")).alias("detected_types"),
-        F.bool_or("_changed").alias("_changed"),
+        F.array_sort(F.collect_set(F.when(F.col("_refactored"), F.col("type")))).alias("detected_types"),
+        F.coalesce(F.bool_or(~F.col("_refactored")), F.lit(False)).alias("_changed"),
     )
     none = F.col("n_followups") == 0
     outcome = (
