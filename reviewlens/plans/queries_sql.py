@@ -214,3 +214,59 @@ SELECT p.agent, p.id IN (SELECT pr_id FROM suggested) AS has_suggestion,
 FROM pull_request p WHERE p.agent IN {_AGENTS}
 GROUP BY 1, 2
 """
+
+JAVA_PYTHON_REPOSITORIES_SQL = "SELECT id, full_name, language FROM repository WHERE language IN ('Java', 'Python')"
+
+DISTINCT_AGENTS_SQL = """
+SELECT agent, row_number() OVER (ORDER BY agent) AS position
+FROM (SELECT DISTINCT agent FROM pull_request WHERE agent IS NOT NULL)
+"""
+
+COMMENTS_WITH_REVIEWS_SQL = f"""
+WITH {_CURRENT}
+SELECT c.id AS comment_id, c.pull_request_review_id, r.id AS review_id, r.pr_id, r.submitted_at,
+       r.body AS review_body, c."user", c.user_type, c.path, c.body
+FROM current_comments c LEFT JOIN pr_reviews r ON c.pull_request_review_id = r.id
+"""
+
+AUTHOR_TYPE_DISTRIBUTION_SQL = f"""
+WITH {_AGENT_COMMENTS}
+SELECT user_type, count(*) AS comments,
+       row_number() OVER (ORDER BY count(*) DESC, user_type ASC NULLS LAST) AS rank
+FROM agent_comments GROUP BY user_type
+ORDER BY rank LIMIT 20
+"""
+
+BOT_COMMENT_COUNTS_SQL = f"""
+WITH {_AGENT_COMMENTS},
+k AS (SELECT CASE WHEN contains("user", '[bot]') OR contains("user", 'github-actions') THEN 'bot'
+                  ELSE 'human' END AS author_kind FROM agent_comments),
+kinds AS (SELECT * FROM (VALUES ('bot'), ('human')) AS t(author_kind))
+SELECT kinds.author_kind, count(k.author_kind) AS comments
+FROM kinds LEFT JOIN k ON k.author_kind = kinds.author_kind GROUP BY kinds.author_kind
+"""
+
+PREVALENCE_BY_AGENT_AND_AUTHOR_SQL = f"""
+WITH {_AGENT_COMMENTS}
+SELECT agent,
+       CASE WHEN contains("user", '[bot]') OR contains("user", 'github-actions') THEN 'bot' ELSE 'human' END
+         AS author_kind,
+       count(*) AS comments,
+       CAST(sum(CASE WHEN {_flag('body')} THEN 1 ELSE 0 END) AS BIGINT) AS flagged,
+       sum(CASE WHEN {_flag('body')} THEN 1 ELSE 0 END) / count(*) * 100 AS pct_flagged
+FROM agent_comments GROUP BY 1, 2
+"""
+
+SUGGESTIONS_WITH_LANGUAGE_SQL = f"""
+WITH {_AGENT_COMMENTS}
+SELECT a.comment_id, a.pr_id, a.agent, a.repo_id, r.language
+FROM agent_comments a LEFT JOIN repository r ON r.id = a.repo_id
+WHERE {_flag('a.body')}
+"""
+
+ANNOTATED_COMMENTS_SQL = f"""
+WITH {_CURRENT}
+SELECT n.comment_id, n.pr_id, n.consensus_final, {_flag('c.body')} AS predicted, n.consensus_final = 'OUI' AS actual
+FROM annotations n JOIN current_comments c ON c.id = n.comment_id
+WHERE n.consensus_final IN ('OUI', 'NON')
+"""

@@ -26,6 +26,14 @@ CASES = [
     ("prs_per_agent", S.PRS_PER_AGENT_SQL),
     ("keyword_validation_study", S.KEYWORD_VALIDATION_SQL),
     ("merge_rate_by_suggestion", S.MERGE_RATE_BY_SUGGESTION_SQL),
+    ("java_python_repositories", S.JAVA_PYTHON_REPOSITORIES_SQL),
+    ("distinct_agents", S.DISTINCT_AGENTS_SQL),
+    ("comments_with_reviews", S.COMMENTS_WITH_REVIEWS_SQL),
+    ("author_type_distribution", S.AUTHOR_TYPE_DISTRIBUTION_SQL),
+    ("bot_comment_counts", S.BOT_COMMENT_COUNTS_SQL),
+    ("prevalence_by_agent_and_author", S.PREVALENCE_BY_AGENT_AND_AUTHOR_SQL),
+    ("suggestions_with_language", S.SUGGESTIONS_WITH_LANGUAGE_SQL),
+    ("annotated_comments", S.ANNOTATED_COMMENTS_SQL),
 ]
 
 
