@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.functions import text
+from reviewlens.operators import detections as det
 from reviewlens.operators import export as ex
 from reviewlens.operators import prs as pr
 from reviewlens.operators import report as rp
 from reviewlens.operators import summaries as su
+from reviewlens.operators import timeline as tl
 from reviewlens.plans import queries
 from reviewlens.plans.study import Study
 from reviewlens.plans.workspace import run_dir
+from reviewlens.sources import detector
 from reviewlens.sources import sheet as sh
 from reviewlens.sources import tables as tb
 
@@ -138,3 +142,95 @@ def keyword_validation_study(spark: SparkSession, base_dir: str) -> DataFrame:
     flags against the consensus labels collected so far."""
     validation_sample(spark, base_dir)
     return queries.keyword_validation_study(spark, base_dir)
+
+
+def _write_all(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each table under ``out`` and return the stored copies."""
+    stored = {}
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        stored[name] = spark.read.parquet(f"{out}/{name}")
+    return stored
+
+
+def refactoring_prevalence_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Part one: flag every current comment, then report prevalence overall, per
+    first-match category and per agent, and the language x agent counts of PRs
+    with suggestions.  The flags are stored first and the reports read them."""
+    out = run_dir(spark, "prevalence-study")
+    s = Study(spark, base_dir)
+    flags = _write_all(spark, out, {"flags": s.comment_flags})["flags"]
+    flagged = flags.where("is_refactoring")
+    _write_all(spark, out, {
+        "keyword_prevalence": flags.agg(
+            F.count(F.lit(1)).alias("total_comments"), F.count_if("is_refactoring").alias("flagged_comments"),
+        ).withColumn("pct_flagged", F.try_divide(F.col("flagged_comments").cast("double"),
+                                                 F.col("total_comments")) * 100),
+        "first_match_category": flagged.select("comment_id", text.first_match_category("body").alias("category")),
+    })
+    categories = spark.read.parquet(f"{out}/first_match_category")
+    by_agent = _write_all(spark, out, {
+        "category_distribution": categories.groupBy("category").agg(F.count(F.lit(1)).alias("comments")),
+        "language_agent_crosstab": queries.suggestion_language_agent_crosstab(spark, base_dir),
+        "by_agent": queries.refactoring_prevalence_study(spark, base_dir),
+    })["by_agent"]
+    return by_agent
+
+
+def followup_commit_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Part two, first half: store the repaired commit events, then report timestamp
+    coverage, the follow-up lists and their statistics."""
+    out = run_dir(spark, "followup-study")
+    s = Study(spark, base_dir)
+    commits = _write_all(spark, out, {"commit_events": s.commit_events})["commit_events"]
+    followups = _write_all(spark, out, {
+        "timestamp_coverage": tl.timestamp_coverage(commits),
+        "followups": tl.followup_commits(tl.later_commit_pairs(s.suggestions, commits)),
+    })["followups"]
+    _write_all(spark, out, {"followup_stats": tl.followup_stats(followups)})
+    return followups
+
+
+def suggestion_application_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Part two: classify every suggestion of an analysed PR, store the outcomes, then
+    report the rates by agent and by language from the stored outcomes."""
+    out = run_dir(spark, "application-study")
+    outcomes = _write_all(spark, out, {"outcomes": Study(spark, base_dir).outcomes})["outcomes"]
+    _write_all(spark, out, {
+        "application_rates": det.outcome_rates(outcomes, "agent"),
+        "outcomes_by_language": det.outcome_rates(outcomes, "language"),
+    })
+    return outcomes.select("comment_id", "pr_id", "agent", "language", "outcome")
+
+
+def detector_results_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest written detector results: quarantine unreadable versions, store the
+    first readable version per file and write the flattened refactorings."""
+    out = run_dir(spark, "detector-ingest")
+    results = tb.read_table(spark, base_dir, "detector_results")
+    stored = _write_all(spark, out, {
+        "quarantine": detector.quarantined_versions(results),
+        "stored_documents": detector.stored_documents(results),
+    })["stored_documents"]
+    return _write_all(spark, out, {"refactorings": detector.flatten_refactorings(stored)})["refactorings"]
+
+
+def merge_detector_results(spark: SparkSession, base_dir: str, cutoff: str = "2025-08-01T00:00:00Z") -> DataFrame:
+    """Build the store of results written before ``cutoff``, then append, without
+    rewriting it, the files of the later batch that it does not hold yet."""
+    store = run_dir(spark, "detector-store")
+    results = tb.read_table(spark, base_dir, "detector_results")
+    cut = F.to_timestamp(F.lit(cutoff))
+    detector.stored_documents(results.where(F.col("written_at") < cut)).withColumn(
+        "origin", F.lit("old")).write.parquet(store)
+    old = spark.read.parquet(store)
+    batch = detector.stored_documents(results.where(F.col("written_at") >= cut))
+    batch.join(old.select("file_name"), "file_name", "left_anti").withColumn(
+        "origin", F.lit("new")).write.mode("append").parquet(store)
+    return spark.read.parquet(store).select("file_name", "written_at", "document", "origin")
+
+
+def load_tagged_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read the tagged sheet as text and store it as a splittable columnar table."""
+    out = run_dir(spark, "tagged-sheet")
+    return sh.store_sheet(tb.read_table(spark, base_dir, "tagged_comments"), out)

@@ -177,3 +177,14 @@ def test_command_analyser_reads_the_result_from_stdout(spark):
     assert json.loads(row.document) == {"commits": [], "pr": "pr_o_r_1.json"}
     failing = an.command_analyser(["python", "-c", "import sys; sys.exit(3)"], timeout_s=30)
     assert an.analyse_items(items, failing, timeout_s=60).first().status == an.STATUS_ERROR
+
+
+@pytest.mark.parametrize("name", [
+    "refactoring_prevalence_study", "followup_commit_study", "suggestion_application_study",
+    "detector_results_ingest", "merge_detector_results", "load_tagged_comments",
+])
+def test_writing_pipelines_return_the_query_result(spark, name):
+    base = data_dir("odd")
+    written = getattr(pl, name)(spark, base)
+    ok, why = same_rows(spark_rows(written)[1], spark_rows(getattr(Q, name)(spark, base))[1])
+    assert ok, why
