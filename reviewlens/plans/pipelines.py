@@ -145,36 +145,42 @@ def keyword_validation_study(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _write_all(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each table under ``out`` and return the stored copies."""
-    stored = {}
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        stored[name] = spark.read.parquet(f"{out}/{name}")
-    return stored
+    """Write independent tables under ``out`` side by side; return the stored copies."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(name: str) -> DataFrame:
+        tables[name].write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(write, name) for name in tables}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def refactoring_prevalence_study(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Part one: flag every current comment, then report prevalence overall, per
-    first-match category and per agent, and the language x agent counts of PRs
-    with suggestions.  The flags are stored first and the reports read them."""
+    """Part one: flag and classify every current comment, then report prevalence
+    overall, per first-match category and per agent, and the language x agent
+    counts of PRs with suggestions.  The flag table (one row per comment, with
+    the category of flagged ones) is stored first and the overall reports read it."""
     out = run_dir(spark, "prevalence-study")
     s = Study(spark, base_dir)
-    flags = _write_all(spark, out, {"flags": s.comment_flags})["flags"]
-    flagged = flags.where("is_refactoring")
+    first = _write_all(spark, out, {
+        "flags": s.comment_flags.select(
+            "comment_id", "updated_at", "is_refactoring",
+            F.when(F.col("is_refactoring"), text.first_match_category("body")).alias("category")),
+        "language_agent_crosstab": queries.suggestion_language_agent_crosstab(spark, base_dir),
+        "by_agent": queries.refactoring_prevalence_study(spark, base_dir),
+    })
+    flags = first["flags"]
     _write_all(spark, out, {
         "keyword_prevalence": flags.agg(
             F.count(F.lit(1)).alias("total_comments"), F.count_if("is_refactoring").alias("flagged_comments"),
         ).withColumn("pct_flagged", F.try_divide(F.col("flagged_comments").cast("double"),
                                                  F.col("total_comments")) * 100),
-        "first_match_category": flagged.select("comment_id", text.first_match_category("body").alias("category")),
+        "category_distribution": flags.where("is_refactoring").groupBy("category").agg(
+            F.count(F.lit(1)).alias("comments")),
     })
-    categories = spark.read.parquet(f"{out}/first_match_category")
-    by_agent = _write_all(spark, out, {
-        "category_distribution": categories.groupBy("category").agg(F.count(F.lit(1)).alias("comments")),
-        "language_agent_crosstab": queries.suggestion_language_agent_crosstab(spark, base_dir),
-        "by_agent": queries.refactoring_prevalence_study(spark, base_dir),
-    })["by_agent"]
-    return by_agent
+    return first["by_agent"]
 
 
 def followup_commit_study(spark: SparkSession, base_dir: str) -> DataFrame:
