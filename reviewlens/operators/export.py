@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.functions.text import sanitize_cell
+from reviewlens.sources.versions import write_version
 
 # Widest column of the exported report, in characters.
 MAX_COLUMN_WIDTH = 80
@@ -50,10 +51,12 @@ def column_width_profile(df: DataFrame) -> DataFrame:
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str, sanitize: bool = True) -> dict[str, str]:
-    """Write a named set of tables, one Parquet folder each; returns their paths."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        (sanitize_strings(df) if sanitize else df).write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
+    """Write a named set of tables as new versions of ``<out_dir>/<name>``.
+
+    Returns the written version of each table; earlier versions stay untouched
+    and readers of the latest version see the new one.
+    """
+    return {
+        name: write_version(sanitize_strings(df) if sanitize else df, f"{out_dir.rstrip('/')}/{name}")
+        for name, df in tables.items()
+    }

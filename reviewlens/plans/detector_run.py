@@ -21,6 +21,7 @@ from reviewlens.plans.study import Study
 from reviewlens.plans.workspace import run_dir
 from reviewlens.sources import detector
 from reviewlens.sources.tables import Tables, is_complete_copy, path_exists
+from reviewlens.sources.versions import new_version_path
 
 STORE_SCHEMA = "file_name string, written_at timestamp, document string"
 # Session setting naming the detector command line (see command_analyser).
@@ -69,8 +70,8 @@ def run_detector(spark: SparkSession, selected: DataFrame, store_dir: str, analy
         pending = det.pending_prs(selected, stored).where(
             F.pmod(F.xxhash64("pr_id"), F.lit(waves)) == F.lit(wave))
         results = an.analyse_items(pr_work_items(pending), analyser, timeout_s, parallelism)
-        attempt_dir = f"{store_dir.rstrip('/')}_attempts/wave={wave}"
-        results.write.mode("overwrite").parquet(attempt_dir)
+        attempt_dir = new_version_path(f"{store_dir.rstrip('/')}_attempts/wave={wave}")
+        results.write.parquet(attempt_dir)
         done = spark.read.parquet(attempt_dir)
         append_to_store(spark, store_dir, done.where(F.col("document").isNotNull()).select(
             F.col("result_file").alias("file_name"), F.current_timestamp().alias("written_at"), "document"))

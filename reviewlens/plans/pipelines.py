@@ -23,6 +23,7 @@ from reviewlens.plans.workspace import run_dir
 from reviewlens.sources import detector
 from reviewlens.sources import sheet as sh
 from reviewlens.sources import tables as tb
+from reviewlens.sources.versions import write_version
 
 # Tables of the comment report, in workbook order.
 REPORT_TABLES = ("Commentaires", "PRs", "Resume", "Agents", "Analyse_P1", "Categories", "Types_PR")
@@ -33,15 +34,17 @@ STAGE_TABLES = ("PRs_Agentiques", "Comments_Reviews_PRs", "PRs_Java_Python")
 def prepare_stages(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Dataset preparation: profile sources, write the three stages and their report copy.
 
-    Outputs are overwritten on rerun.  Returns the written paths by table name,
-    plus ``profile`` (the source profile) and ``report/<stage>`` (cleaned copies).
+    Every table is written as a new version of ``<out_dir>/<name>``, so a rerun
+    replaces the outputs for readers of the latest version without deleting
+    earlier ones.  Returns the written versions by table name, plus ``profile``
+    (the source profile) and ``report/<stage>`` (cleaned copies).
     """
     s = Study(spark, base_dir)
     t = s.t
     out = out_dir.rstrip("/")
     profile = su.union_all([su.table_profile(n, t[n]) for n in
                             ("repository", "pull_request", "pr_reviews", "pr_review_comments_v2")])
-    profile.write.mode("overwrite").parquet(f"{out}/profile")
+    paths = {"profile": write_version(profile, f"{out}/profile")}
 
     agent = pr.agent_prs(t["pull_request"])
     comments = s.agent_pr_comments.select(
@@ -50,10 +53,8 @@ def prepare_stages(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str
     repos = t["repository"].select(F.col("id").alias("repo_id"), "full_name", "language")
     jp = agent.join(repos.where(F.col("language").isin(*pr.STUDY_LANGUAGES)), "repo_id")
     stages = {"PRs_Agentiques": agent, "Comments_Reviews_PRs": comments, "PRs_Java_Python": jp}
-    paths = {"profile": f"{out}/profile"}
     for name, df in stages.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        paths[name] = f"{out}/{name}"
+        paths[name] = write_version(df, f"{out}/{name}")
     # The report copy is cleaned from the written stages, not recomputed.
     report = {name: spark.read.parquet(paths[name]) for name in stages}
     for name, path in ex.write_tables(report, f"{out}/report").items():
@@ -72,16 +73,15 @@ def write_report_bundle(spark: SparkSession, sheet: DataFrame, out_dir: str) ->
 
     The enriched sheet and the PR rollup feed several tables, so they are
     stored once (unchanged, under ``_work``) and every table is built from the
-    stored copies.  Returns the paths by table name, plus ``_work/agents``.
+    stored copies.  Each table is a new version of ``<out_dir>/<name>``.
+    Returns the written versions by table name, plus ``_work/agents``.
     """
     out = out_dir.rstrip("/")
     work = f"{out}/_work"
-    rp.enrich_comments(sheet).write.mode("overwrite").parquet(f"{work}/enriched")
-    enriched = spark.read.parquet(f"{work}/enriched")
-    rp.pr_rollup(enriched).write.mode("overwrite").parquet(f"{work}/rollup")
-    rollup = spark.read.parquet(f"{work}/rollup")
-    rp.agent_rollup(rollup).write.mode("overwrite").parquet(f"{work}/agents")
-    agents = spark.read.parquet(f"{work}/agents")
+    enriched = spark.read.parquet(write_version(rp.enrich_comments(sheet), f"{work}/enriched"))
+    rollup = spark.read.parquet(write_version(rp.pr_rollup(enriched), f"{work}/rollup"))
+    agents_path = write_version(rp.agent_rollup(rollup), f"{work}/agents")
+    agents = spark.read.parquet(agents_path)
     # Tables are sorted at the sink only, as they are read by people.
     paths = ex.write_tables({
         "Commentaires": enriched.orderBy("agent", "pr_id", "id_inline"),
@@ -92,7 +92,7 @@ def write_report_bundle(spark: SparkSession, sheet: DataFrame, out_dir: str) ->
         "Categories": rp.category_agent_crosstab(enriched).orderBy("refactoring_category", "agent"),
         "Types_PR": rp.pr_types_view(rollup).orderBy("position"),
     }, out)
-    paths["_work/agents"] = f"{work}/agents"
+    paths["_work/agents"] = agents_path
     return paths
 
 
@@ -109,7 +109,7 @@ def cache_source_tables(spark: SparkSession, base_dir: str, cache_dir: str | Non
 
 
 def export_annotation_sample(sample: DataFrame, path: str) -> str:
-    """Write the sampled comment ids and bodies as one headed CSV file for annotators.
+    """Write the sampled comment ids and bodies as one headed CSV file (at a new ``path``).
 
     The sample is at most a hundred rows, so a single output file is safe;
     bodies keep their newlines and quotes (every field is quoted), and a
@@ -119,7 +119,7 @@ def export_annotation_sample(sample: DataFrame, path: str) -> str:
         sample.orderBy(F.col("is_refactoring").desc(), "sample_rank")
         .select("comment_id", F.coalesce("body", F.lit("")).alias("body"))
         .coalesce(1)
-        .write.mode("overwrite")
+        .write
         .option("header", True).option("quoteAll", True).option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -149,7 +149,7 @@ def _write_all(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> d
     from concurrent.futures import ThreadPoolExecutor
 
     def write(name: str) -> DataFrame:
-        tables[name].write.mode("overwrite").parquet(f"{out}/{name}")
+        tables[name].write.parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:

@@ -49,9 +49,12 @@ def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_sheet_csv(df: DataFrame, path: str) -> None:
-    """Write the sheet as headed CSV that :func:`read_sheet_csv` reads back exactly."""
+    """Write the sheet as headed CSV that :func:`read_sheet_csv` reads back exactly.
+
+    ``path`` must not exist yet: nothing already there is replaced.
+    """
     (
-        as_text_sheet(df).write.mode("overwrite")
+        as_text_sheet(df).write
         .option("header", True)
         .option("escape", '"')
         .option("quote", '"')
@@ -64,7 +67,7 @@ def write_sheet_csv(df: DataFrame, path: str) -> None:
 
 
 def store_sheet(df: DataFrame, path: str) -> DataFrame:
-    """Store the text sheet as splittable Parquet and return the stored copy."""
+    """Store the text sheet as splittable Parquet at a new ``path`` and return the stored copy."""
     sheet = as_text_sheet(df)
-    sheet.write.mode("overwrite").parquet(path)
+    sheet.write.parquet(path)
     return sheet.sparkSession.read.parquet(path)

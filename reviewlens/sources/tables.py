@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.sources.versions import latest_version, write_version
+
 # The nine source tables of the study, in load order.
 SOURCE_TABLES = (
     "repository",
@@ -67,15 +69,15 @@ def is_complete_copy(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def cached_table(spark: SparkSession, source: DataFrame, copy_path: str) -> DataFrame:
-    """Read the complete copy at ``copy_path``, or write it from ``source`` first.
+def cached_table(spark: SparkSession, source: DataFrame, copy_dir: str) -> DataFrame:
+    """Read the complete copy kept in ``copy_dir``, or write one from ``source`` first.
 
     A complete copy is never compared with the source nor rewritten.  A copy
-    without its commit marker (a stopped write) is replaced in full.
+    without its commit marker (a stopped write) is ignored and a new complete
+    copy is written beside it, so nothing is deleted.
     """
-    if not is_complete_copy(spark, copy_path):
-        source.write.mode("overwrite").parquet(copy_path)
-    return spark.read.parquet(copy_path)
+    path = latest_version(spark, copy_dir) or write_version(source, copy_dir)
+    return spark.read.parquet(path)
 
 
 def cache_source_tables(spark: SparkSession, base_dir: str, cache_dir: str,

@@ -16,6 +16,7 @@ from reviewlens.plans import queries as Q
 from reviewlens.plans.study import Study
 from reviewlens.sources import sheet as sh
 from reviewlens.sources import tables as tb
+from reviewlens.sources import versions
 from tests.compare import same_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -59,10 +60,12 @@ def test_cached_copy_is_reused_and_incomplete_copy_replaced(spark, out):
     other = data_dir("sf0.01")
     again = {r.table_name: r.row_count for r in tb.cache_source_tables(spark, other, out).collect()}
     assert again == truth
-    # A copy without its commit marker (a stopped write) is written again.
-    os.remove(os.path.join(out, "repository", "_SUCCESS"))
+    # A copy without its commit marker (a stopped write) is ignored and written again.
+    copy = versions.latest_version(spark, os.path.join(out, "repository"))
+    os.remove(os.path.join(copy.removeprefix("file:"), "_SUCCESS"))
     redo = {r.table_name: r.row_count for r in tb.cache_source_tables(spark, other, out).collect()}
     assert redo["repository"] == spark.read.parquet(tb.table_path(other, "repository")).count()
+    assert len(os.listdir(os.path.join(out, "repository"))) == 2  # nothing was deleted
 
 
 def test_report_bundle_writes_seven_clean_tables(spark, out):
@@ -90,7 +93,14 @@ def test_stages_are_written_and_overwritten(spark, out):
     base = data_dir("sf0.001")
     first = pl.prepare_stages(spark, base, out)
     again = pl.prepare_stages(spark, base, out)
-    assert first == again
+    assert set(first) == set(again)
+    for name in first:
+        # A rerun writes a new version; readers of the latest see the same tables.
+        latest = versions.latest_version(spark, first[name].rsplit("/", 1)[0])
+        assert latest.removeprefix("file:") == again[name].removeprefix("file:")
+        ok, why = same_rows(spark_rows(spark.read.parquet(first[name]))[1],
+                            spark_rows(spark.read.parquet(again[name]))[1])
+        assert ok, (name, why)
     comments = spark.read.parquet(first["Comments_Reviews_PRs"])
     assert comments.count() == Q.agent_pr_comments(spark, base).count()
     assert spark.read.parquet(first["profile"]).count() == 4
