@@ -186,3 +186,16 @@ def test_approximate_commenters_within_five_percent(spark):
     assert set(got) == set(exact)
     for agent, n in exact.items():
         assert abs(got[agent] - n) <= 0.05 * n, agent
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_column_widths_match_text_forms(spark, folder):
+    base = data_dir(folder)
+    prs = [p for p in brute_force.rows(base, "pull_request") if p["agent"] in brute_force.AGENTS]
+    columns = list(brute_force.rows(base, "pull_request")[0].keys())
+    want = []
+    for i, name in enumerate(columns):
+        # Python prints an aware UTC datetime as yyyy-mm-dd hh:mm:ss[.ffffff]+00:00.
+        longest = max([len(name)] + [len("" if p[name] is None else str(p[name])) for p in prs])
+        want.append((name, i + 1, min(longest + 2, 80)))
+    check(Q.column_width_profile(spark, base), want)
