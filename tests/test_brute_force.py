@@ -199,3 +199,23 @@ def test_column_widths_match_text_forms(spark, folder):
         longest = max([len(name)] + [len("" if p[name] is None else str(p[name])) for p in prs])
         want.append((name, i + 1, min(longest + 2, 80)))
     check(Q.column_width_profile(spark, base), want)
+
+
+def test_table_profile_and_sanitized_text(spark):
+    import re
+
+    from reviewlens.sources.tables import SOURCE_TABLES
+    base = data_dir("odd")
+    want = []
+    for name in SOURCE_TABLES:
+        table = brute_force.pq.read_table(f"{base}/{name}.parquet")
+        cols = table.column_names
+        want.append((name, table.num_rows, len(cols), cols, [c for c in cols if c == "id" or c.endswith("_id")]))
+    check(Q.table_profile(spark, base), want)
+
+    control = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
+    cleaned = [
+        tuple(control.sub("", v)[:32767] if isinstance(v, str) else v for v in row.values())
+        for row in brute_force.rows(base, "pr_review_comments_v2")
+    ]
+    check(Q.sanitize_text_columns(spark, base), cleaned)
