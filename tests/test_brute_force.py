@@ -219,3 +219,10 @@ def test_table_profile_and_sanitized_text(spark):
         for row in brute_force.rows(base, "pr_review_comments_v2")
     ]
     check(Q.sanitize_text_columns(spark, base), cleaned)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latest_comment_versions(spark, folder):
+    base = data_dir(folder)
+    want = [tuple(c.values()) for c in brute_force.current_comments(base).values()]
+    check(Q.latest_comment_versions(spark, base), want)
