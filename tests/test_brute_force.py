@@ -226,3 +226,27 @@ def test_latest_comment_versions(spark, folder):
     base = data_dir(folder)
     want = [tuple(c.values()) for c in brute_force.current_comments(base).values()]
     check(Q.latest_comment_versions(spark, base), want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_against_json_loads(spark, folder):
+    import json
+
+    base = data_dir(folder)
+    results = brute_force.rows(base, "detector_results")
+
+    def parsed(doc):
+        try:
+            return True, json.loads(doc)
+        except ValueError:
+            return False, None
+
+    valid_files = {r["file_name"] for r in results if isinstance(parsed(r["document"])[1], dict)}
+    want = set()
+    for r in results:
+        ok, value = parsed(r["document"])
+        if ok and isinstance(value, dict):
+            continue
+        reason = "" if not r["document"].strip() else ("not_object" if ok else "unparsable")
+        want.add((r["file_name"], r["written_at"], reason, r["file_name"] in valid_files))
+    check(Q.quarantined_detector_files(spark, base), list(want))
