@@ -250,3 +250,47 @@ def test_quarantine_against_json_loads(spark, folder):
         reason = "" if not r["document"].strip() else ("not_object" if ok else "unparsable")
         want.add((r["file_name"], r["written_at"], reason, r["file_name"] in valid_files))
     check(Q.quarantined_detector_files(spark, base), list(want))
+
+
+def _grid(pairs, rows_first=True):
+    """Every (row, column) of the occurring values with its count; rows are the first item."""
+    from collections import Counter
+    counts = Counter(pairs)
+    rows = sorted({r for r, _ in pairs})
+    cols = sorted({c for _, c in pairs})
+    return [(r, c, counts.get((r, c), 0)) for r in rows for c in cols]
+
+
+def test_crosstabs_rates_and_labels(spark, case):
+    import re
+
+    from reviewlens.functions.lexicon import lexicon_labels
+    base, want = case
+    jp_rows = brute_force.rows(base, "pull_request")
+    repos = {r["id"]: r for r in brute_force.rows(base, "repository")}
+    jp = [(repos[p["repo_id"]]["language"], p["agent"]) for p in jp_rows
+          if p["agent"] in brute_force.AGENTS and p["repo_id"] in repos
+          and repos[p["repo_id"]]["language"] in ("Java", "Python")]
+    check(Q.language_agent_crosstab(spark, base), _grid(jp))
+
+    by_agent = _grid([(a, o) for _, _, a, _, o in want["outcomes"]])
+    totals = {}
+    for a, _, n in by_agent:
+        totals[a] = totals.get(a, 0) + n
+    check(Q.application_rates(spark, base), [(a, o, n, n / totals[a] * 100) for a, o, n in by_agent])
+    by_lang = _grid([(lang, o) for _, _, _, lang, o in want["outcomes"]])
+    ltotals = {}
+    for lang, _, n in by_lang:
+        ltotals[lang] = ltotals.get(lang, 0) + n
+    check(Q.outcomes_by_language(spark, base), [(lang, o, n, n / ltotals[lang] * 100) for lang, o, n in by_lang])
+
+    from collections import Counter
+    check(Q.category_distribution(spark, base), list(Counter(c for _, c in want["categories"]).items()))
+
+    patterns = [(lab, re.compile(brute_force.python_pattern(lab), re.IGNORECASE)) for lab in lexicon_labels()]
+    comments = brute_force.current_comments(base)
+    labels = []
+    for cid, c in comments.items():
+        found = [lab for lab, p in patterns if isinstance(c["body"], str) and p.search(c["body"])]
+        labels.append((cid, found, "; ".join(found)))
+    check(Q.matched_keywords(spark, base), labels)
