@@ -294,3 +294,28 @@ def test_crosstabs_rates_and_labels(spark, case):
         found = [lab for lab, p in patterns if isinstance(c["body"], str) and p.search(c["body"])]
         labels.append((cid, found, "; ".join(found)))
     check(Q.matched_keywords(spark, base), labels)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merged_store_against_json_loads(spark, folder):
+    import json
+    from datetime import datetime, timezone
+
+    base = data_dir(folder)
+    cutoff = datetime(2025, 8, 1, tzinfo=timezone.utc)
+    best = {}
+    for r in brute_force.rows(base, "detector_results"):
+        try:
+            ok = isinstance(json.loads(r["document"]), dict)
+        except ValueError:
+            ok = False
+        old = r["written_at"] < cutoff
+        key = (r["file_name"], not old)
+        if ok and (key not in best or r["written_at"] < best[key]["written_at"]):
+            best[key] = r
+    want = []
+    for (name, new), r in best.items():
+        if new and (name, False) in best:
+            continue
+        want.append((name, r["written_at"], r["document"], "new" if new else "old"))
+    check(Q.merge_detector_results(spark, base), want)
