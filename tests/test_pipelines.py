@@ -198,3 +198,26 @@ def test_writing_pipelines_return_the_query_result(spark, name):
     written = getattr(pl, name)(spark, base)
     ok, why = same_rows(spark_rows(written)[1], spark_rows(getattr(Q, name)(spark, base))[1])
     assert ok, why
+
+
+def test_study_side_reports_equal_their_queries(spark):
+    base = data_dir("odd")
+    pl.refactoring_prevalence_study(spark, base)
+    pl.suggestion_application_study(spark, base)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = root.removeprefix("file:")
+
+    def latest(job, table):
+        runs = sorted((os.path.join(root, "reviewlens", job, d) for d in os.listdir(os.path.join(root, "reviewlens", job))),
+                      key=os.path.getmtime)
+        return spark.read.parquet(os.path.join(runs[-1], table))
+
+    for job, table, query in [
+        ("prevalence-study", "keyword_prevalence", Q.keyword_prevalence),
+        ("prevalence-study", "category_distribution", Q.category_distribution),
+        ("prevalence-study", "language_agent_crosstab", Q.suggestion_language_agent_crosstab),
+        ("application-study", "application_rates", Q.application_rates),
+        ("application-study", "outcomes_by_language", Q.outcomes_by_language),
+    ]:
+        ok, why = same_rows(spark_rows(latest(job, table))[1], spark_rows(query(spark, base))[1])
+        assert ok, (table, why)
