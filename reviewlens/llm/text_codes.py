@@ -20,3 +20,24 @@ def lower(text: str | None) -> str:
     """Lower case that keeps the number of characters."""
     low = (text or "").lower()
     return low if len(low) == len(text or "") else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Scatter 64-bit numbers; different numbers stay different."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word (what white space separates, in lower case), and each text's number of words."""
+    words = [lower(t).split() for t in texts]
+    counts = np.fromiter(map(len, words), np.int64, len(words))
+    joined = " ".join([w for some in words for w in some])
+    if not joined:
+        return np.zeros(0, np.uint64), counts
+    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    first = np.append(0, np.flatnonzero(codes == 32) + 1)
+    sizes = np.diff(np.append(first, len(codes) + 1))
+    place = np.arange(len(codes) + 1) - np.repeat(first, sizes)
+    return mix(np.add.reduceat(mix(codes | (place[:-1].astype(np.uint64) << np.uint64(32))), first)), counts
