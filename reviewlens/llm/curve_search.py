@@ -22,6 +22,8 @@ from reviewlens.sources.tables import read_table
 
 CURVES = 10
 RANGES = 16
+# A range holds at least so many times the vectors that a query asks for.
+RANGE_OF_NEAREST = 20
 # Directions that a curve runs through, and bits of a coordinate on it.
 DIMENSIONS, BITS = 8, 3
 # Directions, scales and ranges are fitted on about so many vectors.
@@ -102,6 +104,7 @@ def nearest_vectors(vectors: DataFrame, asks: Column, k: int = NEAREST, curves:
     if not count:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     sample = rows.select("vector").sample(min(1.0, SAMPLE / count), seed=6).collect() or [rows.select("vector").first()]
+    ranges = max(1, min(ranges, count // (RANGE_OF_NEAREST * k)))
     fitted = fit_curves(np.array([r[0] for r in sample], float), curves, ranges)
 
     @F.arrow_udf("array<bigint>")

@@ -152,6 +152,10 @@ def best_path(scores: np.ndarray, first: np.ndarray, length: np.ndarray, penalty
 
 def label_texts(model: LanguageModel, batch: pa.Array, penalty: float) -> pa.StructArray:
     """Language, score and spans of every text of an Arrow array."""
+    if not model.languages:  # nothing was learned
+        return pa.array([{"lang": UNKNOWN, "score": 0.0, "spans": []}] * len(batch), pa.struct([
+            ("lang", pa.string()), ("score", pa.float64()),
+            ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])))]))
     scores, letters, text, start, before = [np.zeros((0, len(model.languages)), np.float32)], [], [], [], 0
     for part in slices(batch):
         words = words_of(part)
@@ -204,6 +208,12 @@ def learn_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) ->
     return learn([r.text for r in sample], [r.lang for r in sample])
 
 
+def identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` of which one known language makes up at least the share ``least``."""
+    found = docs.withColumn("_found", language_of(docs.sparkSession, F.col("text"), learn_languages(docs)))
+    return found.filter((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= least)).select(*docs.columns)
+
+
 def held_out(key: Column, parts: int, part: int) -> Column:
     """Whether a row belongs to the part of the data that is kept out of learning."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % parts == part, F.lit(False))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.bpe import slices
@@ -187,9 +187,14 @@ def _verify(similarity: float):
     return verify
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, trees: int = TREES,
-                    recall: float = TARGET_RECALL, block: int = BLOCK) -> DataFrame:
-    """``(doc_id, class_id, n_links)`` for every row of ``docs (doc_id, text)``.
+def text_key(text: str = "text") -> Column:
+    """What tells texts apart: null for a null text."""
+    return F.unhex(F.md5(text))
+
+
+def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, trees: int = TREES,
+                      recall: float = TARGET_RECALL, block: int = BLOCK) -> DataFrame:
+    """``(key, component, class_id, n_links)`` for every different text of ``docs (doc_id, text)`` that has a link.
 
     Two texts are linked if their sets of five-word shingles have a Jaccard similarity of at least
     ``similarity``.  ``class_id`` is the smallest doc_id that links lead to, ``n_links`` the number of other
@@ -214,7 +219,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, trees: int
             sets += [np.unique(x).tobytes() for x in np.split(hashes, np.cumsum(made)[:-1])]
         return pa.array(sets, pa.binary())
 
-    rows = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("key"))
+    rows = docs.select("doc_id", "text", text_key().alias("key"))
     signed = materialize(rows.select("doc_id", "key", sign.asNondeterministic()("text").alias("s"))
                          .select("doc_id", "key", "s.*").filter("marks IS NOT NULL"), "near-duplicates")
     texts = materialize(signed.groupBy("key").agg(
@@ -250,12 +255,29 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, trees: int
              .filter("copies > 1 OR component IS NOT NULL")
              .withColumn("component", F.coalesce("component", "key")))
     first = known.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    known = known.join(first, "component").select(
-        "key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return rows.select("doc_id", "key").join(known, "key", "left").select(
+    return known.join(first, "component").select(
+        "key", "component", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+
+
+def near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """``(doc_id, class_id, n_links)`` for every row of ``docs``, with the options of :func:`duplicate_classes`.
+
+    A row without links is a class of its own.
+    """
+    known = duplicate_classes(docs, **options).drop("component")
+    return docs.select("doc_id", text_key().alias("key")).join(known, "key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+def one_of_each(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` without links, and of every class one row with the smallest doc_id."""
+    known = duplicate_classes(docs, **options).select(
+        F.col("key").alias("_key"), F.col("component").alias("_class"), F.col("class_id").alias("_first"))
+    rows = docs.withColumn("_key", text_key()).join(known, "_key", "left")
+    first = rows.filter(F.col("_class").isNotNull() & F.col("doc_id").eqNullSafe(F.col("_first"))).dropDuplicates(["_class"])
+    return rows.filter("_class IS NULL").unionByName(first).select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class of every document and its number of links."""
     return near_duplicates(read_table(spark, sf_dir, "documents"))

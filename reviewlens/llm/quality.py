@@ -122,14 +122,19 @@ class AttentionModel:
 
 def learn(texts: list[str | None], labels: list[int], hidden: int = 24, rounds: int = 40, batch: int = 128,
           rate: float = 0.004, decay: float = 1e-4, seed: int = 3) -> AttentionModel:
-    """Fit the network to document labels (1 good, 0 poor) by stochastic gradient descent (Adam)."""
+    """Fit the network to document labels (1 good, 0 poor) by stochastic gradient descent (Adam).
+
+    Without any document, every text scores one half.
+    """
+    if not texts:
+        rounds, texts, labels = 0, [""], [1]
     parts = [describe(part) for part in slices(pa.array(texts, pa.string()))]
     features, sizes = np.vstack([f for f, _ in parts]), np.concatenate([n for _, n in parts])
     first, truth, random = np.cumsum(sizes) - sizes, np.array(labels, float), np.random.default_rng(seed)
     model = AttentionModel(features.mean(axis=0), features.std(axis=0) + 0.01)
     shapes = {"W": (features.shape[1], hidden), "b": (hidden,), "V": (hidden, hidden), "U": (hidden, hidden), "w": (hidden,),
               "c": (hidden,), "d": (1,)}
-    model.weights = {k: random.normal(0, 0.5 / np.sqrt(shape[0]), shape) for k, shape in shapes.items()}
+    model.weights = {k: random.normal(0, 0.5 / np.sqrt(shape[0]), shape) * (rounds > 0) for k, shape in shapes.items()}
     mean, square = ({k: np.zeros(shape) for k, shape in shapes.items()} for _ in range(2))
     step = 0
     for _ in range(rounds):
@@ -163,11 +168,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, documents: int = LABELLED_
     sample = rows.sample(fraction=min(1.0, documents / max(1, rows.count())), seed=5)
     # The sample is bounded, so it can go to every task and the texts stay where they are.
     found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").collect()
-    if not found:
-        raise ValueError("no labelled document to learn from")
     return learn([r.text for r in found], [r.quality for r in found])
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = GOOD) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least``."""
+    scored = docs.withColumn("_score", quality_of(docs.sparkSession, F.col("text"), learn_quality(docs, labels)))
+    return scored.filter(F.col("_score") >= least).select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality score of every document, learned from four fifths of the labels."""
     labels = read_table(spark, sf_dir, "labels").filter(~held_out(F.col("doc_id"), 5, 0))
