@@ -60,7 +60,7 @@ def dictionary_of(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
     """A dictionary trained on records from all over the archive; none if there is too little to learn from."""
     step = max(1, sum(map(len, records)) // TRAINING_BYTES)
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, [r[:DICTIONARY_BYTES] for r in records[::step]])
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [r[:DICTIONARY_BYTES] for r in records[::step]], k=1000, d=8)
     except zstandard.ZstdError:
         return None
 
