@@ -14,7 +14,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 ANALYSIS_SCHEMA = (
     "item_kind string, pr_id bigint, sha string, clone_url string, result_file string, "
@@ -45,18 +45,22 @@ def _call(analyser: Analyser, item: dict, timeout_s: float) -> tuple[str | None,
         pool.shutdown(wait=False, cancel_futures=True)
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """Tasks to spread analyses over: a few per core, as single analyses may take long."""
+    return 4 * spark.sparkContext.defaultParallelism
+
+
 def analyse_items(items: DataFrame, analyser: Analyser, timeout_s: float = 300.0,
                   parallelism: int | None = None) -> DataFrame:
     """Apply ``analyser`` to every item row; one output row per item.
 
-    ``parallelism`` spreads the items over that many tasks (the number of
-    analyses that may run at once across the cluster).
+    ``parallelism`` spreads the items over that many tasks; the default is
+    :func:`default_parallelism`.
     """
     cols = ["item_kind", "pr_id", "sha", "clone_url", "result_file"]
     extra = ["number"] if "number" in items.columns else []
     src = items.select(*cols, *extra)
-    if parallelism:
-        src = src.repartition(parallelism)
+    src = src.repartition(parallelism or default_parallelism(items.sparkSession))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

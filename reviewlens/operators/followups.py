@@ -63,7 +63,7 @@ def later_sha_counts(suggestions: DataFrame, shas: DataFrame,
 
     # SHAs in buckets strictly after each bucket of the PR.
     per_bucket = rows.groupBy("pr_id", "_b").agg(F.sum(1 - F.col("_kind")).alias("_n"))
-    later_buckets = Window.partitionBy("pr_id").orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    later_buckets = Window.partitionBy("pr_id").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     after = per_bucket.select("pr_id", "_b", F.coalesce(F.sum("_n").over(later_buckets), F.lit(0)).alias("_after"))
 
     # SHAs in the same bucket and strictly later: newest first, a suggestion

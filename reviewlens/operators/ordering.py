@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.plans.workspace import materialize
+
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in ``order`` (a total order) across the whole table.
@@ -13,12 +15,15 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     the table is range-sorted across tasks; each task numbers its own rows, and
     the offset of each task is the running total of the row counts of the tasks
     before it (a table of one row per task, small enough to broadcast).
+
+    The numbered rows are stored once and both steps read them: a second sort
+    could cut the ranges elsewhere, and the offsets would not fit.
     """
-    local = (
+    local = materialize(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-    )
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)),
+        "positions")
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

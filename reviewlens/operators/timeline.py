@@ -49,8 +49,10 @@ def fill_event_times(timeline: DataFrame, direction: str = "forward",
         local = F.last("parsed_at", ignorenulls=True).over(
             in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     else:
-        local = F.first("parsed_at", ignorenulls=True).over(
-            in_chunk.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+        # Latest first, so that the frame only grows and one pass fills the chunk.
+        latest_first = Window.partitionBy("pr_id", "_chunk").orderBy(F.desc("seq"))
+        local = F.last("parsed_at", ignorenulls=True).over(
+            latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     filled_local = events.withColumn("_local", local)
 
     # Per-chunk summary straight from the scan: copies do not change it, and
@@ -66,7 +68,8 @@ def fill_event_times(timeline: DataFrame, direction: str = "forward",
         carry = F.last("_last", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
         fallback = F.first("_first", ignorenulls=True).over(whole)
     else:
-        carry = F.first("_first", ignorenulls=True).over(across.rowsBetween(1, Window.unboundedFollowing))
+        latest_first = Window.partitionBy("pr_id").orderBy(F.desc("_chunk"))
+        carry = F.last("_first", ignorenulls=True).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
         fallback = F.last("_last", ignorenulls=True).over(whole)
     carried = chunks.select("pr_id", "_chunk", carry.alias("_carry"), fallback.alias("_fallback"))
 

@@ -18,7 +18,7 @@ from reviewlens.functions import text
 from reviewlens.operators import analysis as an
 from reviewlens.operators import detections as det
 from reviewlens.plans.study import Study
-from reviewlens.plans.workspace import run_dir
+from reviewlens.plans.workspace import job_dir
 from reviewlens.sources import detector
 from reviewlens.sources.tables import Tables, is_complete_copy, path_exists
 from reviewlens.sources.versions import new_version_path
@@ -58,12 +58,16 @@ def pr_work_items(pending: DataFrame) -> DataFrame:
 
 
 def run_detector(spark: SparkSession, selected: DataFrame, store_dir: str, analyser: an.Analyser,
-                 waves: int = 4, timeout_s: float = 300.0, parallelism: int | None = None) -> DataFrame:
+                 items_per_task: int = 5, timeout_s: float = 300.0, parallelism: int | None = None) -> DataFrame:
     """Analyse every selected PR without a stored result, appending results per wave.
 
-    Returns the analysis rows of this run (one per attempted PR).  Each wave
-    recomputes what is pending from the store, so a stop loses at most one wave.
+    Returns the analysis rows of this run (one per attempted PR).  A wave has about
+    ``items_per_task`` PRs for each task, and its results are stored before the next
+    one starts, so a stop loses no more than these.
     """
+    parallelism = parallelism or an.default_parallelism(spark)
+    left = det.pending_prs(selected, read_store(spark, store_dir)).count()
+    waves = max(1, -(-left // (items_per_task * parallelism)))
     attempts = []
     for wave in range(waves):
         stored = read_store(spark, store_dir)
@@ -86,7 +90,7 @@ def detector_analysis_run(spark: SparkSession, base_dir: str, store_dir: str | N
     """Seed a store with the readable written results, run the detector on what is
     pending, and return the store after the run."""
     s = Study(spark, base_dir)
-    store = store_dir or run_dir(spark, "detector-store")
+    store = store_dir or job_dir(spark, "detector-store", base_dir)
     if not is_complete_copy(spark, store):
         append_to_store(spark, store, Tables(spark, base_dir)["detector_results"])
     run_detector(spark, s.selected_prs, store, configured_analyser(spark))

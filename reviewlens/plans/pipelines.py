@@ -19,7 +19,7 @@ from reviewlens.operators import summaries as su
 from reviewlens.operators import timeline as tl
 from reviewlens.plans import queries
 from reviewlens.plans.study import Study
-from reviewlens.plans.workspace import run_dir
+from reviewlens.plans.workspace import job_dir, run_dir
 from reviewlens.sources import detector
 from reviewlens.sources import sheet as sh
 from reviewlens.sources import tables as tb
@@ -63,8 +63,8 @@ def prepare_stages(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str
 
 
 def prepare_agent_review_stages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the dataset preparation into a new run folder; return the comment stage."""
-    paths = prepare_stages(spark, base_dir, run_dir(spark, "stages"))
+    """Run the dataset preparation; return the comment stage.  A rerun replaces the earlier outputs."""
+    paths = prepare_stages(spark, base_dir, job_dir(spark, "stages", base_dir))
     return spark.read.parquet(paths["Comments_Reviews_PRs"])
 
 
@@ -97,15 +97,15 @@ def write_report_bundle(spark: SparkSession, sheet: DataFrame, out_dir: str) ->
 
 
 def comment_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the comment report into a new run folder; return its agent rows."""
+    """Write the comment report; return its agent rows.  A rerun replaces the earlier report."""
     sheet = sh.as_text_sheet(tb.read_table(spark, base_dir, "tagged_comments"))
-    paths = write_report_bundle(spark, sheet, run_dir(spark, "report"))
+    paths = write_report_bundle(spark, sheet, job_dir(spark, "report", base_dir))
     return spark.read.parquet(paths["_work/agents"]).select(*rp.AGENT_COLUMNS)
 
 
 def cache_source_tables(spark: SparkSession, base_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Keep a complete copy of each source table (reused when complete)."""
-    return tb.cache_source_tables(spark, base_dir, cache_dir or run_dir(spark, "cache"))
+    return tb.cache_source_tables(spark, base_dir, cache_dir or job_dir(spark, "cache", base_dir))
 
 
 def export_annotation_sample(sample: DataFrame, path: str) -> str:

@@ -28,6 +28,7 @@ class Study:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.t = Tables(spark, base_dir)
+        self._stored: dict[str, DataFrame] = {}
 
     # Part one: comments, flags and agent PRs.
     @cached_property
@@ -88,37 +89,39 @@ class Study:
     def later_pairs(self) -> DataFrame:
         return tl.later_commit_pairs(self.suggestions, self.commit_events)
 
-    @cached_property
-    def _followup_inputs(self) -> dict[str, DataFrame]:
-        """The small tables the follow-up checks read several times, written once.
+    def _followup_inputs(self, *names: str) -> dict[str, DataFrame]:
+        """The small tables the follow-up checks read several times, written when first used.
 
         Suggestions, the per-(PR, SHA) commit summary and the stored detector
         documents are far smaller than the comment, timeline and result tables
         they come from; writing them (side by side) and reading them back means
         no branch of a plan recomputes those pipelines.
         """
-        return materialize_all({
-            "suggestions": self.suggestions,
-            "commit-summary": fu.commit_summary(self.commit_events),
-            "stored-documents": self.stored_documents,
-        })
+        made = {
+            "suggestions": lambda: self.suggestions,
+            "commit-summary": lambda: fu.commit_summary(self.commit_events),
+            "stored-documents": lambda: self.stored_documents,
+        }
+        self._stored.update(materialize_all({n: made[n]() for n in names if n not in self._stored}))
+        return self._stored
 
     @property
     def suggestion_table(self) -> DataFrame:
-        return self._followup_inputs["suggestions"]
+        return self._followup_inputs("suggestions")["suggestions"]
 
     @property
     def commit_summary(self) -> DataFrame:
         """Latest commit time per (PR, SHA): the follow-up checks' only timeline input."""
-        return self._followup_inputs["commit-summary"]
+        return self._followup_inputs("commit-summary")["commit-summary"]
 
     @property
     def stored_document_table(self) -> DataFrame:
-        return self._followup_inputs["stored-documents"]
+        return self._followup_inputs("stored-documents")["stored-documents"]
 
     @cached_property
     def followup_counts(self) -> DataFrame:
         """Per suggestion: follow-up count and whether a later commit event exists."""
+        self._followup_inputs("suggestions", "commit-summary")  # side by side
         return tl.followup_counts(self.suggestion_table, self.commit_summary)
 
     @cached_property
@@ -150,6 +153,7 @@ class Study:
 
     def outcomes_keeping(self, *keep: str) -> DataFrame:
         """Outcomes of suggestions on analysed PRs, carrying suggestion columns ``keep``."""
+        self._followup_inputs("suggestions", "commit-summary", "stored-documents")  # side by side
         s = self.suggestion_table.join(self.analysed_prs, "pr_id", "left_semi")
         return det.suggestion_outcomes(s, self.commit_summary,
                                        detector.flatten_refactorings(self.stored_document_table),

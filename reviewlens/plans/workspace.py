@@ -1,12 +1,14 @@
 """Where jobs write their intermediate and output tables.
 
 Writes go to the shared folder the cluster names in ``spark.checkpoint.dir``
-(or the context's checkpoint directory), never to a machine-local folder.  Each
-run takes a fresh sub-folder, so reruns and concurrent runs do not collide.
+(or the context's checkpoint directory), never to a machine-local folder.
+Intermediates take a fresh sub-folder per run; jobs that resume or reuse earlier
+work keep one folder per source folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -36,6 +38,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/reviewlens/{name}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a named job over one source folder, the same in every run, so a run can go on where one stopped."""
+    return f"{shared_dir(spark)}/reviewlens/{name}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:24]}"
+
+
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """Write ``df`` once as Parquet in a new folder under the shared folder and read it back.
 

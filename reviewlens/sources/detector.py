@@ -13,26 +13,35 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import strip
 
-# Parts of the detector document that the study reads.
-DOCUMENT_SCHEMA = (
-    "commits array<struct<"
-    "sha1: string, "
-    "refactorings: array<struct<"
-    "type: string, description: string, "
-    "leftSideLocations: array<struct<filePath: string>>, "
-    "rightSideLocations: array<struct<filePath: string>>>>>>"
-)
+# Parts of the detector document that the study reads.  Every list is read as
+# texts first and each element on its own, so an odd element costs only itself.
+DOCUMENT = "commits array<string>"
+COMMIT = "sha1 string, refactorings array<string>"
+REFACTORING = "type string, description string, leftSideLocations array<string>, rightSideLocations array<string>"
+LOCATION = "filePath string"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 REASON_EMPTY = ""
 REASON_NOT_OBJECT = "not_object"
 REASON_UNPARSABLE = "unparsable"
 
 
+def is_json(doc: Column) -> Column:
+    """True when the text is one JSON value with nothing after it.
+
+    The parser stops at the end of the first value, so the text is put inside
+    a list and inside an object: whatever follows its value breaks one of them.
+    """
+    in_list = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), "array<string>", STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), doc, F.lit("}")), "v string, broken string",
+                            {**STRICT_JSON, "columnNameOfCorruptRecord": "broken"})
+    return F.coalesce((F.size(in_list) == 1) & in_object["broken"].isNull(), F.lit(False))
+
+
 def is_json_object(doc: str | Column) -> Column:
     """True when the text parses as JSON and its top value is an object."""
     doc = F.col(doc) if isinstance(doc, str) else doc
-    parses = F.try_parse_json(doc).isNotNull()
-    return F.coalesce(parses & doc.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+    return F.coalesce(doc.rlike(r"^[ \t\n\r]*\{"), F.lit(False)) & is_json(doc)
 
 
 def invalid_reason(doc: str | Column) -> Column:
@@ -41,7 +50,7 @@ def invalid_reason(doc: str | Column) -> Column:
     return (
         F.when(is_json_object(doc), F.lit(None).cast("string"))
         .when(F.coalesce(strip(doc), F.lit("")) == F.lit(""), F.lit(REASON_EMPTY))
-        .when(F.try_parse_json(doc).isNotNull(), F.lit(REASON_NOT_OBJECT))
+        .when(is_json(doc), F.lit(REASON_NOT_OBJECT))
         .otherwise(F.lit(REASON_UNPARSABLE))
     )
 
@@ -77,7 +86,7 @@ def quarantined_versions(results: DataFrame) -> DataFrame:
 
 def _files(locations: Column) -> Column:
     return F.coalesce(
-        F.transform(locations, lambda loc: F.coalesce(loc["filePath"], F.lit(""))),
+        F.transform(locations, lambda loc: F.coalesce(F.from_json(loc, LOCATION)["filePath"], F.lit(""))),
         F.array().cast("array<string>"),
     )
 
@@ -88,9 +97,11 @@ def flatten_refactorings(documents: DataFrame) -> DataFrame:
     Missing strings give '', missing file lists give [], documents without a
     list of commits give no rows, and repeated elements give repeated rows.
     """
-    parsed = documents.select("file_name", F.from_json("document", DOCUMENT_SCHEMA).alias("doc"))
-    commits = parsed.select("file_name", F.explode("doc.commits").alias("c"))
-    refs = commits.select("file_name", "c.sha1", F.explode("c.refactorings").alias("r"))
+    parsed = documents.select("file_name", F.from_json("document", DOCUMENT).alias("doc"))
+    commits = parsed.select("file_name", F.explode("doc.commits").alias("c")).select(
+        "file_name", F.from_json("c", COMMIT).alias("c"))
+    refs = commits.select("file_name", "c.sha1", F.explode("c.refactorings").alias("r")).select(
+        "file_name", "sha1", F.from_json("r", REFACTORING).alias("r"))
     return refs.select(
         "file_name",
         F.coalesce(F.col("sha1"), F.lit("")).alias("sha"),
@@ -103,10 +114,7 @@ def flatten_refactorings(documents: DataFrame) -> DataFrame:
 
 def refactoring_total(document: str | Column) -> Column:
     """Number of refactoring elements over all commits; 0 when lists are missing."""
-    doc = F.from_json(F.col(document) if isinstance(document, str) else document, DOCUMENT_SCHEMA)
-    sizes = F.transform(
-        doc["commits"],
-        lambda c: F.when(c["refactorings"].isNull(), F.lit(0)).otherwise(F.size(c["refactorings"])),
-    )
+    doc = F.from_json(F.col(document) if isinstance(document, str) else document, DOCUMENT)
+    sizes = F.transform(doc["commits"], lambda c: F.coalesce(F.array_size(F.from_json(c, COMMIT)["refactorings"]), F.lit(0)))
     total = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda acc, n: acc + n.cast("bigint"))
     return F.coalesce(total, F.lit(0).cast("bigint"))

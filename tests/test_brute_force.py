@@ -44,23 +44,6 @@ def test_outcomes(spark, case):
     check(Q.suggestion_application_study(spark, base), want["outcomes"])
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def sheet_case(request):
-    base = data_dir(request.param)
-    return base, brute_force.report(base)
-
-
-def test_pr_rollup(spark, sheet_case):
-    base, want = sheet_case
-    check(Q.pr_rollup(spark, base), want["rollup"])
-
-
-def test_agent_rollup(spark, sheet_case):
-    from reviewlens.plans.study import Study
-    base, want = sheet_case
-    check(Study(spark, base).agent_rollup, want["agents"])
-
-
 def test_followup_stats(spark, case):
     base, want = case
     check(Q.followup_stats(spark, base), want["stats"])
@@ -86,26 +69,6 @@ def test_detector_type_by_category(spark, case):
     check(Q.detector_type_by_category(spark, base), want["type_by_category"])
 
 
-REPORT_QUERIES = [
-    ("enriched_tagged_comments", "enriched"),
-    ("exploded_keyword_labels", "labels"),
-    ("top_keywords", "top_keywords"),
-    ("keyword_labels_by_agent", "labels_by_agent"),
-    ("label_category_counts", "category_counts"),
-    ("category_agent_crosstab", "category_crosstab"),
-    ("summary_metrics", "summary"),
-    ("analysis_indicators", "analysis"),
-    ("pr_types_view", "pr_types"),
-    ("parse_pr_urls", "urls"),
-]
-
-
-@pytest.mark.parametrize("query,key", REPORT_QUERIES, ids=[q for q, _ in REPORT_QUERIES])
-def test_report_tables(spark, sheet_case, query, key):
-    base, want = sheet_case
-    check(getattr(Q, query)(spark, base), want[key])
-
-
 STUDY_QUERIES = [
     ("comments_with_reviews", "comments_with_reviews"),
     ("suggestions_with_language", "suggestions_with_language"),

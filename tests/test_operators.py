@@ -150,6 +150,29 @@ def test_global_position_matches_sort(spark):
     assert got == sorted(got) and pos == list(range(1, 5001))
 
 
+def test_global_position_on_a_million_wide_rows(spark):
+    df = spark.range(0, 1_000_000, 1, 23).select((F.col("id") * 7919 % 1_000_000).alias("k"), F.repeat(F.lit("wide "), 20).alias("pad"))
+    placed = global_position(df, [F.col("k")])
+    assert placed.where("position = k + 1").count() == placed.count() == 1_000_000
+
+
+def test_backward_fill_of_many_undated_events(spark):
+    rows = spark.range(60_000).select(
+        F.col("id").alias("seq"), F.lit(7).cast("bigint").alias("pr_id"), F.lit("committed").alias("event"), F.lit("s").alias("commit_id"),
+        F.when(F.col("id") == 59_999, "2025-01-01T10:00:00Z").alias("created_at"))
+    assert tl.fill_event_times(rows, "backward").where("hour(filled_at) = 10").count() == 60_000
+
+
+def test_odd_detector_documents(spark):
+    documents = {
+        "after": "{} x", "two": "{}{}", "closed": '{"commits":[]}]', "list": "[1]", "cut": '{"commits":', "twice": '{"a":1,"a":2}',
+        "odd": '{"commits":[{"sha1":"s","refactorings":[{"type":"T","leftSideLocations":[{"filePath":"a"},7]}]},5]}'}
+    rows = spark.createDataFrame([(name, doc) for name, doc in documents.items()], "file_name string, document string")
+    valid = rows.where(detector.is_json_object("document"))
+    assert {r.file_name for r in valid.collect()} == {"twice", "odd"}
+    assert [tuple(r) for r in detector.flatten_refactorings(valid).collect()] == [("odd", "s", "T", "", ["a", ""], [])]
+
+
 def test_complete_grid(spark):
     counts = spark.createDataFrame([("Java", "A", 2), ("Python", "B", 1)], "l string, a string, n bigint")
     got = {(r.l, r.a): r.n for r in su.complete_grid(counts, "l", "a", "n", ["A", "B", "C"]).collect()}

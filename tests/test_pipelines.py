@@ -124,11 +124,11 @@ def test_detector_run_resumes_and_retries_only_failures(spark, out):
     files = {r[0] for r in selected.select(text.detector_result_file("full_name", "number")).collect()}
     good = {f for f in files if not fails(f)}
     store = f"{out}/store"
-    attempts = dr.run_detector(spark, selected, store, made_up_result, waves=3)
+    attempts = dr.run_detector(spark, selected, store, made_up_result, items_per_task=1, parallelism=4)
     assert {r.result_file for r in attempts.collect()} == files
     assert {r.file_name for r in dr.read_store(spark, store).collect()} == good
     # A restart attempts only files without a stored result, and stores nothing twice.
-    retried = dr.run_detector(spark, selected, store, made_up_result, waves=2)
+    retried = dr.run_detector(spark, selected, store, made_up_result, items_per_task=1, parallelism=4)
     assert {r.result_file for r in retried.collect()} == files - good
     stored = dr.read_store(spark, store)
     assert stored.count() == stored.select("file_name").distinct().count() == len(good)
