@@ -173,7 +173,7 @@ def codec_of(tokenizer_json: str) -> BpeCodec:
     return BpeCodec(tokenizer_json)
 
 
-def slices(texts: pa.Array, chars: int = 4_000_000) -> Iterator[list[str | None]]:
+def slices(texts: pa.Array, chars: int = 1_000_000) -> Iterator[list[str | None]]:
     """The texts of an Arrow array in lists of about so many characters, so that long texts don't add up."""
     part, size = [], 0
     for text in texts.to_pylist():
