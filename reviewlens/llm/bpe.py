@@ -39,7 +39,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 NO_RANK = np.iinfo(np.int64).max
 # Distinct chunks that a worker remembers; beyond them it starts anew, so its memory stays bounded.
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 500_000
 
 
 def byte_letters() -> list[str]:
