@@ -11,6 +11,9 @@ Each merge of such a file makes a token that no other merge makes, so a pair
 containing a token always ranks after the pair that made the token.  Merging all
 occurrences of a word's best pair in one round therefore equals merging them one
 by one.
+
+Letters and digits are told by the ``regex`` package's Unicode tables.  Code points
+that only the newest Unicode versions assign may be split otherwise by the library.
 """
 
 from __future__ import annotations
