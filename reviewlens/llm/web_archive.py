@@ -31,6 +31,8 @@ DICTIONARY_BYTES = 64 * 1024
 # Records before compression that go to one archive, and the bytes of them that its dictionary is trained on.
 ARCHIVE_BYTES = 32 * 1024 * 1024
 TRAINING_BYTES = 4 * 1024 * 1024
+# Tasks that read archives, at most.
+READ_TASKS = 10_000
 # Shorter payloads are stored again and again: a revisit record would be no smaller.
 LEAST_REVISITED = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -156,7 +158,9 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                             "payload_bytes": int(http.rpartition(b"Content-Length: ")[2]), "refers_to": number(fields.get("WARC-Refers-To"))})
                 yield pa.RecordBatch.from_pylist(found, schema)
 
-    return archives.repartition("file").mapInArrow(
+    # A task for each archive: the list is so short that Spark would read them all in one.
+    tasks = max(1, min(archives.count(), READ_TASKS))
+    return archives.repartition(tasks, "file").mapInArrow(
         read, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint")
 
 
