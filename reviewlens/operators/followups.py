@@ -87,3 +87,28 @@ def latest_touch(shas: DataFrame, files: DataFrame, extra: tuple[str, ...] = ())
 def latest_commit_time(summary: DataFrame) -> DataFrame:
     """Per PR: the latest time of any dated commit event (SHA or not)."""
     return summary.groupBy("pr_id").agg(F.max("T").alias("_last_commit"))
+
+
+def first_later_commit(suggestions: DataFrame, commits: DataFrame,
+                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Suggestions (pr_id, submitted_at, agent) with ``first_commit``: the time of the
+    PR's earliest commit event with a SHA strictly after them, or null.
+
+    It is the next one of the suggestion's own time bucket, else the earliest of the
+    PR's later buckets.
+    """
+    s = suggestions.select("pr_id", F.col("submitted_at").alias("_time"), F.lit(1).alias("_kind"), "agent")
+    c = commits.where("created_at IS NOT NULL AND commit_id IS NOT NULL").select(
+        "pr_id", F.col("created_at").alias("_time"), F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("agent"))
+    rows = s.unionByName(c).withColumn("_b", _bucket("_time", bucket_seconds)).withColumn(
+        "_commit", F.when(F.col("_kind") == 0, F.col("_time")))
+
+    later_buckets = Window.partitionBy("pr_id").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    after = rows.groupBy("pr_id", "_b").agg(F.min("_commit").alias("_first")).select(
+        "pr_id", "_b", F.min("_first").over(later_buckets).alias("_after"))
+    # Newest first; at equal times the suggestion comes before the commits, so they do not count.
+    newest_first = Window.partitionBy("pr_id", "_b").orderBy(F.desc("_time"), F.desc("_kind")) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = rows.withColumn("_within", F.min("_commit").over(newest_first)).where("_kind = 1")
+    return within.join(after, ["pr_id", "_b"]).select(
+        "pr_id", F.col("_time").alias("submitted_at"), "agent", F.coalesce("_within", "_after").alias("first_commit"))

@@ -16,6 +16,7 @@ from reviewlens.functions.numeric import percent
 from reviewlens.operators import comments as cm
 from reviewlens.operators import detections as det
 from reviewlens.operators import export as ex
+from reviewlens.operators import followups as fu
 from reviewlens.operators import prs as pr
 from reviewlens.operators import report as rp
 from reviewlens.operators import summaries as su
@@ -430,3 +431,20 @@ def detector_type_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = confirmed.select(
         text.first_match_category("body").alias("category"), F.explode("detected_types").alias("type"))
     return rows.groupBy("category", "type").agg(F.count(F.lit(1)).alias("suggestions"))
+
+
+def suggestion_outcomes_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome counts and shares per first-match category: which kinds of suggestion get applied."""
+    outcomes = Study(spark, base_dir).outcomes_keeping("body")
+    return det.outcome_rates(outcomes.withColumn("category", text.first_match_category("body")), "category")
+
+
+def time_to_first_followup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per agent, median and 90th percentile of the seconds from a suggestion to its first later commit."""
+    s = Study(spark, base_dir)
+    first = fu.first_later_commit(s.suggestion_table, s.commit_events)
+    delay = (F.unix_micros("first_commit") - F.unix_micros("submitted_at")) / 1_000_000
+    return first.groupBy("agent").agg(
+        F.count("first_commit").alias("with_followup"),
+        F.percentile(delay, F.lit(0.5)).alias("median_seconds"),
+        F.percentile(delay, F.lit(0.9)).alias("p90_seconds"))
