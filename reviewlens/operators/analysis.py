@@ -26,8 +26,8 @@ STATUS_EMPTY = "empty"
 STATUS_ERROR = "error"
 STATUS_TIMEOUT = "timeout"
 
-# An analyser receives one work item (item_kind, pr_id, sha, clone_url,
-# result_file, number) and returns the result document as text, or None.
+# An analyser receives one work item (item_kind, pr_id, sha, clone_url, result_file
+# and the item's further columns) and returns the result document as text, or None.
 Analyser = Callable[[dict], "str | None"]
 
 
@@ -58,9 +58,7 @@ def analyse_items(items: DataFrame, analyser: Analyser, timeout_s: float = 300.0
     :func:`default_parallelism`.
     """
     cols = ["item_kind", "pr_id", "sha", "clone_url", "result_file"]
-    extra = ["number"] if "number" in items.columns else []
-    src = items.select(*cols, *extra)
-    src = src.repartition(parallelism or default_parallelism(items.sparkSession))
+    src = items.repartition(parallelism or default_parallelism(items.sparkSession))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

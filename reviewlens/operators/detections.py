@@ -197,3 +197,10 @@ def outcome_rates(outcomes: DataFrame, group: str) -> DataFrame:
     grid = complete_grid(counts, group, "outcome", "suggestions", list(OUTCOMES))
     total = F.sum("suggestions").over(Window.partitionBy(group))
     return grid.withColumn("pct", percent(F.col("suggestions"), total))
+
+
+def changed_outcomes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """The ``current`` outcomes that ``previous`` lacks or has otherwise."""
+    old = previous.select("comment_id", F.col("outcome").alias("previous_outcome"))
+    return current.join(old, "comment_id", "left").where(~F.col("outcome").eqNullSafe(F.col("previous_outcome"))).select(
+        "comment_id", "pr_id", "previous_outcome", "outcome")

@@ -91,15 +91,19 @@ def latest_commit_time(summary: DataFrame) -> DataFrame:
 
 def first_later_commit(suggestions: DataFrame, commits: DataFrame,
                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Suggestions (pr_id, submitted_at, agent) with ``first_commit``: the time of the
-    PR's earliest commit event with a SHA strictly after them, or null.
+    """Suggestions with ``first_commit``: the time of the PR's earliest commit event with
+    a SHA strictly after them, or null.
 
     It is the next one of the suggestion's own time bucket, else the earliest of the
-    PR's later buckets.
+    PR's later buckets.  ``suggestions`` needs pr_id and submitted_at; its other
+    columns are carried through.
     """
-    s = suggestions.select("pr_id", F.col("submitted_at").alias("_time"), F.lit(1).alias("_kind"), "agent")
+    carried = [c for c in suggestions.columns if c != "pr_id"]
+    s = suggestions.select(
+        "pr_id", F.col("submitted_at").alias("_time"), F.lit(1).alias("_kind"), F.struct(*carried).alias("_s"))
     c = commits.where("created_at IS NOT NULL AND commit_id IS NOT NULL").select(
-        "pr_id", F.col("created_at").alias("_time"), F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("agent"))
+        "pr_id", F.col("created_at").alias("_time"), F.lit(0).alias("_kind"),
+        F.lit(None).cast(s.schema["_s"].dataType).alias("_s"))
     rows = s.unionByName(c).withColumn("_b", _bucket("_time", bucket_seconds)).withColumn(
         "_commit", F.when(F.col("_kind") == 0, F.col("_time")))
 
@@ -111,4 +115,22 @@ def first_later_commit(suggestions: DataFrame, commits: DataFrame,
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = rows.withColumn("_within", F.min("_commit").over(newest_first)).where("_kind = 1")
     return within.join(after, ["pr_id", "_b"]).select(
-        "pr_id", F.col("_time").alias("submitted_at"), "agent", F.coalesce("_within", "_after").alias("first_commit"))
+        "pr_id", "_s.*", F.coalesce("_within", "_after").alias("first_commit"))
+
+
+def review_rounds(suggestions: DataFrame, commits: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per suggestion (comment_id, pr_id, submitted_at): its first follow-up time and the
+    reviews (pr_id, submitted_at) of the PR strictly between the two.
+
+    Reviews are counted, never paired with suggestions: those after the suggestion,
+    less those at or after the first follow-up.
+    """
+    made = reviews.where("pr_id IS NOT NULL AND submitted_at IS NOT NULL").select("pr_id", F.col("submitted_at").alias("T"))
+    first = first_later_commit(suggestions.select("comment_id", "pr_id", "submitted_at"), commits)
+    later = later_sha_counts(first, made).withColumnsRenamed({"n_followups": "_later", "submitted_at": "_suggested"})
+    # Times are whole microseconds, so "at or after" is "later than one microsecond before".
+    just_before = F.col("first_commit") - F.expr("INTERVAL '0.000001' SECOND")
+    ended = later_sha_counts(later.withColumn("submitted_at", F.coalesce(just_before, "_suggested")), made)
+    return ended.select(
+        "comment_id", "pr_id", F.col("_suggested").alias("submitted_at"), F.col("first_commit").alias("first_followup_at"),
+        F.when(F.col("first_commit").isNotNull(), F.col("_later") - F.col("n_followups")).alias("review_rounds"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.functions import lexicon
 from reviewlens.functions.numeric import ratio_or_zero
 
 POSITIVE = "OUI"
@@ -61,3 +62,28 @@ def confusion_metrics(annotated: DataFrame) -> DataFrame:
 
 def confusion_metrics_by(annotated: DataFrame, group: str) -> DataFrame:
     return _with_metrics(annotated.groupBy(group).agg(*_scores(annotated)))
+
+
+def lexicon_ablation(annotated: DataFrame) -> DataFrame:
+    """How the keyword detector scores without each of its labels in turn.
+
+    ``annotated`` holds the matched ``labels`` and the ``actual`` label of every
+    annotated comment.  Without a label, only comments that match nothing else
+    lose their prediction, so all rows of the result come from one set of counts.
+    """
+    actual = F.col("actual")
+    counts = []
+    for i, label in enumerate(lexicon.lexicon_labels()):
+        alone = F.col("labels") == F.array(F.lit(label))
+        counts += [F.count_if(F.array_contains("labels", label)).alias(f"_matched{i}"),
+                   F.count_if(alone & actual).alias(f"_true{i}"), F.count_if(alone & ~actual).alias(f"_false{i}")]
+    found = F.size("labels") > 0
+    totals = annotated.agg(F.count_if(found & actual).alias("_tp"), F.count_if(found & ~actual).alias("_fp"),
+                           F.count_if(actual).alias("_actual"), *counts)
+    rows = totals.select("_tp", "_fp", "_actual", F.inline(F.array(*[
+        F.struct(F.lit(label).alias("label"), F.col(f"_matched{i}").alias("matched"),
+                 F.col(f"_true{i}").alias("only_true"), F.col(f"_false{i}").alias("only_false"))
+        for i, label in enumerate(lexicon.lexicon_labels())])))
+    without = rows.withColumn("tp", F.col("_tp") - F.col("only_true")).withColumn(
+        "fp", F.col("_fp") - F.col("only_false")).withColumn("fn", F.col("_actual") - F.col("tp"))
+    return _with_metrics(without).select("label", "matched", "only_true", "only_false", "precision", "recall", "f1")

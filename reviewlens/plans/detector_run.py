@@ -1,9 +1,9 @@
-"""The resumable detector run: analyse pending PRs and keep a result store.
+"""The resumable detector run: analyse pending PRs or commits and keep a result store.
 
 The store is a Parquet table (file_name, written_at, document) that is only
 ever appended to.  A run works in waves; after each wave the new non-null,
 readable results are appended, which is the run's checkpoint.  A restarted run
-recomputes the pending PRs from the store, so it retries only PRs without a
+recomputes what is pending from the store, so it retries only items without a
 stored result.
 """
 
@@ -18,7 +18,7 @@ from reviewlens.functions import text
 from reviewlens.operators import analysis as an
 from reviewlens.operators import detections as det
 from reviewlens.plans.study import Study
-from reviewlens.plans.workspace import job_dir
+from reviewlens.plans.workspace import job_dir, materialize
 from reviewlens.sources import detector
 from reviewlens.sources.tables import Tables, is_complete_copy, path_exists
 from reviewlens.sources.versions import new_version_path
@@ -57,33 +57,48 @@ def pr_work_items(pending: DataFrame) -> DataFrame:
         text.clone_url("full_name").alias("clone_url"), "result_file", "number")
 
 
-def run_detector(spark: SparkSession, selected: DataFrame, store_dir: str, analyser: an.Analyser,
-                 items_per_task: int = 5, timeout_s: float = 300.0, parallelism: int | None = None) -> DataFrame:
-    """Analyse every selected PR without a stored result, appending results per wave.
+def analyse_in_waves(spark: SparkSession, items: DataFrame, store_dir: str, analyser: an.Analyser,
+                     items_per_task: int = 5, timeout_s: float = 300.0, parallelism: int | None = None) -> DataFrame:
+    """Analyse every work item without a stored result, appending results per wave.
 
-    Returns the analysis rows of this run (one per attempted PR).  A wave has about
-    ``items_per_task`` PRs for each task, and its results are stored before the next
-    one starts, so a stop loses no more than these.
+    Returns the analysis rows of this run (one per attempted item).  A wave has about
+    ``items_per_task`` items for each task, and its results are stored before the next
+    one starts, so a stop loses no more than these.  Items that share a result file
+    belong to one wave.
     """
     parallelism = parallelism or an.default_parallelism(spark)
-    left = det.pending_prs(selected, read_store(spark, store_dir)).count()
-    waves = max(1, -(-left // (items_per_task * parallelism)))
+    stored = read_store(spark, store_dir).select(F.col("file_name").alias("result_file"))
+    pending = materialize(items.join(stored, "result_file", "left_anti"), "detector-items")
+    waves = max(1, -(-pending.count() // (items_per_task * parallelism)))
     attempts = []
     for wave in range(waves):
-        stored = read_store(spark, store_dir)
-        pending = det.pending_prs(selected, stored).where(
-            F.pmod(F.xxhash64("pr_id"), F.lit(waves)) == F.lit(wave))
-        results = an.analyse_items(pr_work_items(pending), analyser, timeout_s, parallelism)
+        now = pending.where(F.pmod(F.xxhash64("result_file"), F.lit(waves)) == F.lit(wave))
+        results = an.analyse_items(now, analyser, timeout_s, parallelism)
         attempt_dir = new_version_path(f"{store_dir.rstrip('/')}_attempts/wave={wave}")
         results.write.parquet(attempt_dir)
         done = spark.read.parquet(attempt_dir)
         append_to_store(spark, store_dir, done.where(F.col("document").isNotNull()).select(
             F.col("result_file").alias("file_name"), F.current_timestamp().alias("written_at"), "document"))
-        attempts.append(done)
-    out = attempts[0]
-    for part in attempts[1:]:
-        out = out.unionByName(part)
-    return out
+        attempts.append(attempt_dir)
+    return spark.read.schema(an.ANALYSIS_SCHEMA).parquet(*attempts)
+
+
+def run_detector(spark: SparkSession, selected: DataFrame, store_dir: str, analyser: an.Analyser, **options) -> DataFrame:
+    """:func:`analyse_in_waves` for every selected PR."""
+    return analyse_in_waves(spark, pr_work_items(det.pending_prs(selected, read_store(spark, store_dir))),
+                            store_dir, analyser, **options)
+
+
+def run_commit_detector(spark: SparkSession, items: DataFrame, store_dir: str, analyser: an.Analyser, **options) -> DataFrame:
+    """Analyse single commits; one row per commit item telling whether its result file
+    was ``stored`` before, was ``analysed`` in this run, or ``failed`` and stays pending.
+    """
+    before = read_store(spark, store_dir).select(F.col("file_name").alias("result_file"), F.lit(True).alias("_before"))
+    items = materialize(items.join(before, "result_file", "left"), "detector-items")
+    analyse_in_waves(spark, items.where("_before IS NULL").drop("_before"), store_dir, analyser, **options)
+    after = read_store(spark, store_dir).select(F.col("file_name").alias("result_file"), F.lit(True).alias("_after"))
+    status = F.when(F.col("_before"), "stored").when(F.col("_after"), "analysed").otherwise("failed")
+    return items.join(after, "result_file", "left").select("pr_id", "sha", "result_file", status.alias("status"))
 
 
 def detector_analysis_run(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:

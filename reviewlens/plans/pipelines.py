@@ -23,7 +23,7 @@ from reviewlens.plans.workspace import job_dir, run_dir
 from reviewlens.sources import detector
 from reviewlens.sources import sheet as sh
 from reviewlens.sources import tables as tb
-from reviewlens.sources.versions import write_version
+from reviewlens.sources.versions import read_latest, write_version
 
 # Tables of the comment report, in workbook order.
 REPORT_TABLES = ("Commentaires", "PRs", "Resume", "Agents", "Analyse_P1", "Categories", "Types_PR")
@@ -209,6 +209,29 @@ def suggestion_application_study(spark: SparkSession, base_dir: str) -> DataFram
     return outcomes.select("comment_id", "pr_id", "agent", "language", "outcome")
 
 
+def refresh_outcomes(spark: SparkSession, current: DataFrame, store_dir: str) -> DataFrame:
+    """Bring the outcomes stored in ``store_dir`` up to date; return the rows that changed.
+
+    The changes are stored first, then merged into a new version of the store.
+    Without changes the store stays as it is.
+    """
+    stored = read_latest(spark, f"{store_dir}/outcomes")
+    changes = spark.read.parquet(write_version(det.changed_outcomes(stored, current), f"{store_dir}/changes"))
+    if changes.limit(1).count():
+        kept = stored.join(changes, "comment_id", "left_anti")
+        write_version(kept.unionByName(changes.select(*stored.columns)), f"{store_dir}/outcomes")
+    return changes
+
+
+def refresh_application_study(spark: SparkSession, base_dir: str, cutoff: str = "2025-07-01T00:00:00Z") -> DataFrame:
+    """Store the outcomes known from detector results written before ``cutoff``, then
+    update them with all later results; return the suggestions whose outcome is new or differs."""
+    store = run_dir(spark, "outcome-store")
+    s = Study(spark, base_dir)
+    write_version(s.outcomes_keeping(before=cutoff).select("comment_id", "pr_id", "outcome"), f"{store}/outcomes")
+    return refresh_outcomes(spark, s.outcomes_keeping(), store)
+
+
 def detector_results_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest written detector results: quarantine unreadable versions, store the
     first readable version per file and write the flattened refactorings."""

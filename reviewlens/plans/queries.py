@@ -11,18 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions import text
+from reviewlens.functions import lexicon, text
 from reviewlens.functions.numeric import percent
+from reviewlens.functions.temporal import parse_instant
 from reviewlens.operators import comments as cm
 from reviewlens.operators import detections as det
 from reviewlens.operators import export as ex
 from reviewlens.operators import followups as fu
+from reviewlens.operators.independence import independence_tests
+from reviewlens.operators.links import link_audit
 from reviewlens.operators import prs as pr
 from reviewlens.operators import report as rp
 from reviewlens.operators import summaries as su
 from reviewlens.operators import timeline as tl
 from reviewlens.operators import validation as va
+from reviewlens.operators.threads import review_threads
 from reviewlens.plans.study import Study
+from reviewlens.plans.workspace import materialize
 from reviewlens.sources import detector
 from reviewlens.sources.sheet import as_text_sheet
 from reviewlens.sources.tables import SOURCE_TABLES, Tables
@@ -442,9 +447,57 @@ def suggestion_outcomes_by_category(spark: SparkSession, base_dir: str) -> DataF
 def time_to_first_followup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per agent, median and 90th percentile of the seconds from a suggestion to its first later commit."""
     s = Study(spark, base_dir)
-    first = fu.first_later_commit(s.suggestion_table, s.commit_events)
+    first = fu.first_later_commit(s.suggestion_table.select("pr_id", "submitted_at", "agent"), s.commit_events)
     delay = (F.unix_micros("first_commit") - F.unix_micros("submitted_at")) / 1_000_000
     return first.groupBy("agent").agg(
         F.count("first_commit").alias("with_followup"),
         F.percentile(delay, F.lit(0.5)).alias("median_seconds"),
         F.percentile(delay, F.lit(0.9)).alias("p90_seconds"))
+
+
+def review_rounds_before_followup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many reviews a suggestion's PR received before the first later commit."""
+    s = Study(spark, base_dir)
+    reviews = s.t["pr_reviews"].select("pr_id", parse_instant("submitted_at").alias("submitted_at"))
+    return fu.review_rounds(s.suggestion_table, s.commit_events, reviews)
+
+
+def outcome_independence_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether suggestion outcomes depend on the agent, the language or the category of the suggestion."""
+    outcomes = materialize(Study(spark, base_dir).outcomes_keeping("agent", "language", "body").select(
+        "outcome", "agent", "language", text.first_match_category("body").alias("category")))
+    categories = [name for name, _ in lexicon.category_regexes()] + [lexicon.FIRST_MATCH_DEFAULT]
+    return independence_tests(outcomes, ("outcome", list(det.OUTCOMES)), {
+        "agent": list(pr.AGENTS), "language": list(pr.STUDY_LANGUAGES), "category": categories})
+
+
+def lexicon_ablation_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyword detector's scores without each label: which labels cause more false alarms than finds."""
+    s = Study(spark, base_dir)
+    annotated = va.annotated_comments(s.t["annotations"], s.comment_flags)
+    bodies = annotated.join(s.comment_flags.select("comment_id", "body"), "comment_id")
+    return va.lexicon_ablation(text.with_matched_labels(bodies, "body", "predicted"))
+
+
+def review_thread_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Discussion threads of the inline comments, and whether their suggestions were answered."""
+    return review_threads(materialize(Study(spark, base_dir).current_comments.select("id", "in_reply_to_id", "user", "body")))
+
+
+def source_link_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the source tables that a join would drop or repeat, per link."""
+    t = Tables(spark, base_dir)
+    results = t["detector_results"].where(F.col("file_name").startswith("pr_"))
+    comments = t["pr_review_comments_v2"].select("id").distinct()
+    files = det.pr_result_files(t["pull_request"], t["repository"])
+    pr_id, key = F.col("pr_id"), F.col("id")
+    return link_audit({
+        "pull_request.repo_id": (F.col("repo_id"), t["pull_request"], key, t["repository"]),
+        "pr_reviews.pr_id": (pr_id, t["pr_reviews"], key, t["pull_request"]),
+        "pr_timeline.pr_id": (pr_id, t["pr_timeline"], key, t["pull_request"]),
+        "pr_commit_details.pr_id": (pr_id, t["pr_commit_details"], key, t["pull_request"]),
+        "pr_review_comments_v2.pull_request_review_id": (
+            F.col("pull_request_review_id"), t["pr_review_comments_v2"], key, t["pr_reviews"]),
+        "annotations.comment_id": (F.col("comment_id"), t["annotations"], key, comments),
+        "detector_results.file_name": (F.col("file_name"), results, F.col("result_file"), files),
+    })

@@ -141,22 +141,26 @@ class Study:
     def result_files(self) -> DataFrame:
         return det.pr_result_files(self.t["pull_request"], self.t["repository"])
 
-    @cached_property
-    def analysed_prs(self) -> DataFrame:
-        """Java/Python agent PRs whose per-PR result file has a stored document."""
+    def analysed_prs(self, stored: DataFrame) -> DataFrame:
+        """Java/Python agent PRs whose per-PR result file is among the ``stored`` documents."""
         files = self.jp_prs.select("pr_id", text.detector_result_file("full_name", "number").alias("file_name"))
-        return files.join(self.stored_document_table.select("file_name"), "file_name", "left_semi").select("pr_id")
+        return files.join(stored.select("file_name"), "file_name", "left_semi").select("pr_id")
 
     @cached_property
     def outcomes(self) -> DataFrame:
         return self.outcomes_keeping("agent", "language")
 
-    def outcomes_keeping(self, *keep: str) -> DataFrame:
-        """Outcomes of suggestions on analysed PRs, carrying suggestion columns ``keep``."""
+    def outcomes_keeping(self, *keep: str, before: str | None = None) -> DataFrame:
+        """Outcomes of suggestions on analysed PRs, carrying suggestion columns ``keep``.
+
+        With ``before``, only detector results written before that time count.
+        """
         self._followup_inputs("suggestions", "commit-summary", "stored-documents")  # side by side
-        s = self.suggestion_table.join(self.analysed_prs, "pr_id", "left_semi")
-        return det.suggestion_outcomes(s, self.commit_summary,
-                                       detector.flatten_refactorings(self.stored_document_table),
+        stored = self.stored_document_table
+        if before is not None:  # the stored version of a file is its earliest valid one
+            stored = stored.where(F.col("written_at") < F.to_timestamp(F.lit(before)))
+        s = self.suggestion_table.join(self.analysed_prs(stored), "pr_id", "left_semi")
+        return det.suggestion_outcomes(s, self.commit_summary, detector.flatten_refactorings(stored),
                                        self.t["pr_commit_details"], keep=keep)
 
     # The tagged comment sheet.

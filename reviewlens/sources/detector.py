@@ -8,7 +8,10 @@ JSON object; per file name the stored result is the earliest valid version.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from fnmatch import fnmatchcase
+
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import strip
@@ -21,11 +24,31 @@ REFACTORING = "type string, description string, leftSideLocations array<string>,
 LOCATION = "filePath string"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Names of the files that the detector writes: one per PR or per commit.
+RESULT_FILES = ("pr_*.json", "commit_*.json")
+
 REASON_EMPTY = ""
 REASON_NOT_OBJECT = "not_object"
 REASON_UNPARSABLE = "unparsable"
 
 
+def read_result_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, written_at, document)`` of every result file in a folder, whole and as written.
+
+    Contents are not judged here, so that unreadable ones can be quarantined.
+    ``folder`` is an absolute path or an address that ``pyarrow.fs`` knows too:
+    Spark's reader passes over empty files, so these are taken from the listing.
+    """
+    written = spark.read.format("binaryFile").option("pathGlobFilter", "{" + ",".join(RESULT_FILES) + "}").load(folder)
+    store, root = fs.FileSystem.from_uri(folder)
+    empty = [(f.base_name, f.mtime, "") for f in store.get_file_info(fs.FileSelector(root))
+             if f.size == 0 and any(fnmatchcase(f.base_name, names) for names in RESULT_FILES)]
+    return written.select(
+        F.substring_index("path", "/", -1).alias("file_name"), F.col("modificationTime").alias("written_at"),
+        F.col("content").cast("string").alias("document"),
+    ).unionByName(spark.createDataFrame(empty, "file_name string, written_at timestamp, document string"))
+
+
 def is_json(doc: Column) -> Column:
     """True when the text is one JSON value with nothing after it.
 

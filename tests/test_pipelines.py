@@ -14,6 +14,7 @@ from reviewlens.plans import detector_run as dr
 from reviewlens.plans import pipelines as pl
 from reviewlens.plans import queries as Q
 from reviewlens.plans.study import Study
+from reviewlens.sources import detector
 from reviewlens.sources import sheet as sh
 from reviewlens.sources import tables as tb
 from reviewlens.sources import versions
@@ -134,6 +135,36 @@ def test_detector_run_resumes_and_retries_only_failures(spark, out):
     assert stored.count() == stored.select("file_name").distinct().count() == len(good)
 
 
+def test_commit_run_retries_only_failed_commits(spark, out):
+    # Made-up commits; two share a result file, and one of these can be analysed.
+    items = spark.createDataFrame(
+        [("commit", 1, sha, "u", f"commit_{sha[:3]}.json", good) for sha, good in
+         [("aaa1", True), ("aaa2", False), ("bbb1", False), ("ccc1", True), ("ddd1", True)]],
+        "item_kind string, pr_id bigint, sha string, clone_url string, result_file string, good boolean")
+    dr.append_to_store(spark, f"{out}/store", spark.createDataFrame(
+        [("commit_ddd.json", None, "{}"), ("commit_bbb.json", None, "{")], dr.STORE_SCHEMA))
+
+    def analyser(item):
+        return "{}" if item["good"] else 1 / 0
+
+    def run():
+        return {r.sha: r.status for r in dr.run_commit_detector(spark, items, f"{out}/store", analyser, parallelism=2).collect()}
+
+    assert run() == {"aaa1": "analysed", "aaa2": "analysed", "bbb1": "failed", "ccc1": "analysed", "ddd1": "stored"}
+    assert run() == {"aaa1": "stored", "aaa2": "stored", "bbb1": "failed", "ccc1": "stored", "ddd1": "stored"}
+
+
+def test_result_folder_is_read_as_written(spark, out):
+    # Made-up result files, some of them broken.
+    texts = {"pr_o_r_1.json": '{"commits": []}\r\n ', "pr_A b%20é_2.json": '{"é', "commit_0.json": "", "notes.json": "{}", "pr_x.txt": ""}
+    for name, content in texts.items():
+        with open(os.path.join(out, name), "w", encoding="utf-8", newline="") as f:
+            f.write(content)
+    rows = detector.read_result_folder(spark, out).collect()
+    assert {r.file_name: r.document for r in rows} == {k: texts[k] for k in list(texts)[:3]}
+    assert all(abs(r.written_at.timestamp() - os.path.getmtime(os.path.join(out, r.file_name))) < 1 for r in rows)
+
+
 def slow_analyser(item):
     import time
     time.sleep(5)
