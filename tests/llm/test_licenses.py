@@ -1,5 +1,7 @@
 """Licence lookup on texts made up for the test."""
 
+import textwrap
+
 from reviewlens.llm.licenses import KNOWN, find_licenses
 
 
@@ -11,3 +13,14 @@ def test_licenses(spark):
     found = sorted(map(tuple, find_licenses(docs.unionByName(docs)).collect()))
     assert found == [(0, "MIT", False), (1, "ISC", True), (6, "MIT", True)]
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_full_texts_are_found_however_they_are_wrapped(spark):
+    rows = []
+    for number, (name, text) in enumerate(KNOWN):
+        for width in (30, 61, 79, 1000):
+            owner = "/* Copyright © 2001-2019 The Example Authors.\r\n   All rights reserved. */\r\n"
+            rows.append((100 * number + width % 90, name, owner + "\r\n * ".join(textwrap.wrap(text.upper(), width, break_long_words=False))))
+    docs = spark.createDataFrame(rows, "doc_id long, name string, text string")
+    found = {(r.doc_id, r.license) for r in find_licenses(docs).filter("whole_text").collect()}
+    assert found == {(i, name) for i, name, _ in rows}
