@@ -43,6 +43,8 @@ SLOTS = 1 << 16
 TEXTS_PER_LANGUAGE = 1500
 # What a change of language within a text costs, in natural log units.
 SWITCH_PENALTY = 12.0
+# Texts are scored in slices of about so many characters, which bounds a worker's memory.
+SLICE_CHARS = 250_000
 # A language counts as written in a script if at least this share of its letters is.
 SCRIPT_SHARE = 0.01
 
@@ -157,14 +159,14 @@ def label_texts(model: LanguageModel, batch: pa.Array, penalty: float) -> pa.Str
             ("lang", pa.string()), ("score", pa.float64()),
             ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])))]))
     scores, letters, text, start, before = [np.zeros((0, len(model.languages)), np.float32)], [], [], [], 0
-    for part in slices(batch):
+    for part in slices(batch, SLICE_CHARS):
         words = words_of(part)
         scores.append(model.score(words))
-        letters.append(words.letters)
-        text.append(words.text + before)
-        start.append(words.start)
+        letters.append(words.letters.astype(np.int32))
+        text.append((words.text + before).astype(np.int32))
+        start.append(words.start.astype(np.int32))
         before += len(part)
-    none = [np.zeros(0, np.int64)]
+    none = [np.zeros(0, np.int32)]
     letters, text, start = (np.concatenate(x + none) for x in (letters, text, start))
     count = np.bincount(text, minlength=before)
     label = best_path(np.concatenate(scores), np.cumsum(count) - count, count, penalty)
@@ -176,7 +178,7 @@ def label_texts(model: LanguageModel, batch: pa.Array, penalty: float) -> pa.Str
     new = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (np.diff(label) != 0))[: len(text)])
     last = np.append(new[1:], len(text))[: len(new)] - 1
     spans = pa.StructArray.from_arrays(
-        [pa.array(start[new]), pa.array(start[last] + letters[last]), pa.array(names[label[new]], pa.string())],
+        [pa.array(start[new], pa.int64()), pa.array(start[last] + letters[last], pa.int64()), pa.array(names[label[new]], pa.string())],
         ["start", "end", "lang"])
     offsets = np.append(0, np.cumsum(np.bincount(text[new], minlength=before)))
     return pa.StructArray.from_arrays(
