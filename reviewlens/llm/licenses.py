@@ -7,12 +7,15 @@ licence, and texts are looked up by a hash join with the digests of known ones.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.sources.tables import read_table
 
-# Known licence texts and the usual notices that stand for one, by SPDX identifier.
+# Usual notices that stand for a licence, and short texts, by SPDX identifier.  The folder license_texts holds full texts.
 KNOWN = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -72,11 +75,28 @@ permissions and limitations under the License."""),
 SPELLINGS = [("licence", "license"), ("acknowledgement", "acknowledgment"), ("non-commercial", "noncommercial"), ("https:", "http:")]
 # Lines that name the owner or reserve rights.  A wrapped line of a licence may begin with "copyright" too, but has no year or sign.
 OWNER_LINE = r"(?m)^[^\p{L}\p{N}\n©(]*(?:copyright\b.*(?:\(c\)|©|\d{4}|yyyy|<year>).*|(?:\(c\)|©).*|all rights reserved\W*)$"
+# In a text with an item (b), a line that begins with (c) is an item too, unless it has a year.
+OWNER_LINE_BESIDE_ITEMS = OWNER_LINE.replace(r"(?:\(c\)|©).*|all", r"(?:\(c\).*\d{4}|©).*|all")
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """``(license, text)`` of the full texts in ``license_texts``, named by SPDX identifier and, after ``~``, number of the wording.
+
+    Owner lines are dropped by line, so each text is listed as it is wrapped, with one line per paragraph, and as one line.
+    """
+    texts = []
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        text = file.read_text(encoding="utf-8")
+        paragraphs = re.sub(r"(?<!\n)\n(?![ \t]*\n)", " ", text)
+        texts += [(file.name.removesuffix(".txt").split("~")[0], t) for t in (text, paragraphs, " ".join(text.split()))]
+    return texts
 
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, without those of which nothing is left."""
-    text = F.regexp_replace(F.lower(text), OWNER_LINE, "")
+    text = F.lower(text)
+    text = F.when(F.contains(text, F.lit("(b)")), F.regexp_replace(text, OWNER_LINE_BESIDE_ITEMS, "")).otherwise(
+        F.regexp_replace(text, OWNER_LINE, ""))
     for other, usual in SPELLINGS:
         text = F.replace(text, F.lit(other), F.lit(usual))
     lines = F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), "\n")
@@ -92,13 +112,14 @@ def digests(texts: DataFrame) -> DataFrame:
     return lines.select(*others, F.inline(F.concat(whole, each))).select(*others, "whole_text", F.sha2("canonical", 256).alias("digest"))
 
 
-def find_licenses(docs: DataFrame, known: list[tuple[str, str]] = KNOWN) -> DataFrame:
+def find_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None) -> DataFrame:
     """``(doc_id, license, whole_text)``: the known licences that a document is, or holds as a line of its own.
 
-    ``whole_text`` tells whether the whole text is the licence.  Documents without one, null and empty texts give no
-    row; a licence that occurs again in rows of one doc_id gives one row.
+    ``known`` is ``(license, text)``, by default ``KNOWN`` and :func:`full_texts`.  ``whole_text`` tells whether the
+    whole text is the licence.  Documents without one, null and empty texts give no row; a licence that occurs again in
+    rows of one doc_id gives one row.
     """
-    listed = digests(docs.sparkSession.createDataFrame(known, "license string, text string"))
+    listed = digests(docs.sparkSession.createDataFrame(KNOWN + full_texts() if known is None else known, "license string, text string"))
     # The list of known licences is an argument, so it is small enough for every task.
     listed = F.broadcast(listed.filter("whole_text").select("license", "digest").distinct())
     found = digests(docs.select("doc_id", "text")).join(listed, "digest")
