@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.vectors import matrix, parts, search, top, usable
+from reviewlens.llm.vectors import first_of_equal, matrix, search, top, usable
 from reviewlens.plans.workspace import materialize
 from reviewlens.sources.tables import read_table
 
@@ -100,10 +100,11 @@ def nearest_vectors(vectors: DataFrame, asks: Column, k: int = NEAREST, curves:
     spark = vectors.sparkSession
     some = usable(F.col("vector")) & F.exists("vector", lambda x: x != 0)
     rows = vectors.filter(F.col("vec_id").isNotNull() & some).select("vec_id", "vector", asks.alias("asks"))
-    count = rows.count()
+    candidates = materialize(first_of_equal(rows, k), "curve-search")
+    count = candidates.count()
     if not count:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    sample = rows.select("vector").sample(min(1.0, SAMPLE / count), seed=6).collect() or [rows.select("vector").first()]
+    sample = candidates.select("vector").sample(min(1.0, SAMPLE / count), seed=6).collect() or [candidates.select("vector").first()]
     ranges = max(1, min(ranges, count // (RANGE_OF_NEAREST * k)))
     fitted = fit_curves(np.array([r[0] for r in sample], float), curves, ranges)
 
@@ -113,11 +114,11 @@ def nearest_vectors(vectors: DataFrame, asks: Column, k: int = NEAREST, curves:
         found = np.stack([np.searchsorted(c.ends, c.place(x)) + i * (ranges + 2) + 1 for i, c in enumerate(fitted)], axis=1)
         return pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * len(fitted), pa.int32()), pa.array(found.ravel(), pa.int64()))
 
-    index = materialize(rows.select("*", ranges_of("vector").alias("groups")), "curve-search")
+    index = materialize(candidates.select("*", ranges_of("vector").alias("groups")), "curve-search")
     dealt = index.select("vec_id", "vector", F.explode("groups").alias("group"))
     beside = F.flatten(F.transform("groups", lambda g: F.array(g - 1, g, g + 1)))
-    queries = index.filter("asks").select("vec_id", "vector", F.explode(beside).alias("group"))
-    found = search(dealt, queries, parts(count, ranges), k, nearness)
+    asked = rows.filter("asks").select("vec_id", "vector", ranges_of("vector").alias("groups"))
+    found = search(dealt, asked.select("vec_id", "vector", F.explode(beside).alias("group")), k, nearness)
     return top(found, k).withColumn("score", -F.col("score"))
 
 

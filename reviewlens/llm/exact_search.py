@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.vectors import matrix, parts, search, top, usable
+from reviewlens.llm.vectors import first_of_equal, matrix, search, top, usable
 from reviewlens.plans.workspace import materialize
 from reviewlens.sources.tables import read_table
 
@@ -52,8 +52,8 @@ def highest_products(vectors: DataFrame, asks: Column, k: int = NEAREST, pivots:
     def distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(0, (x**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * x @ centres.T))
 
-    sample = extended(np.array([r[0] for r in rows.select("vector").sample(min(1.0, SAMPLE / count), seed=2).collect()]
-                               or [rows.select("vector").first()[0]], float))
+    sample = np.unique(extended(np.array([r[0] for r in rows.select("vector").sample(min(1.0, SAMPLE / count), seed=2).collect()]
+                                         or [rows.select("vector").first()[0]], float)), axis=0)
     centres = sample[np.random.default_rng(2).permutation(len(sample))[:pivots]]
     apart = distances(sample, centres)
     cuts = np.array([np.quantile(d, np.arange(1, annuli) / annuli) for d in
@@ -67,10 +67,11 @@ def highest_products(vectors: DataFrame, asks: Column, k: int = NEAREST, pivots:
         group = pivot * annuli + (distance[:, None] > cuts[pivot]).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(group, pa.int64()), pa.array(distance)], ["group", "distance"])
 
-    index = materialize(rows.select("vec_id", "vector", "asks", "square", place("vector").alias("at"))
-                        .select("*", "at.*").drop("at"), "exact-search")
-    split = parts(count, len(centres) * annuli)
-    home = materialize(search(index, index.filter("asks").select("group", "vec_id", "vector"), split, k, products), "exact-search")
+    index = materialize(first_of_equal(rows, k).select("vec_id", "vector", place("vector").alias("at"))
+                        .select("vec_id", "vector", "at.*"), "exact-search")
+    asked = materialize(rows.filter("asks").select("vec_id", "vector", "square", place("vector").alias("at"))
+                        .select("vec_id", "vector", "square", "at.group"), "exact-search")
+    home = materialize(search(index, asked.select("group", "vec_id", "vector"), k, products), "exact-search")
     # The bounds of at most pivots x annuli rings.
     rings = index.groupBy("group").agg(F.min("distance"), F.max("distance")).collect()
     group, inner, outer = (np.array(x) for x in zip(*rings, strict=True))
@@ -85,10 +86,10 @@ def highest_products(vectors: DataFrame, asks: Column, k: int = NEAREST, pivots:
         return pa.array([group[n].tolist() for n in near], pa.list_(pa.int64()))
 
     bound = top(home, k).filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bound"))
-    further = (index.filter("asks").join(bound, "vec_id", "left")
+    further = (asked.join(bound, "vec_id", "left")
                .select("vec_id", "vector", F.explode(within_reach(
                    "vector", "square", "group", F.coalesce("bound", F.lit(float("-inf"))))).alias("group")))
-    return top(home.unionByName(search(index, further, split, k, products)), k)
+    return top(home.unionByName(search(index, further, k, products)), k)
 
 
 def embedding_products(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ from reviewlens.llm.runs import runs
 
 # Vectors that one task compares at once.
 ROWS_PER_PART = 20_000
+# Pairs that are scored exactly at once.
+PAIRS_AT_ONCE = 100_000
 
 
 def usable(vector: Column) -> Column:
@@ -33,12 +35,21 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
-def parts(rows: int, groups: int) -> int:
-    """Into how many parts each of ``groups`` groups is split."""
-    return max(1, round(rows / groups / ROWS_PER_PART))
+def first_of_equal(vectors: DataFrame, k: int) -> DataFrame:
+    """The rows of ``vectors (vec_id, vector)`` that can be among the ``k`` best of a query.
+
+    Of equal vectors these are the ones with the ``k + 1`` smallest ids: ties go to the smaller id, and a query
+    passes over no id but its own.  Repeated rows are kept once.
+    """
+    # Two hashes with different seeds tell vectors apart.
+    hashed = vectors.select("vec_id", "vector", F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b"))
+    place = F.dense_rank().over(Window.partitionBy("a", "b").orderBy("vec_id"))
+    again = F.row_number().over(Window.partitionBy("a", "b", "vec_id").orderBy("vec_id"))
+    first = hashed.withColumn("place", place).filter(F.col("place") <= k + 1)
+    return first.withColumn("again", again).filter("again = 1").select("vec_id", "vector")
 
 
-def search(vectors: DataFrame, queries: DataFrame, split: int, k: int,
+def search(vectors: DataFrame, queries: DataFrame, k: int,
            best: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """``(query_id, vec_id, score)``: the ``k`` best of every part of every group that a query was sent to.
 
@@ -63,17 +74,20 @@ def search(vectors: DataFrame, queries: DataFrame, split: int, k: int,
                 # All that tie with the k-th best, up to rounding, are scored exactly.
                 least = np.partition(value, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
                 row, column = np.nonzero((value >= (least - 1e-9 * (1 + np.abs(least)))[:, None]) & (value > -np.inf))
-                score = exact(row, column)
+                score = np.concatenate([np.zeros(0), *(exact(row[i : i + PAIRS_AT_ONCE], column[i : i + PAIRS_AT_ONCE])
+                                                       for i in range(0, len(row), PAIRS_AT_ONCE))])
                 order = np.lexsort((ids[column], -score, row))
                 row, column, score = row[order], column[order], score[order]
                 rank = np.arange(len(row)) - np.searchsorted(row, row)
                 yield pa.record_batch([pa.array(query_ids[row[rank < k]]), pa.array(ids[column[rank < k]]),
                                        pa.array(score[rank < k])], ["query_id", "vec_id", "score"])
 
-    part = F.xxhash64("group", F.pmod(F.xxhash64("vec_id"), F.lit(split)))
-    asked = queries.select("*", F.explode(F.sequence(F.lit(0), F.lit(split - 1))).alias("n"))
-    rows = vectors.select(part.alias("part"), F.lit(False).alias("asks"), "vec_id", "vector").unionByName(
-        asked.select(F.xxhash64("group", F.col("n").cast("long")).alias("part"), F.lit(True).alias("asks"), "vec_id", "vector"))
+    # There are few groups, and each is split by its own size.
+    sizes = F.broadcast(vectors.groupBy("group").agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("split")))
+    part = F.xxhash64("group", F.pmod(F.xxhash64("vec_id"), "split"))
+    asked = queries.join(sizes, "group").select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("split") - 1)).alias("n"))
+    rows = vectors.join(sizes, "group").select(part.alias("part"), F.lit(False).alias("asks"), "vec_id", "vector").unionByName(
+        asked.select(F.xxhash64("group", "n").alias("part"), F.lit(True).alias("asks"), "vec_id", "vector"))
     return rows.repartition("part").sortWithinPartitions("part").mapInArrow(compare, schema)
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.llm import curve_search, exact_search
 from reviewlens.llm import vectors as groups
 from reviewlens.llm.curve_search import hilbert, nearest_vectors
 from reviewlens.llm.exact_search import highest_products
@@ -58,3 +59,38 @@ def test_hilbert_curve_visits_neighbours():
     place = hilbert(cells, 3)
     assert sorted(place) == list(range(512))
     assert (np.abs(np.diff(cells[np.argsort(place)], axis=0)).sum(axis=1) == 1).all()
+
+
+@pytest.mark.parametrize("module, search", [(curve_search, nearest_vectors), (exact_search, highest_products)])
+def test_copies_of_a_vector_are_not_all_scored(spark, monkeypatch, module, search):
+    name = "nearness" if module is curve_search else "products"
+    usual = getattr(module, name)
+
+    def watched(queries, vectors):
+        value, exact = usual(queries, vectors)
+
+        def few(row, column):
+            assert len(row) <= 40 * len(queries)
+            return exact(row, column)
+
+        return value, few
+
+    monkeypatch.setattr(module, name, watched)
+    random = np.random.default_rng(8)
+    rows = [(i, [9.0] * 8 if i % 3 == 0 else random.integers(-9, 9, 8).astype(float).tolist()) for i in range(1, 1500)]
+    found = search(table(spark, rows + rows[:30]), F.col("vec_id") % 150 == 0, 5).collect()
+    of_copies = {(r.query_id, r.rank): r.vec_id for r in found}
+    assert of_copies == {(q, rank): 3 * rank for q in range(150, 1500, 150) for rank in range(1, 6)}
+
+
+def test_a_large_group_is_split_by_its_own_size(spark, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_PART", 100)
+
+    def best(queries, vectors):
+        assert len(vectors) < 200
+        return exact_search.products(queries, vectors)
+
+    rows = spark.range(1000).select(F.when(F.col("id") < 900, 0).otherwise(F.col("id")).alias("group"), F.col("id").alias("vec_id"),
+                                    F.array(F.col("id").cast("double")).alias("vector"))
+    found = groups.top(groups.search(rows, rows.filter("vec_id = 7"), 3, best), 3).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == [899, 898, 897]
