@@ -1,10 +1,10 @@
 """Texts that share most of their word sequences (Jaccard join on five-word shingles).
 
-Candidates come from a forest of sorted prefix tries.  Every tree sorts the texts by
-another series of minimum hashes, and texts that agree on a prefix of the series may
-be similar.  Long prefixes are matched first, inside each task; they gather large
-groups of close copies before anything is shuffled.  Prefixes are then shortened to
-the longest length at which the forest finds the target share of similar pairs.
+Candidates come from banded minimum hashes: every tree hashes another series of them,
+and texts with the same hash may be similar.  A series is as long as it can be while
+all trees together find the target share of similar pairs.  Texts that agree on two
+series are gathered inside each task before anything is shuffled, if they are close
+copies.
 
 Candidates only tell which texts have to be compared.  Each connected set of them is
 then verified exactly on its shingles, in blocks, so a set of any size is spread over
