@@ -167,7 +167,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, documents: int = LABELLED_
     rows = labels.select("doc_id", "quality").filter("doc_id IS NOT NULL AND quality IS NOT NULL")
     sample = rows.sample(fraction=min(1.0, documents / max(1, rows.count())), seed=5)
     # The sample is bounded, so it can go to every task and the texts stay where they are.
-    found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").collect()
+    # A doc_id may repeat in both tables; one text of each is collected.
+    found = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+             .groupBy("doc_id", "quality").agg(F.min("text").alias("text")).orderBy("doc_id", "quality").collect())
     return learn([r.text for r in found], [r.quality for r in found])
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.llm import quality
 from reviewlens.llm.language import best_path, document_languages, identified, language_of, learn
 from reviewlens.llm.quality import document_quality, good_documents, quality_of, learn_quality
 from tests.conftest import data_dir
@@ -60,3 +61,11 @@ def test_odd_rows(spark):
     assert {r.doc_id for r in identified(docs).collect()} == {4, 5, 6}
     assert identified(docs.withColumn("lang", F.lit(None).cast("string"))).count() == 0
     assert identified(docs.limit(0)).count() == good_documents(docs.limit(0), labels).count() == 0
+
+
+def test_a_repeated_document_is_collected_once(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(quality, "learn", lambda texts, labels: learned.extend(zip(texts, labels, strict=True)))
+    docs = spark.createDataFrame([(1, "one")] * 500 + [(2, "two"), (3, "three")], "doc_id long, text string")
+    quality.learn_quality(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int"))
+    assert learned == [("one", 1), ("two", 0)]
