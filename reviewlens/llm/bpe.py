@@ -12,12 +12,13 @@ containing a token always ranks after the pair that made the token.  Merging all
 occurrences of a word's best pair in one round therefore equals merging them one
 by one.
 
-Letters and digits are told by the ``regex`` package's Unicode tables.  Code points
-that only the newest Unicode versions assign may be split otherwise by the library.
+The library has Unicode tables of its own.  Where they differ from Python's, on code
+points that only newer versions assign, it is asked once when a tokenizer is read.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import unicodedata
@@ -32,17 +33,19 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from reviewlens.sources.tables import read_table
 
 WORD_END = "</w>"
 # The words of a chunk: English contractions, runs of letters, single digits, runs of other signs.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
 # Control characters that str.split() takes for white space and Unicode does not.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 NO_RANK = np.iinfo(np.int64).max
-# Distinct chunks that a worker remembers; beyond them it starts anew, so its memory stays bounded.
-REMEMBERED_CHUNKS = 500_000
+# Bytes of chunks that a worker remembers; beyond them it starts anew, so its memory stays bounded.
+REMEMBERED_BYTES = 48 << 20
+BYTES_PER_CHUNK = 120  # that Python needs besides the characters
 
 
 def byte_letters() -> list[str]:
@@ -55,11 +58,43 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def newer_signs() -> dict:
+    """How the library sees code points that are not assigned in Python's Unicode tables.
+
+    ``others`` are those that the ``regex`` package takes for letters or digits and the library does not;
+    ``lower`` has the lower case of those that the library knows one for.
+    """
+    maybe = regex.compile(r"[\p{L}\p{N}]")
+    signs = [c for c in map(chr, range(0x80, 0x110000)) if unicodedata.category(c) == "Cn" and maybe.match(c)]
+    known = pre_tokenizers.Split(Regex(r"[^\p{L}\p{N}]+"), "removed")
+    letters = {c for i in range(0, len(signs), 4096) for part, _ in known.pre_tokenize_str("".join(signs[i : i + 4096])) for c in part}
+    lower = normalizers.Lowercase()
+    return {"others": "".join(c for c in signs if c not in letters),
+            "lower": {c: low for c in signs if (low := lower.normalize_str(c)) != c}}
+
+
+def class_of(signs: str) -> str:
+    """A character class of a regular expression with exactly these signs, in ascending order."""
+    codes = np.fromiter(map(ord, signs), np.int64, len(signs))
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) != 1) + 1)
+    return "[" + "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs if len(run)) + "]"
+
+
 class BpeCodec:
     """Encodes texts to token ids and decodes ids, from the JSON text of a tokenizer file."""
 
-    def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED_CHUNKS):
+    def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED_BYTES):
         spec = json.loads(tokenizer_json)
+        newer = spec["newer_signs"]
+        letters, digits, signs = r"\p{L}", r"\p{N}", r"[^\p{White_Space}\p{L}\p{N}]"
+        self.words = regex.compile(f"{CONTRACTIONS}|{letters}+|{digits}|{signs}+")
+        self.newer, self.lower = None, str.maketrans(newer["lower"])
+        if newer["others"]:
+            others = class_of(newer["others"])
+            self.newer = regex.compile(class_of("".join(sorted({*newer["others"], *newer["lower"]}))))
+            self.newer_words = regex.compile(
+                f"(?V1){CONTRACTIONS}|[{letters}--{others}]+|[{digits}--{others}]|(?:{signs}|{others})+")
         vocab = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -81,6 +116,7 @@ class BpeCodec:
 
     def _forget(self) -> None:
         self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.held = 0
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _chunks(self, text: str) -> list[str]:
@@ -90,6 +126,8 @@ class BpeCodec:
             return [c for i, p in enumerate(parts) for c in (["\n" + p] if i % 2 else self._chunks(p))]
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # lower() would pick a final sigma by context
+            if self.newer and self.newer.search(text):
+                text = text.translate(self.lower)
         text = text.lower()
         return regex.findall(r"\P{White_Space}+", text) if SEPARATORS.search(text) else text.split()
 
@@ -123,12 +161,17 @@ class BpeCodec:
         ids = np.concatenate(done_symbols)[order] if done_symbols else word
         return ids.astype(np.int32), np.bincount(word, minlength=len(words))
 
+    def _words(self, chunk: str) -> list[str]:
+        newer = self.newer and not chunk.isascii() and self.newer.search(chunk)
+        return (self.newer_words if newer else self.words).findall(chunk)
+
     def _learn(self) -> None:
         """Encode the chunks that were numbered since the last call."""
         new = list(islice(self.numbers, len(self.starts) - 1, None))
         if not new:
             return
-        found = [WORDS.findall(chunk) if chunk[0] != "\n" else [] for chunk in new]
+        self.held += sum(map(len, new)) + BYTES_PER_CHUNK * len(new)
+        found = [self._words(chunk) if chunk[0] != "\n" else [] for chunk in new]
         ids, lengths = self.merge([word.encode("utf-8") for words in found for word in words])
         ends = np.append(0, np.cumsum(lengths))[np.cumsum([len(words) for words in found])]
         special = [i for i, chunk in enumerate(new) if chunk[0] == "\n"]
@@ -140,7 +183,7 @@ class BpeCodec:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids start (one more entry than texts)."""
-        if len(self.numbers) > self.remembered:
+        if self.held > self.remembered:
             self._forget()
         chunks, ends = [], [0]
         for text in texts:
@@ -162,12 +205,12 @@ class BpeCodec:
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """The JSON text of a tokenizer file on the machine that plans the job.
+    """The JSON text of a tokenizer file on the machine that plans the job, with what the codec must know of the library.
 
     Without a path, ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        return f.read()
+        return json.dumps(json.load(f) | {"newer_signs": newer_signs()})
 
 
 @lru_cache(maxsize=1)
@@ -219,16 +262,29 @@ def decoded(spark: SparkSession, ids: Column, tokenizer_json: str) -> Column:
     return decode.asNondeterministic()(ids)
 
 
+def round_trip(codec: BpeCodec, texts: list[str | None]) -> pa.StructArray:
+    """Numbers of tokens of the texts, and digests of their ids and of what these decode to."""
+    ids, ends = codec.encode(texts)
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+    written = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, lists.values.cast(pa.string())), " ")
+    digests = ([hashlib.sha256(t.as_buffer()).hexdigest() for t in column] for column in (written, codec.decode(lists)))
+    return pa.StructArray.from_arrays([pa.array(np.diff(ends), pa.int64()), *map(pa.array, digests)], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Per document, the number of its tokens and digests of its ids and of the decoded text.
 
     ``ids_sha256`` covers the decimal ids joined by one space, ``decoded_sha256`` the UTF-8 bytes of
     the decoded text.  Null and empty texts have no tokens; repeated rows give repeated results.
+    Texts are encoded and decoded slice by slice in one step, so a task holds the tokens of one slice.
     """
-    tokenizer = read_tokenizer(tokenizer_path)
-    ids = read_table(spark, sf_dir, "documents").select("doc_id", encoded(spark, F.col("text"), tokenizer).alias("ids"))
-    return ids.select("doc_id", "ids", decoded(spark, F.col("ids"), tokenizer).alias("decoded")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    shared = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+
+    @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = codec_of(shared.value)
+        for batch in batches:
+            yield pa.concat_arrays([round_trip(codec, part) for part in slices(batch)] or [round_trip(codec, [])])
+
+    docs = read_table(spark, sf_dir, "documents")
+    return docs.select("doc_id", digest.asNondeterministic()("text").alias("found")).select("doc_id", "found.*")
