@@ -9,7 +9,7 @@ language) labels its spans, so mixed texts are told apart span by span.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -45,6 +45,8 @@ TEXTS_PER_LANGUAGE = 1500
 SWITCH_PENALTY = 12.0
 # Texts are scored in slices of about so many characters, which bounds a worker's memory.
 SLICE_CHARS = 250_000
+# The best paths of so many words are found together: few for memory, many because texts advance side by side.
+GROUP_WORDS = 1_000_000
 # A language counts as written in a script if at least this share of its letters is.
 SCRIPT_SHARE = 0.01
 
@@ -152,26 +154,33 @@ def best_path(scores: np.ndarray, first: np.ndarray, length: np.ndarray, penalty
     return label
 
 
-def label_texts(model: LanguageModel, batch: pa.Array, penalty: float) -> pa.StructArray:
-    """Language, score and spans of every text of an Arrow array."""
-    if not model.languages:  # nothing was learned
-        return pa.array([{"lang": UNKNOWN, "score": 0.0, "spans": []}] * len(batch), pa.struct([
-            ("lang", pa.string()), ("score", pa.float64()),
-            ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])))]))
-    scores, letters, text, start, before = [np.zeros((0, len(model.languages)), np.float32)], [], [], [], 0
+def scored_groups(model: LanguageModel, batch: pa.Array) -> Iterator[tuple[int, np.ndarray, Words]]:
+    """Number of texts, word scores and words of successive groups of texts, each of at least GROUP_WORDS words but the last."""
+    scores, words, texts = [], [], 0
     for part in slices(batch, SLICE_CHARS):
-        words = words_of(part)
-        scores.append(model.score(words))
-        letters.append(words.letters.astype(np.int32))
-        text.append((words.text + before).astype(np.int32))
-        start.append(words.start.astype(np.int32))
-        before += len(part)
-    none = [np.zeros(0, np.int32)]
-    letters, text, start = (np.concatenate(x + none) for x in (letters, text, start))
-    count = np.bincount(text, minlength=before)
-    label = best_path(np.concatenate(scores), np.cumsum(count) - count, count, penalty)
+        some = words_of(part)
+        scores.append(model.score(some))
+        # The letters' sequences have served for the scores and take most of the memory.
+        words.append(replace(some, slots=None, first=None, script=None, text=some.text + texts))
+        texts += len(part)
+        if sum(map(len, scores)) >= GROUP_WORDS:
+            yield texts, np.concatenate(scores), joined(words)
+            scores, words, texts = [], [], 0
+    if texts:
+        yield texts, np.concatenate(scores), joined(words)
+
+
+def joined(parts: list[Words]) -> Words:
+    return replace(parts[0], **{name: np.concatenate([getattr(w, name) for w in parts]) for name in ("letters", "text", "start")})
+
+
+def label_group(model: LanguageModel, texts: int, scores: np.ndarray, words: Words, penalty: float) -> pa.StructArray:
+    """Language, score and spans of the texts of one group."""
+    letters, text, start = words.letters, words.text, words.start
+    count = np.bincount(text, minlength=texts)
+    label = best_path(scores, np.cumsum(count) - count, count, penalty)
     size = len(model.languages)
-    shares = np.bincount(text * size + label, weights=letters, minlength=before * size).reshape(before, size)
+    shares = np.bincount(text * size + label, weights=letters, minlength=texts * size).reshape(texts, size)
     known = count > 0
     names = np.array([*model.languages, UNKNOWN], dtype=object)
     score = np.where(known, shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1), 0.0)
@@ -180,12 +189,21 @@ def label_texts(model: LanguageModel, batch: pa.Array, penalty: float) -> pa.Str
     spans = pa.StructArray.from_arrays(
         [pa.array(start[new], pa.int64()), pa.array(start[last] + letters[last], pa.int64()), pa.array(names[label[new]], pa.string())],
         ["start", "end", "lang"])
-    offsets = np.append(0, np.cumsum(np.bincount(text[new], minlength=before)))
+    offsets = np.append(0, np.cumsum(np.bincount(text[new], minlength=texts)))
     return pa.StructArray.from_arrays(
         [pa.array(names[np.where(known, shares.argmax(axis=1), size)], pa.string()), pa.array(score),
          pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)], ["lang", "score", "spans"])
 
 
+def label_texts(model: LanguageModel, batch: pa.Array, penalty: float) -> pa.Array:
+    """Language, score and spans of every text of an Arrow array, group by group, so that only one group's word scores are held."""
+    if not model.languages or not len(batch):  # nothing was learned, or there is nothing to label
+        return pa.array([{"lang": UNKNOWN, "score": 0.0, "spans": []}] * len(batch), pa.struct([
+            ("lang", pa.string()), ("score", pa.float64()),
+            ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])))]))
+    return pa.concat_arrays([label_group(model, *group, penalty) for group in scored_groups(model, batch)])
+
+
 def language_of(spark: SparkSession, text: Column, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> Column:
     """``struct<lang, score, spans>`` of a text column.
 
@@ -211,9 +229,13 @@ def learn_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) ->
 
 
 def identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` of which one known language makes up at least the share ``least``."""
-    found = docs.withColumn("_found", language_of(docs.sparkSession, F.col("text"), learn_languages(docs)))
-    return found.filter((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= least)).select(*docs.columns)
+    """The rows of ``docs`` of which one known language makes up at least the share ``least``.
+
+    Rows whose text is null, empty or without letters are left out; repeated rows are kept or left out together.
+    All columns of ``docs``, whatever their names, are returned as they are.
+    """
+    rows = docs.select(F.struct("*").alias("row"), language_of(docs.sparkSession, F.col("text"), learn_languages(docs)).alias("found"))
+    return rows.filter((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= least)).select("row.*")
 
 
 def held_out(key: Column, parts: int, part: int) -> Column:
