@@ -240,7 +240,9 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, trees: in
                 .join(texts.select("key", "doc_id", "copies"), "key")
                 .withColumn("block", F.expr("CAST(pmod(xxhash64(key), blocks) AS INT)")))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = (rows.join(compared, ["doc_id", "key"])
+    # One row of each text, which may be one without a doc_id.
+    same = (rows["key"] == compared["key"]) & rows["doc_id"].eqNullSafe(compared["doc_id"])
+    pairs = (rows.join(compared, same).drop(rows["key"])
              .select("key", "component", "copies", "block", "blocks", shingle_set.asNondeterministic()("text").alias("shingles"))
              .select("*", other.alias("other"))
              .select("key", "copies", "block", "shingles", (F.col("block") == F.col("other")).alias("within"),
@@ -270,12 +272,15 @@ def near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` without links, and of every class one row with the smallest doc_id."""
-    known = duplicate_classes(docs, **options).select(
-        F.col("key").alias("_key"), F.col("component").alias("_class"), F.col("class_id").alias("_first"))
-    rows = docs.withColumn("_key", text_key()).join(known, "_key", "left")
-    first = rows.filter(F.col("_class").isNotNull() & F.col("doc_id").eqNullSafe(F.col("_first"))).dropDuplicates(["_class"])
-    return rows.filter("_class IS NULL").unionByName(first).select(*docs.columns)
+    """The rows of ``docs`` without links, and of every class one row with the smallest doc_id.
+
+    Rows whose text is null or has no word have no links and are all kept, repeated ones too; of other repeated
+    rows one is kept.  All columns of ``docs``, whatever their names, are returned as they are.
+    """
+    known = duplicate_classes(docs, **options).select("key", "component", "class_id")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key().alias("key")).join(known, "key", "left")
+    first = rows.filter(F.col("component").isNotNull() & F.col("doc_id").eqNullSafe(F.col("class_id"))).dropDuplicates(["component"])
+    return rows.filter("component IS NULL").unionByName(first).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

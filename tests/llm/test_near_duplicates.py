@@ -69,3 +69,13 @@ def test_many_close_copies(spark):
 def test_prefix_length():
     assert prefix_length(0.8, 16, 0.995) == 5
     assert prefix_length(0.8, 1, 0.995) == 1
+
+
+def test_near_copies_without_doc_id(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words), " ".join([*words, "more"]), " ".join(["less", *words])]
+    docs = spark.createDataFrame([(None, texts[0], 1), (5, texts[1], 2), (None, texts[2], 3), (9, "else", 4)],
+                                 "doc_id long, text string, _key long")
+    found = sorted((tuple(r) for r in near_duplicates(docs).collect()), key=str)
+    assert found == sorted([(None, 5, 2), (5, 5, 2), (None, 5, 2), (9, 9, 0)], key=str)
+    assert sorted(r._key for r in one_of_each(docs).collect()) == [2, 4]
