@@ -57,7 +57,7 @@ def _pack_level(capacity: int, least_fill: int, at_once: int, level: int):
     """The task of one level.  At level 0 every row is an item, later every underfull sequence is."""
 
     def repack(rows: pa.Table, first_number: int) -> tuple[pa.Table, int]:
-        length, offset = rows["_filled"].to_numpy(), rows["offset"].to_numpy()
+        length, offset = rows["filled"].to_numpy(), rows["offset"].to_numpy()
         if level:
             _, first, item = np.unique(rows["sequence_id"].to_numpy(), return_index=True, return_inverse=True)
         else:
@@ -65,7 +65,7 @@ def _pack_level(capacity: int, least_fill: int, at_once: int, level: int):
         bins, offsets = best_fit(length[first], capacity)
         filled = np.bincount(bins, weights=length[first]).astype(np.int64)
         columns = {"sequence_id": first_number + bins[item], "offset": offset + offsets[item],
-                   "_filled": filled[bins[item]], "_done": filled[bins[item]] >= least_fill}
+                   "filled": filled[bins[item]], "done": filled[bins[item]] >= least_fill}
         for name, values in columns.items():
             rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(values))
         return rows, first_number + len(filled)
@@ -101,18 +101,18 @@ def pack(items: DataFrame, length: str, capacity: int = CAPACITY, nearly_full: f
     """
     least_fill = round(capacity * (1 - nearly_full))
     rows = items.select(
-        *[c for c in items.columns if c not in ("sequence_id", "offset", "_filled", "_done")],
+        F.struct(*[items[c] for c in items.columns if c not in ("sequence_id", "offset")]).alias("item"),
         F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"),
-        F.col(length).cast("long").alias("_filled"), F.lit(False).alias("_done"))
+        F.col(length).cast("long").alias("filled"), F.lit(False).alias("done"))
     done, before, tasks, level = [], None, None, 0
     while True:
         rows = materialize(rows.mapInArrow(_pack_level(capacity, least_fill, at_once, level), rows.schema), "packing")
-        underfull = rows.filter("NOT _done")
+        underfull = rows.filter("NOT done")
         left = underfull.count()
         if not left or tasks == 1 or (before and left > 0.9 * before):
             done.append(rows)
-            return reduce(DataFrame.unionByName, done).drop("_filled", "_done")
-        done.append(rows.filter("_done"))
+            return reduce(DataFrame.unionByName, done).select("item.*", "sequence_id", "offset")
+        done.append(rows.filter("done"))
         before, tasks, level = left, -(-left // at_once), level + 1
         rows = underfull.repartition(tasks, "sequence_id").sortWithinPartitions("sequence_id")
 
@@ -151,7 +151,11 @@ def token_pieces(spark: SparkSession, text: Column, capacity: int = CAPACITY, to
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer_json: str | None = None) -> DataFrame:
-    """Tokenise whole documents and pack their pieces; one row per piece with its place."""
+    """Tokenise whole documents and pack their pieces; one row per piece with its place.
+
+    A null or empty text is one piece, the end id alone; repeated rows are packed one by one.  Of the columns
+    of ``docs`` only doc_id is returned.
+    """
     pieces = docs.select("doc_id", token_pieces(docs.sparkSession, F.col("text"), capacity, tokenizer_json).alias("pieces"))
     return pack(pieces.select("doc_id", F.inline("pieces")), "length", capacity)
 
