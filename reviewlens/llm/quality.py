@@ -2,7 +2,8 @@
 
 Only whole documents carry labels, and a poor document may hold good passages.
 Each document is therefore a bag of passages.  A passage is described by the signs
-it is made of and by how often its words repeat, and encoded by a small network.
+it is made of, by which letters follow one another and by how often its words repeat,
+and encoded by a small network.
 Gated attention, learned from the document labels alone, weighs the passages, and
 the weighted sum of their encodings gives the document's score.
 """
@@ -45,6 +46,18 @@ def kind_of_code() -> np.ndarray:
 
 
 N_KINDS = len(KINDS) + 3
+# Pairs of letters, upper and lower case alike, are counted in so many hashed slots.
+LETTER_SLOTS = 128
+
+
+def letter_pairs(codes: np.ndarray, kinds: np.ndarray, passage: np.ndarray, total: int) -> np.ndarray:
+    """How often each slot of letter pairs occurs in every passage, as the square root of its share."""
+    letter = ((kinds >= 2) & (kinds <= 3)) | ((kinds >= len(KINDS)) & (kinds < N_KINDS - 1))
+    first = np.flatnonzero(letter[:-1] & letter[1:])
+    low = codes | np.uint32(32)
+    slot = ((low[first] * np.uint32(0x9E3779B1) + low[first + 1]) * np.uint32(0x85EBCA6B) >> np.uint32(25)).astype(np.int64)
+    counts = np.bincount(passage[first] * LETTER_SLOTS + slot, minlength=total * LETTER_SLOTS).reshape(total, LETTER_SLOTS).astype(np.float32)
+    return np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True)))
 
 
 def describe(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +91,7 @@ def describe(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         same = (word[order][1:] == word[order][:-1]) & (of[order][1:] == of[order][:-1])
         repeats[:, 0] = np.bincount(of, weights=again, minlength=total) / count
         repeats[:, 1] = np.bincount(of[order][1:], weights=same, minlength=total) / count
-    return np.hstack([np.sqrt(pairs), repeats]), passages
+    return np.hstack([np.sqrt(pairs), letter_pairs(codes[1:-1], kinds, passage, total), repeats]), passages
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -174,9 +187,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame, documents: int = LABELLED_
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = GOOD) -> DataFrame:
-    """The rows of ``docs`` that score at least ``least``."""
-    scored = docs.withColumn("_score", quality_of(docs.sparkSession, F.col("text"), learn_quality(docs, labels)))
-    return scored.filter(F.col("_score") >= least).select(*docs.columns)
+    """The rows of ``docs`` that score at least ``least``.
+
+    A null text is scored as an empty one, and repeated rows are kept or left out together.  All columns of
+    ``docs``, whatever their names, are returned as they are.
+    """
+    rows = docs.select(F.struct("*").alias("row"), quality_of(docs.sparkSession, F.col("text"), learn_quality(docs, labels)).alias("score"))
+    return rows.filter(F.col("score") >= least).select("row.*")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

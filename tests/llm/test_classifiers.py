@@ -69,3 +69,40 @@ def test_a_repeated_document_is_collected_once(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "one")] * 500 + [(2, "two"), (3, "three")], "doc_id long, text string")
     quality.learn_quality(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int"))
     assert learned == [("one", 1), ("two", 0)]
+
+
+def test_fluent_text_differs_from_scrambled_text():
+    """Scrambled text has the same words' lengths and signs; only its letters follow one another otherwise."""
+    rng = np.random.default_rng(6)
+    words = "the of and that with from their which there would about could other these water after where people through".split()
+
+    def fluent():
+        return ". ".join(" ".join(rng.choice(words, 12)).capitalize() for _ in range(rng.integers(3, 12)))
+
+    def scrambled():
+        return "".join(chr(rng.integers(97, 123)) if c.islower() else c for c in fluent())
+
+    model = quality.learn([make() for _ in range(150) for make in (fluent, scrambled)], [1, 0] * 150)
+    texts = [make() for _ in range(50) for make in (fluent, scrambled)]
+    scores = model.forward(*quality.describe(texts))["p"]
+    assert ((scores > 0.5) == np.tile([True, False], 50)).mean() > 0.95
+
+
+def test_gradients_equal_finite_differences():
+    texts, labels = ["one two three " * 90, "ABC 123", "", "other words here " * 40], np.array([1.0, 0.0, 0.0, 1.0])
+    model = quality.learn(texts, labels.tolist(), hidden=4, rounds=2)
+    features, sizes = quality.describe(texts)
+
+    def loss():
+        p = model.forward(features, sizes)["p"]
+        return -np.mean(labels * np.log(p) + (1 - labels) * np.log(1 - p))
+
+    found = model.gradients(model.forward(features, sizes), labels)
+    for name, weight in model.weights.items():
+        for at in {tuple(int(i) for i in np.unravel_index(k, weight.shape)) for k in (0, weight.size // 2, weight.size - 1)}:
+            kept, around = weight[at], []
+            for step in (1e-5, -1e-5):
+                weight[at] = kept + step
+                around.append(loss())
+            weight[at] = kept
+            assert found[name][at] == pytest.approx((around[0] - around[1]) / 2e-5, abs=1e-7, rel=1e-3), name
