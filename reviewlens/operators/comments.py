@@ -67,6 +67,18 @@ def agent_pr_comments(current: DataFrame, reviews: DataFrame, prs: DataFrame) ->
     )
 
 
+def comments_with_pull_requests(current: DataFrame, reviews: DataFrame, prs: DataFrame) -> DataFrame:
+    """Every current comment with its review and PR, whoever opened it; kept without either."""
+    r = reviews.select(F.col("id").alias("review_id"), "pr_id", "submitted_at")
+    p = prs.select(F.col("id").alias("pr_id"), "agent", "number", "repo_id", "merged_at", "html_url")
+    c = _comment_columns(current)
+    joined = c.join(r, c["pull_request_review_id"] == r["review_id"], "left").join(p, "pr_id", "left")
+    return joined.select(
+        "comment_id", "review_id", "pr_id", "submitted_at", "agent", "number", "repo_id",
+        "merged_at", "html_url", "user", "user_type", "path", "body",
+    )
+
+
 def flagged(df: DataFrame, body: str = "body") -> DataFrame:
     """Rows whose text holds a lexicon label."""
     return df.where(text.is_refactoring(body))

@@ -8,6 +8,8 @@ suggestion, whether a later commit applied it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -165,14 +167,55 @@ def suggestion_outcomes(suggestions: DataFrame, summary: DataFrame, stored_refac
     return per.withColumn("outcome", outcome).drop("_changed")
 
 
-def followup_refactoring_matches(pairs: DataFrame, stored_refactorings: DataFrame) -> DataFrame:
-    """(suggestion, follow-up sha, refactoring) where the refactoring touches the path."""
-    shas = pairs.where(F.col("commit_id").isNotNull() & F.col("comment_path").isNotNull()).select(
-        "comment_id", "pr_id", "comment_path", F.col("commit_id").alias("sha")).distinct()
-    refs = stored_refactorings.select("sha", "type", "description", "left_files", "right_files")
-    m = shas.join(refs, "sha").where(
-        F.array_contains("left_files", F.col("comment_path")) | F.array_contains("right_files", F.col("comment_path")))
-    return m.select("comment_id", "pr_id", "sha", "type", "description")
+def _later_in_file(suggestions: DataFrame, touched: DataFrame, shas: DataFrame, *more: str) -> DataFrame:
+    """Suggestions with every refactoring of ``touched (sha, path, ...)`` in their file by a later commit of the PR.
+
+    Refactorings find their PR first and then meet suggestions on (PR, path), so no
+    suggestion is paired with commits that leave its file alone.
+    """
+    of_pr = touched.join(shas, "sha")
+    return suggestions.join(of_pr, ["pr_id", "path", *more]).where(F.col("T") > F.col("submitted_at"))
+
+
+def followup_refactoring_matches(suggestions: DataFrame, summary: DataFrame, stored_refactorings: DataFrame) -> DataFrame:
+    """(suggestion, follow-up sha, refactoring) where the refactoring touches the path.
+
+    ``summary`` is ``followups.commit_summary`` of the commit events.
+    """
+    touched = stored_refactorings.select(
+        "sha", "type", "description", F.explode(F.array_union("left_files", "right_files")).alias("path"))
+    return _later_in_file(suggestions.select("comment_id", "pr_id", "path", "submitted_at"), touched, fu.sha_times(summary)).select(
+        "comment_id", "pr_id", "sha", "type", "description")
+
+
+# Code ranges meet lines in bins.  A refactoring uses the narrowest bins of which its longest range fills 256 at most.
+BIN_BITS = tuple(range(6, 63, 8))
+
+
+def refactorings_at_line(suggestions: DataFrame, summary: DataFrame, stored_refactorings: DataFrame) -> DataFrame:
+    """Follow-up refactorings whose code range before the change covers the commented line.
+
+    ``suggestions`` holds comment_id, pr_id, path, line and submitted_at; ``stored_refactorings`` comes with
+    ``left_locations``.  ``start_line`` and ``end_line`` are those of the shortest covering range.  Lines and
+    ranges are joined in bins of lines, so a file with very many of both spreads over many tasks.
+    """
+    usable = F.filter("left_locations", lambda r: r["startLine"] <= r["endLine"])
+    ranges = stored_refactorings.select("sha", "type", "description", usable.alias("_ranges")).select(
+        "*", F.explode(F.array_distinct(F.transform("_ranges", lambda r: r["filePath"]))).alias("path")).withColumn(
+        "_ranges", F.expr("filter(_ranges, r -> r.filePath = path)"))
+    longest = F.array_max(F.transform("_ranges", lambda r: r["endLine"] - r["startLine"]))
+    level = sum((longest >= F.lit(1 << (bits + 8))).cast("int") for bits in BIN_BITS[:-1])
+    width = F.element_at(F.array(*[F.lit(1 << bits) for bits in BIN_BITS]), F.col("_level") + 1)
+    binned = ranges.withColumn("_level", level).withColumn("_width", width).withColumn("_bin", F.explode(F.expr(
+        "array_distinct(flatten(transform(_ranges, r -> sequence(r.startLine div _width, r.endLine div _width))))")))
+    levels = F.array(*[F.struct(F.lit(i).alias("_level"), F.expr(f"line div {1 << bits}L").alias("_bin")) for i, bits in enumerate(BIN_BITS)])
+    lines = suggestions.where(F.col("line").isNotNull()).select("comment_id", "pr_id", "path", "line", "submitted_at", F.inline(levels))
+    met = _later_in_file(lines, binned, fu.sha_times(summary), "_level", "_bin")
+    covering = F.expr("array_min(transform(filter(_ranges, r -> line BETWEEN r.startLine AND r.endLine), "
+                      "r -> struct(r.endLine - r.startLine AS size, r.startLine AS start, r.endLine AS end)))")
+    return met.withColumn("_best", covering).where("_best IS NOT NULL").select(
+        "comment_id", "pr_id", "line", "sha", "type", "description",
+        F.col("_best.start").alias("start_line"), F.col("_best.end").alias("end_line"))
 
 
 def _starts_with(prefix: str):
@@ -191,6 +234,24 @@ def semantic_matches(confirmed: DataFrame) -> DataFrame:
     return confirmed.select("comment_id", "pr_id", "detected_types", fits.alias("semantic_match"))
 
 
+def semantic_matches_by_rule(confirmed: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per wording rule (word, type prefix): does the word in a confirmed suggestion foretell the detected type?
+
+    ``confirmed`` holds body and detected_types.  All rules are counted in one pass.
+    """
+    counts = [F.count(F.lit(1)).alias("_all")]
+    for i, (word, prefix) in enumerate(rules):
+        # As a literal, without regard to case.
+        has_word = F.coalesce(F.col("body").rlike(r"(?iu)\Q" + word + r"\E"), F.lit(False))
+        has_type = F.exists("detected_types", _starts_with(prefix))
+        counts += [F.count_if(has_word).alias(f"_word{i}"), F.count_if(has_word & has_type).alias(f"_both{i}"), F.count_if(has_type).alias(f"_type{i}")]
+    rows = F.array(*[F.struct(
+        F.lit(word).alias("word"), F.lit(prefix).alias("type_prefix"), F.col(f"_word{i}").alias("with_word"), F.col(f"_both{i}").alias("matched"),
+        percent(F.col(f"_both{i}"), F.col(f"_word{i}")).alias("pct_matched"), percent(F.col(f"_type{i}"), F.col("_all")).alias("pct_overall"))
+        for i, (word, prefix) in enumerate(rules)])
+    return confirmed.agg(*counts).select(F.inline(rows))
+
+
 def outcome_rates(outcomes: DataFrame, group: str) -> DataFrame:
     """Outcome counts and row percentages per group, over every occurring pair."""
     counts = outcomes.groupBy(group, "outcome").agg(F.count(F.lit(1)).alias("suggestions"))

@@ -89,33 +89,40 @@ def latest_commit_time(summary: DataFrame) -> DataFrame:
     return summary.groupBy("pr_id").agg(F.max("T").alias("_last_commit"))
 
 
+def next_event(asks: DataFrame, events: DataFrame, keys: list[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """``asks`` with ``next``: the earliest event of the same ``keys`` strictly after ``submitted_at``, or null.
+
+    ``events`` holds the keys and ``event``, a struct whose first field ``at`` is its time; events of one time
+    are told apart by the further fields.  The next event is that of the ask's own time bucket, else the
+    earliest of the later buckets.  Other columns of ``asks`` are carried through.
+    """
+    carried = [c for c in asks.columns if c not in keys]
+    kind = events.schema["event"].dataType
+    s = asks.select(*keys, F.col("submitted_at").alias("_time"), F.lit(1).alias("_kind"),
+                    F.lit(None).cast(kind).alias("_event"), F.struct(*carried).alias("_s"))
+    e = events.select(*keys, F.col("event.at").alias("_time"), F.lit(0).alias("_kind"), F.col("event").alias("_event"),
+                      F.lit(None).cast(s.schema["_s"].dataType).alias("_s"))
+    rows = s.unionByName(e).withColumn("_b", _bucket("_time", bucket_seconds))
+
+    later_buckets = Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    after = rows.groupBy(*keys, "_b").agg(F.min("_event").alias("_first")).select(
+        *keys, "_b", F.min("_first").over(later_buckets).alias("_after"))
+    # Newest first; at equal times the ask comes before the events, so they do not count.
+    newest_first = Window.partitionBy(*keys, "_b").orderBy(F.desc("_time"), F.desc("_kind")) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = rows.withColumn("_within", F.min("_event").over(newest_first)).where("_kind = 1")
+    return within.join(after, [*keys, "_b"]).select(*keys, "_s.*", F.coalesce("_within", "_after").alias("next"))
+
+
 def first_later_commit(suggestions: DataFrame, commits: DataFrame,
                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Suggestions with ``first_commit``: the time of the PR's earliest commit event with
-    a SHA strictly after them, or null.
-
-    It is the next one of the suggestion's own time bucket, else the earliest of the
-    PR's later buckets.  ``suggestions`` needs pr_id and submitted_at; its other
-    columns are carried through.
+    a SHA strictly after them, or null.  ``suggestions`` needs pr_id and submitted_at.
     """
-    carried = [c for c in suggestions.columns if c != "pr_id"]
-    s = suggestions.select(
-        "pr_id", F.col("submitted_at").alias("_time"), F.lit(1).alias("_kind"), F.struct(*carried).alias("_s"))
-    c = commits.where("created_at IS NOT NULL AND commit_id IS NOT NULL").select(
-        "pr_id", F.col("created_at").alias("_time"), F.lit(0).alias("_kind"),
-        F.lit(None).cast(s.schema["_s"].dataType).alias("_s"))
-    rows = s.unionByName(c).withColumn("_b", _bucket("_time", bucket_seconds)).withColumn(
-        "_commit", F.when(F.col("_kind") == 0, F.col("_time")))
-
-    later_buckets = Window.partitionBy("pr_id").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-    after = rows.groupBy("pr_id", "_b").agg(F.min("_commit").alias("_first")).select(
-        "pr_id", "_b", F.min("_first").over(later_buckets).alias("_after"))
-    # Newest first; at equal times the suggestion comes before the commits, so they do not count.
-    newest_first = Window.partitionBy("pr_id", "_b").orderBy(F.desc("_time"), F.desc("_kind")) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = rows.withColumn("_within", F.min("_commit").over(newest_first)).where("_kind = 1")
-    return within.join(after, ["pr_id", "_b"]).select(
-        "pr_id", "_s.*", F.coalesce("_within", "_after").alias("first_commit"))
+    dated = commits.where("created_at IS NOT NULL AND commit_id IS NOT NULL").select(
+        "pr_id", F.struct(F.col("created_at").alias("at")).alias("event"))
+    found = next_event(suggestions, dated, ["pr_id"], bucket_seconds)
+    return found.withColumn("first_commit", F.col("next.at")).drop("next")
 
 
 def review_rounds(suggestions: DataFrame, commits: DataFrame, reviews: DataFrame) -> DataFrame:

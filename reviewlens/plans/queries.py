@@ -8,6 +8,8 @@ shared folder and return the table read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from reviewlens.operators import prs as pr
 from reviewlens.operators import report as rp
 from reviewlens.operators import summaries as su
 from reviewlens.operators import timeline as tl
+from reviewlens.operators.patches import applied_suggestions, line_history
+from reviewlens.operators.survival import survival_by_day
 from reviewlens.operators import validation as va
 from reviewlens.operators.threads import review_threads
 from reviewlens.plans.study import Study
@@ -75,6 +79,12 @@ def agent_pr_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     return Study(spark, base_dir).agent_pr_comments
 
 
+def comments_with_pull_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every current comment with its PR, by an agent or not; comments without one are kept."""
+    s = Study(spark, base_dir)
+    return cm.comments_with_pull_requests(s.current_comments, s.t["pr_reviews"], s.t["pull_request"])
+
+
 def java_python_agent_prs(spark: SparkSession, base_dir: str) -> DataFrame:
     return Study(spark, base_dir).jp_prs
 
@@ -124,6 +134,19 @@ def prevalence_by_agent_and_author(spark: SparkSession, base_dir: str) -> DataFr
     return _prevalence(c, "agent", "author_kind")
 
 
+def prevalence_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of refactoring suggestions by agent, language and kind of author, with all subtotals."""
+    s = Study(spark, base_dir)
+    c = pr.with_repository_language(s.agent_pr_comments, s.t["repository"]).select(
+        "agent", "language", text.author_kind("user").alias("author_kind"), text.is_refactoring("body").alias("flagged"))
+    keys = ("agent", "language", "author_kind")
+    cube = c.cube(*keys).agg(
+        F.array_join(F.array_compact(F.array(*[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys])), "+").alias("level"),
+        F.count(F.lit(1)).alias("comments"), F.count_if("flagged").alias("flagged"))
+    return cube.select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *keys, "comments", "flagged",
+                       percent(F.col("flagged"), F.col("comments")).alias("pct_flagged")).where("comments > 0")
+
+
 def prevalence_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Study(spark, base_dir)
     c = pr.with_repository_language(s.agent_pr_comments, s.t["repository"])
@@ -365,7 +388,27 @@ def outcomes_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def followup_refactoring_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Study(spark, base_dir)
-    return det.followup_refactoring_matches(s.later_pairs, s.stored_refactorings)
+    return det.followup_refactoring_matches(s.suggestions, fu.commit_summary(s.commit_events), s.stored_refactorings)
+
+
+def refactorings_at_comment_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Follow-up refactorings whose code range covers the commented line."""
+    s = Study(spark, base_dir)
+    return det.refactorings_at_line(s.line_suggestions, fu.commit_summary(s.commit_events),
+                                    detector.flatten_refactorings(s.stored_documents, with_lines=True))
+
+
+def commented_line_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each commented line stayed, moved, or was changed or deleted by later commits."""
+    s = Study(spark, base_dir)
+    return line_history(s.line_suggestions, s.commit_events, s.t["pr_commit_details"])
+
+
+def applied_code_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ready-made code in review comments that a later commit took over, line by line."""
+    s = Study(spark, base_dir)
+    c = s.agent_pr_comments.select("comment_id", "pr_id", "path", "body", parse_instant("submitted_at").alias("submitted_at"))
+    return applied_suggestions(c.where("submitted_at IS NOT NULL"), s.commit_events, s.t["pr_commit_details"])
 
 
 def semantic_match_study(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -374,6 +417,16 @@ def semantic_match_study(spark: SparkSession, base_dir: str) -> DataFrame:
     return det.semantic_matches(confirmed)
 
 
+# A word of a suggestion and what the detected refactoring types should then start with.
+WORDING_RULES = (*det.SEMANTIC_RULES, ("split", "Extract"), ("simplif", "Inline"), ("duplicat", "Extract"))
+
+
+def semantic_match_by_rule(spark: SparkSession, base_dir: str, rules: Sequence[tuple[str, str]] = WORDING_RULES) -> DataFrame:
+    """How well each wording rule foretells the detected refactoring type."""
+    outcomes = Study(spark, base_dir).outcomes_keeping("body")
+    return det.semantic_matches_by_rule(outcomes.where(F.col("outcome") == F.lit(det.APPLIED_CONFIRMED)), rules)
+
+
 # Validation of the keyword detector.
 
 
@@ -455,6 +508,20 @@ def time_to_first_followup(spark: SparkSession, base_dir: str) -> DataFrame:
         F.percentile(delay, F.lit(0.9)).alias("p90_seconds"))
 
 
+def followup_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per agent and day, the share of suggestions that no commit has answered yet.
+
+    A suggestion without a follow-up is observed until its PR closed, or until the timelines end.
+    """
+    s = Study(spark, base_dir)
+    first = fu.first_later_commit(s.suggestion_table.select("comment_id", "pr_id", "submitted_at", "agent"), s.commit_events)
+    closed = s.t["pull_request"].select(F.col("id").alias("pr_id"), "closed_at")
+    end = s.t["pr_timeline"].agg(F.unix_micros(F.max(parse_instant("created_at")))).first()[0]
+    observed = F.coalesce(F.unix_micros(F.coalesce("first_commit", "closed_at")), F.lit(end)) - F.unix_micros("submitted_at")
+    return survival_by_day(first.join(closed, "pr_id").select(
+        "agent", F.greatest(observed, F.lit(0)).alias("duration"), F.col("first_commit").isNotNull().alias("answered")), "agent")
+
+
 def review_rounds_before_followup(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many reviews a suggestion's PR received before the first later commit."""
     s = Study(spark, base_dir)

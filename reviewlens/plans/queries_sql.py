@@ -163,7 +163,7 @@ WITH v AS (
 ),
 w AS (SELECT *, bool_or(is_object) OVER (PARTITION BY file_name) AS repaired FROM v)
 SELECT DISTINCT file_name, written_at,
-  CASE WHEN trim(document) = '' THEN ''
+  CASE WHEN trim(document) = '' THEN 'empty'
        WHEN json_valid(document) THEN 'not_object' ELSE 'unparsable' END AS reason,
   repaired
 FROM w WHERE NOT is_object
@@ -270,3 +270,13 @@ SELECT n.comment_id, n.pr_id, n.consensus_final, {_flag('c.body')} AS predicted,
 FROM annotations n JOIN current_comments c ON c.id = n.comment_id
 WHERE n.consensus_final IN ('OUI', 'NON')
 """
+
+COMMENTS_WITH_PULL_REQUESTS_SQL = """
+WITH c AS (
+  SELECT * FROM pr_review_comments_v2
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1
+)
+SELECT c.id AS comment_id, r.id AS review_id, r.pr_id, r.submitted_at, p.agent, p.number, p.repo_id,
+       p.merged_at, p.html_url, c."user", c.user_type, c.path, c.body
+FROM c LEFT JOIN pr_reviews r ON c.pull_request_review_id = r.id LEFT JOIN pull_request p ON r.pr_id = p.id
+"""

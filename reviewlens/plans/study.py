@@ -85,6 +85,12 @@ class Study:
         return tl.timed_suggestions(
             self.flagged_jp_comments, keep=("merged_at", "agent", "language", "number", "full_name", "body"))
 
+    @cached_property
+    def line_suggestions(self) -> DataFrame:
+        """Timed suggestions with the line that their comment's current version names."""
+        lines = self.current_comments.select(F.col("id").alias("comment_id"), "line")
+        return self.suggestions.select("comment_id", "pr_id", "path", "submitted_at").join(lines, "comment_id")
+
     @cached_property
     def later_pairs(self) -> DataFrame:
         return tl.later_commit_pairs(self.suggestions, self.commit_events)

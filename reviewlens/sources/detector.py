@@ -22,12 +22,13 @@ DOCUMENT = "commits array<string>"
 COMMIT = "sha1 string, refactorings array<string>"
 REFACTORING = "type string, description string, leftSideLocations array<string>, rightSideLocations array<string>"
 LOCATION = "filePath string"
+LINES = "filePath string, startLine bigint, endLine bigint"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Names of the files that the detector writes: one per PR or per commit.
 RESULT_FILES = ("pr_*.json", "commit_*.json")
 
-REASON_EMPTY = ""
+REASON_EMPTY = "empty"
 REASON_NOT_OBJECT = "not_object"
 REASON_UNPARSABLE = "unparsable"
 
@@ -68,7 +69,7 @@ def is_json_object(doc: str | Column) -> Column:
 
 
 def invalid_reason(doc: str | Column) -> Column:
-    """Why a document is unusable: '' (blank), not_object, unparsable; null if valid."""
+    """Why a document is unusable: empty (or blank), not_object, unparsable; null if valid."""
     doc = F.col(doc) if isinstance(doc, str) else doc
     return (
         F.when(is_json_object(doc), F.lit(None).cast("string"))
@@ -114,11 +115,13 @@ def _files(locations: Column) -> Column:
     )
 
 
-def flatten_refactorings(documents: DataFrame) -> DataFrame:
+def flatten_refactorings(documents: DataFrame, with_lines: bool = False) -> DataFrame:
     """One row per (commit, refactoring) element of each document.
 
     Missing strings give '', missing file lists give [], documents without a
     list of commits give no rows, and repeated elements give repeated rows.
+    ``with_lines`` adds ``left_locations``: the code ranges before the change,
+    as (filePath, startLine, endLine).
     """
     parsed = documents.select("file_name", F.from_json("document", DOCUMENT).alias("doc"))
     commits = parsed.select("file_name", F.explode("doc.commits").alias("c")).select(
@@ -132,6 +135,7 @@ def flatten_refactorings(documents: DataFrame) -> DataFrame:
         F.coalesce(F.col("r.description"), F.lit("")).alias("description"),
         _files(F.col("r.leftSideLocations")).alias("left_files"),
         _files(F.col("r.rightSideLocations")).alias("right_files"),
+        *[F.transform("r.leftSideLocations", lambda loc: F.from_json(loc, LINES)).alias("left_locations")] * with_lines,
     )
 
 

@@ -210,7 +210,7 @@ def test_quarantine_against_json_loads(spark, folder):
         ok, value = parsed(r["document"])
         if ok and isinstance(value, dict):
             continue
-        reason = "" if not r["document"].strip() else ("not_object" if ok else "unparsable")
+        reason = "empty" if not r["document"].strip() else ("not_object" if ok else "unparsable")
         want.add((r["file_name"], r["written_at"], reason, r["file_name"] in valid_files))
     check(Q.quarantined_detector_files(spark, base), list(want))
 

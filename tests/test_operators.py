@@ -210,7 +210,7 @@ def test_stored_documents_and_quarantine(spark):
     assert stored == {"a": 2, "c": 2}
     q = {(r.file_name, r.written_at.day): (r.reason, r.repaired)
          for r in detector.quarantined_versions(docs(spark, rows)).collect()}
-    assert q == {("a", 1): ("unparsable", True), ("b", 1): ("", False), ("b", 2): ("", False),
+    assert q == {("a", 1): ("unparsable", True), ("b", 1): ("empty", False), ("b", 2): ("empty", False),
                  ("c", 1): ("not_object", True)}
 
 

@@ -28,6 +28,7 @@ CASES = [
     ("merge_rate_by_suggestion", S.MERGE_RATE_BY_SUGGESTION_SQL),
     ("java_python_repositories", S.JAVA_PYTHON_REPOSITORIES_SQL),
     ("distinct_agents", S.DISTINCT_AGENTS_SQL),
+    ("comments_with_pull_requests", S.COMMENTS_WITH_PULL_REQUESTS_SQL),
     ("comments_with_reviews", S.COMMENTS_WITH_REVIEWS_SQL),
     ("author_type_distribution", S.AUTHOR_TYPE_DISTRIBUTION_SQL),
     ("bot_comment_counts", S.BOT_COMMENT_COUNTS_SQL),
