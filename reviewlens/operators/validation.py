@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +65,29 @@ def confusion_metrics_by(annotated: DataFrame, group: str) -> DataFrame:
     return _with_metrics(annotated.groupBy(group).agg(*_scores(annotated)))
 
 
+def metric_intervals(annotated: DataFrame, resamples: int = 20_000, seed: int = 42) -> DataFrame:
+    """Precision, recall and F1 with their 95% bootstrap intervals, one row each.
+
+    In a resample every row has a random weight of its own, Poisson distributed with mean 1.  The sum of n
+    such weights is Poisson distributed with mean n, so the rows are only counted, in one pass, and the
+    sums are drawn.  The result depends neither on the order of rows nor on how they are partitioned.
+    """
+    counts = annotated.agg(*_scores(annotated)).first()
+    random = np.random.default_rng(seed)
+    tp, fp, fn = (np.append(n, random.poisson(n, resamples)).astype(float) for n in (counts.tp, counts.fp, counts.fn))
+
+    def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        return np.divide(part, whole, out=np.zeros_like(part), where=whole > 0)
+
+    # The first value is that of the rows as they are.
+    precision, recall = share(tp, tp + fp), share(tp, tp + fn)
+    rows = []
+    for name, values in (("precision", precision), ("recall", recall), ("f1", share(2 * precision * recall, precision + recall))):
+        low, high = np.quantile(values[1:], [0.025, 0.975])
+        rows.append((name, float(values[0]), float(low), float(high)))
+    return annotated.sparkSession.createDataFrame(rows, "metric string, value double, low double, high double")
+
+
 def lexicon_ablation(annotated: DataFrame) -> DataFrame:
     """How the keyword detector scores without each of its labels in turn.
 

@@ -27,6 +27,8 @@ from reviewlens.operators import report as rp
 from reviewlens.operators import summaries as su
 from reviewlens.operators import timeline as tl
 from reviewlens.operators.patches import applied_suggestions, line_history
+from reviewlens.operators.breaks import monday, share_segments
+from reviewlens.operators.patterns import association_rules, frequent_sequences
 from reviewlens.operators.survival import survival_by_day
 from reviewlens.operators import validation as va
 from reviewlens.operators.threads import review_threads
@@ -147,6 +149,15 @@ def prevalence_cube(spark: SparkSession, base_dir: str) -> DataFrame:
                        percent(F.col("flagged"), F.col("comments")).alias("pct_flagged")).where("comments > 0")
 
 
+def prevalence_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of weeks in which the share of refactoring suggestions on an agent's PRs stayed the same."""
+    c = Study(spark, base_dir).agent_pr_comments.select(
+        "agent", monday(parse_instant("submitted_at")).alias("week"), text.is_refactoring("body").alias("flagged"))
+    weekly = c.where("week IS NOT NULL").groupBy("agent", "week").agg(
+        F.count(F.lit(1)).alias("comments"), F.count_if("flagged").alias("flagged"))
+    return share_segments(weekly, "agent").withColumn("pct_flagged", percent(F.col("flagged"), F.col("comments")))
+
+
 def prevalence_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Study(spark, base_dir)
     c = pr.with_repository_language(s.agent_pr_comments, s.t["repository"])
@@ -268,6 +279,12 @@ def keyword_labels_by_agent(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.keyword_labels_by_agent(Tables(spark, base_dir)["tagged_comments"])
 
 
+def keyword_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword labels that tend to occur together in tagged comments."""
+    sheet = Tables(spark, base_dir)["tagged_comments"]
+    return association_rules(sheet.select(text.split_keywords("matched_keywords").alias("labels")), "labels")
+
+
 def summary_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Study(spark, base_dir)
     return rp.summary_metrics(s.t["tagged_comments"], s.pr_rollup)
@@ -329,6 +346,16 @@ def approx_followup_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return tl.followup_quantiles(tl.followup_rows(Study(spark, base_dir).followup_counts))
 
 
+def event_sequences_by_agent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event patterns that recur in the PR timelines of each agent."""
+    s = Study(spark, base_dir)
+    events = s.t["pr_timeline"].where("pr_id IS NOT NULL").dropDuplicates(["seq"])
+    agents = pr.agent_prs(s.t["pull_request"]).select(F.col("id").alias("pr_id"), "agent")
+    found = frequent_sequences(events.join(agents, "pr_id").select(
+        F.col("agent").alias("group"), F.col("pr_id").alias("sequence"), F.col("seq").alias("place"), "event"))
+    return found.select(F.col("group").alias("agent"), "pattern", F.col("n").alias("prs"), (F.col("n") / F.col("total")).alias("share"))
+
+
 # Detector results and suggestion outcomes.
 
 
@@ -444,6 +471,11 @@ def keyword_validation_study(spark: SparkSession, base_dir: str) -> DataFrame:
     return va.confusion_metrics(annotated_comments(spark, base_dir))
 
 
+def validation_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyword detector's precision, recall and F1 with 95% confidence intervals."""
+    return va.metric_intervals(annotated_comments(spark, base_dir))
+
+
 def confusion_metrics_by_agent(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Study(spark, base_dir)
     a = annotated_comments(spark, base_dir).join(
