@@ -2,9 +2,9 @@
 
 The sheet is all text.  Its rows are read in a fixed order (agent, pr_id,
 id_inline as text, then body, user and path), which decides each PR's "first"
-values and the order of its distinct lists.  The order is carried as a struct
-column and used through ``min_by``/``min``, never through a physical sort
-before grouping.
+values and the order of its distinct lists.  Rows that share an id are numbered
+first, so the order is carried as a short struct without any text of a comment,
+and used through ``min_by``/``min``.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from reviewlens.operators.ordering import global_position
 from reviewlens.operators.summaries import complete_grid, ranked, union_all
 from reviewlens.sources.sheet import SHEET_COLUMNS, as_text_sheet
 
-ROW_ORDER = ("agent", "pr_id", "id_inline", "body_inline", "user_inline", "path")
+# What orders the rows of one PR that share an id.
+TIE_ORDER = ("agent", "body_inline", "user_inline", "path")
 
 # Per-PR distinct lists of the rollup: (output column, value expression).
 _DISTINCT_LISTS = (
@@ -92,7 +93,8 @@ def _has_keywords():
 
 def pr_rollup(enriched: DataFrame) -> DataFrame:
     """One report row per pr_id: first values, counts, shares and distinct lists."""
-    e = enriched.withColumn("_o", F.struct(*ROW_ORDER))
+    tie = F.row_number().over(Window.partitionBy("pr_id", "id_inline").orderBy(*TIE_ORDER))
+    e = enriched.withColumn("_o", F.struct("agent", "id_inline", tie.alias("tie")))
 
     totals = e.groupBy("pr_id").agg(
         F.min_by(F.struct("agent", "repo_full_name", "pr_number", "html_url"), F.col("_o")).alias("_first"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,3 +85,27 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def exact_percentiles(df: DataFrame, group: str, value: str, shares: dict[str, float], count: str, width: float) -> DataFrame:
+    """Per ``group`` the number of non-null values as ``count``, and exact percentiles as the columns that ``shares`` names.
+
+    Between two values a percentile is interpolated.  Values are counted in ranges of ``width``; only the
+    ranges that hold a wanted rank are sorted, each on its own, so no task sees all values of a group.
+    """
+    ranges = df.groupBy(group, F.floor(F.col(value) / width).alias("_range")).agg(F.count(value).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranges.select(group, "_range", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+                           F.sum("_n").over(Window.partitionBy(group)).alias("_all"))
+    wanted = {name: share * (F.col("_all") - 1) for name, share in shares.items()}
+    holds = [(F.ceil(at) >= F.col("_before")) & (F.floor(at) < F.col("_before") + F.col("_n")) for at in wanted.values()]
+    of_range = F.row_number().over(Window.partitionBy(group, "_range").orderBy(value))
+    rows = df.withColumn("_range", F.floor(F.col(value) / width)).join(placed.where(reduce(or_, holds)), [group, "_range"])
+    numbered = rows.withColumn("_rank", F.col("_before") + of_range - 1)
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when(F.col("_rank") == rank, F.col(value)))
+
+    found = numbered.groupBy(group).agg(*[
+        (at_rank(F.floor(at)) + (at_rank(F.ceil(at)) - at_rank(F.floor(at))) * F.max(at - F.floor(at))).alias(name) for name, at in wanted.items()])
+    return ranges.groupBy(group).agg(F.sum("_n").alias(count)).join(found, group, "left")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text
+from reviewlens.functions.numeric import percent
 from reviewlens.operators import detections as det
 from reviewlens.operators import export as ex
 from reviewlens.operators import prs as pr
@@ -161,26 +162,27 @@ def refactoring_prevalence_study(spark: SparkSession, base_dir: str) -> DataFram
     """Part one: flag and classify every current comment, then report prevalence
     overall, per first-match category and per agent, and the language x agent
     counts of PRs with suggestions.  The flag table (one row per comment, with
-    the category of flagged ones) is stored first and the overall reports read it."""
+    its review and the category of flagged ones) is stored first and all reports
+    read it, so comment texts are searched once."""
     out = run_dir(spark, "prevalence-study")
     s = Study(spark, base_dir)
-    first = _write_all(spark, out, {
-        "flags": s.comment_flags.select(
-            "comment_id", "updated_at", "is_refactoring",
-            F.when(F.col("is_refactoring"), text.first_match_category("body")).alias("category")),
-        "language_agent_crosstab": queries.suggestion_language_agent_crosstab(spark, base_dir),
-        "by_agent": queries.refactoring_prevalence_study(spark, base_dir),
-    })
-    flags = first["flags"]
-    _write_all(spark, out, {
-        "keyword_prevalence": flags.agg(
-            F.count(F.lit(1)).alias("total_comments"), F.count_if("is_refactoring").alias("flagged_comments"),
-        ).withColumn("pct_flagged", F.try_divide(F.col("flagged_comments").cast("double"),
-                                                 F.col("total_comments")) * 100),
+    flags = _write_all(spark, out, {"flags": s.current_comments.select(
+        F.col("id").alias("comment_id"), "updated_at", "pull_request_review_id", text.is_refactoring("body").alias("is_refactoring"),
+        F.when(text.is_refactoring("body"), text.first_match_category("body")).alias("category"))})["flags"]
+    on_prs = flags.join(s.t["pr_reviews"].select(F.col("id").alias("pull_request_review_id"), "pr_id"), "pull_request_review_id")
+    agents = pr.agent_prs(s.t["pull_request"]).select(F.col("id").alias("pr_id"), "agent")
+    selected = s.jp_prs.join(on_prs.where("is_refactoring").select("pr_id"), "pr_id", "left_semi")
+    counts = [F.count(F.lit(1)).alias("comments"), F.count_if("is_refactoring").alias("flagged")]
+    return _write_all(spark, out, {
+        "language_agent_crosstab": su.crosstab(selected, "language", "agent", "prs", list(pr.AGENTS)),
+        "by_agent": on_prs.join(agents, "pr_id").groupBy("agent").agg(*counts).withColumn(
+            "pct_flagged", percent(F.col("flagged"), F.col("comments"))),
+        "keyword_prevalence": flags.agg(*counts).select(
+            F.col("comments").alias("total_comments"), F.col("flagged").alias("flagged_comments"),
+            percent(F.col("flagged"), F.col("comments")).alias("pct_flagged")),
         "category_distribution": flags.where("is_refactoring").groupBy("category").agg(
             F.count(F.lit(1)).alias("comments")),
-    })
-    return first["by_agent"]
+    })["by_agent"]
 
 
 def followup_commit_study(spark: SparkSession, base_dir: str) -> DataFrame:

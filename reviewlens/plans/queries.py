@@ -26,9 +26,8 @@ from reviewlens.operators import prs as pr
 from reviewlens.operators import report as rp
 from reviewlens.operators import summaries as su
 from reviewlens.operators import timeline as tl
-from reviewlens.operators.patches import applied_suggestions, line_history
-from reviewlens.operators.breaks import monday, share_segments
-from reviewlens.operators.patterns import association_rules, frequent_sequences
+from reviewlens.operators.patches import applied_suggestions
+from reviewlens.operators.patterns import association_rules
 from reviewlens.operators.survival import survival_by_day
 from reviewlens.operators import validation as va
 from reviewlens.operators.threads import review_threads
@@ -149,15 +148,6 @@ def prevalence_cube(spark: SparkSession, base_dir: str) -> DataFrame:
                        percent(F.col("flagged"), F.col("comments")).alias("pct_flagged")).where("comments > 0")
 
 
-def prevalence_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stretches of weeks in which the share of refactoring suggestions on an agent's PRs stayed the same."""
-    c = Study(spark, base_dir).agent_pr_comments.select(
-        "agent", monday(parse_instant("submitted_at")).alias("week"), text.is_refactoring("body").alias("flagged"))
-    weekly = c.where("week IS NOT NULL").groupBy("agent", "week").agg(
-        F.count(F.lit(1)).alias("comments"), F.count_if("flagged").alias("flagged"))
-    return share_segments(weekly, "agent").withColumn("pct_flagged", percent(F.col("flagged"), F.col("comments")))
-
-
 def prevalence_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Study(spark, base_dir)
     c = pr.with_repository_language(s.agent_pr_comments, s.t["repository"])
@@ -192,16 +182,19 @@ def suggestions_with_language(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def agent_language_suggestions(spark: SparkSession, base_dir: str, top: int = 8) -> DataFrame:
-    """Suggestions per agent for the eight languages with the most suggestions."""
-    rows = suggestions_with_language(spark, base_dir)
+    """Suggestions per agent for the eight languages with the most suggestions.
+
+    The counts per language and agent are stored once; all the rest is read from them.
+    """
+    rows = suggestions_with_language(spark, base_dir).where(F.col("language").isNotNull())
+    counts = materialize(rows.groupBy("language", "agent").agg(F.count(F.lit(1)).alias("suggestions")), "agent-languages")
     langs = su.ranked(
-        rows.where(F.col("language").isNotNull()).groupBy("language").agg(F.count(F.lit(1)).alias("n")),
+        counts.groupBy("language").agg(F.sum("suggestions").alias("n")),
         [F.col("n").desc(), F.col("language").asc()], "language_rank", top,
     ).select("language", "language_rank")
     # At most `top` rows: safe to broadcast.
-    in_top = rows.join(F.broadcast(langs), "language")
-    counts = in_top.groupBy("language", "agent").agg(F.count(F.lit(1)).alias("suggestions"))
-    grid = su.complete_grid(counts, "language", "agent", "suggestions", list(pr.AGENTS))
+    in_top = counts.join(F.broadcast(langs), "language")
+    grid = su.complete_grid(in_top.drop("language_rank"), "language", "agent", "suggestions", list(pr.AGENTS))
     return grid.join(F.broadcast(langs), "language").select("agent", "language", "suggestions", "language_rank")
 
 
@@ -346,16 +339,6 @@ def approx_followup_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return tl.followup_quantiles(tl.followup_rows(Study(spark, base_dir).followup_counts))
 
 
-def event_sequences_by_agent(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Event patterns that recur in the PR timelines of each agent."""
-    s = Study(spark, base_dir)
-    events = s.t["pr_timeline"].where("pr_id IS NOT NULL").dropDuplicates(["seq"])
-    agents = pr.agent_prs(s.t["pull_request"]).select(F.col("id").alias("pr_id"), "agent")
-    found = frequent_sequences(events.join(agents, "pr_id").select(
-        F.col("agent").alias("group"), F.col("pr_id").alias("sequence"), F.col("seq").alias("place"), "event"))
-    return found.select(F.col("group").alias("agent"), "pattern", F.col("n").alias("prs"), (F.col("n") / F.col("total")).alias("share"))
-
-
 # Detector results and suggestion outcomes.
 
 
@@ -425,12 +408,6 @@ def refactorings_at_comment_line(spark: SparkSession, base_dir: str) -> DataFram
                                     detector.flatten_refactorings(s.stored_documents, with_lines=True))
 
 
-def commented_line_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whether each commented line stayed, moved, or was changed or deleted by later commits."""
-    s = Study(spark, base_dir)
-    return line_history(s.line_suggestions, s.commit_events, s.t["pr_commit_details"])
-
-
 def applied_code_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ready-made code in review comments that a later commit took over, line by line."""
     s = Study(spark, base_dir)
@@ -534,10 +511,9 @@ def time_to_first_followup(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Study(spark, base_dir)
     first = fu.first_later_commit(s.suggestion_table.select("pr_id", "submitted_at", "agent"), s.commit_events)
     delay = (F.unix_micros("first_commit") - F.unix_micros("submitted_at")) / 1_000_000
-    return first.groupBy("agent").agg(
-        F.count("first_commit").alias("with_followup"),
-        F.percentile(delay, F.lit(0.5)).alias("median_seconds"),
-        F.percentile(delay, F.lit(0.9)).alias("p90_seconds"))
+    # Written once: it is counted first, then the wanted ranks are looked up.
+    delays = materialize(first.select("agent", delay.alias("delay")), "followup-delays")
+    return su.exact_percentiles(delays, "agent", "delay", {"median_seconds": 0.5, "p90_seconds": 0.9}, "with_followup", width=600)
 
 
 def followup_survival(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import detections as det
 from reviewlens.operators.patches import line_history, suggestion_blocks
+from reviewlens.plans import histories
 from reviewlens.plans import queries as Q
 from tests import brute_force as bf
 from tests.compare import same_rows, spark_rows
@@ -108,7 +109,7 @@ def test_commented_line_history(spark, base):
                 break
             line = to
         want.append((r.comment_id, r.pr_id, start, line, fate or ("unchanged" if line == start else "moved"), ended))
-    check(Q.commented_line_history(spark, base), want)
+    check(histories.commented_line_history(spark, base), want)
 
 
 def test_line_history_through_several_commits(spark):

@@ -11,6 +11,7 @@ import pytest
 from reviewlens.operators.breaks import best_split, misfit, monday
 from reviewlens.operators.patches import applied_suggestions
 from reviewlens.operators.patterns import association_rules, frequent_sequences
+from reviewlens.plans import histories
 from reviewlens.plans import queries as Q
 from tests import brute_force as bf
 from tests.compare import same_rows, spark_rows
@@ -81,7 +82,7 @@ def test_event_sequences_by_agent(spark, base):
         if r["pr_id"] in agent:
             lists[r["pr_id"]].append(r["event"])
     total = Counter(agent[pr] for pr in lists)
-    found = Q.event_sequences_by_agent(spark, base).collect()
+    found = histories.event_sequences_by_agent(spark, base).collect()
     keys = {(r.agent, tuple(r.pattern)) for r in found}
     assert len(keys) == len(found)
     for r in found[:: max(1, len(found) // 150)]:
@@ -109,7 +110,7 @@ def test_breaks_are_the_best_of_all_splits():
 
 def test_prevalence_breaks(spark, base):
     found, by_agent = defaultdict(list), {r.agent: r for r in Q.refactoring_prevalence_study(spark, base).collect()}
-    for r in Q.prevalence_breaks(spark, base).orderBy("agent", "segment").collect():
+    for r in histories.prevalence_breaks(spark, base).orderBy("agent", "segment").collect():
         found[r.agent].append(r)
         assert r.first_week.weekday() == r.last_week.weekday() == 0 and r.pct_flagged == r.flagged / r.comments * 100
     for agent, segments in found.items():

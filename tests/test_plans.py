@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from reviewlens.plans import histories
 from reviewlens.plans import queries as Q
 from tests.conftest import data_dir
 
@@ -23,6 +24,13 @@ def test_plan_is_native_and_pairless(spark, name):
         assert node not in plan, f"{name} plans {node}"
 
 
+@pytest.mark.parametrize("query", [histories.prevalence_breaks, histories.commented_line_history])
+def test_histories_take_one_python_step(spark, query):
+    plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") + plan.count("FlatMapGroupsInPandas") == 1
+    assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"))
+
+
 def test_filters_reach_the_scan(spark):
     df = Q.agent_prs(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
