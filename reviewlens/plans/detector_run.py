@@ -101,6 +101,19 @@ def run_commit_detector(spark: SparkSession, items: DataFrame, store_dir: str, a
     return items.join(after, "result_file", "left").select("pr_id", "sha", "result_file", status.alias("status"))
 
 
+def import_combined_results(spark: SparkSession, folder: str, store_dir: str, result_files: DataFrame) -> DataFrame:
+    """Take over the combined results of another run; one row per refactoring that they hold.
+
+    Every result is stored under its PR's file name (``result_files``: pr_id, result_file), so that the PR is no
+    longer pending.  Results that the store has already stay as they are.
+    """
+    results = materialize(detector.read_combined_results(spark, folder), "combined-results")
+    append_to_store(spark, store_dir, results.join(result_files, "pr_id").select(
+        F.col("result_file").alias("file_name"), F.current_timestamp().alias("written_at"), "document"))
+    rows = detector.flatten_refactorings(results.select(F.col("pr_id").cast("string").alias("file_name"), "document"))
+    return rows.select(F.col("file_name").cast("bigint").alias("pr_id"), "sha", "type", "description", "left_files", "right_files")
+
+
 def detector_analysis_run(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Seed a store with the readable written results, run the detector on what is
     pending, and return the store after the run."""

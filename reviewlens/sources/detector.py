@@ -50,6 +50,15 @@ def read_result_folder(spark: SparkSession, folder: str) -> DataFrame:
     ).unionByName(spark.createDataFrame(empty, "file_name string, written_at timestamp, document string"))
 
 
+def read_combined_results(spark: SparkSession, folder: str) -> DataFrame:
+    """``(pr_id, document)`` from a run's combined results: files that each hold one JSON object of documents by PR id.
+
+    A null member stands for a PR without a result and is left out.
+    """
+    members = spark.read.text(folder, wholetext=True).select(F.explode(F.from_json("value", "map<string,string>", STRICT_JSON)).alias("pr", "document"))
+    return members.where("document IS NOT NULL").select(F.expr("try_cast(pr AS bigint)").alias("pr_id"), "document")
+
+
 def is_json(doc: Column) -> Column:
     """True when the text is one JSON value with nothing after it.
 

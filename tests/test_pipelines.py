@@ -3,6 +3,7 @@
 import json
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -252,3 +253,17 @@ def test_study_side_reports_equal_their_queries(spark):
     ]:
         ok, why = same_rows(spark_rows(latest(job, table))[1], spark_rows(query(spark, base))[1])
         assert ok, (table, why)
+
+
+def test_combined_results_are_imported_once(spark, tmp_path):
+    """Results are made up for the test; one PR has none, one was stored before."""
+    refs = '{"commits": [{"sha1": "s", "refactorings": [{"type": "T", "leftSideLocations": [{"filePath": "a"}]}, {}]}]}'
+    (tmp_path / "one.json").write_text('{"5": ' + refs + ', "6": null}')
+    (tmp_path / "two.json").write_text('{\n"7": {"commits": []},\n"8": ' + refs + "}")
+    files = spark.createDataFrame([(i, f"pr_o_r_{i}.json") for i in (5, 6, 7, 8)], "pr_id long, result_file string")
+    store = str(tmp_path / "store")
+    dr.append_to_store(spark, store, spark.createDataFrame([("pr_o_r_8.json", datetime(2025, 1, 1), "{}")], "file_name string, written_at timestamp, document string"))
+    rows = dr.import_combined_results(spark, f"{tmp_path}/*.json", store, files).collect()
+    assert sorted(map(tuple, rows)) == sorted((i, "s", *r) for i in (5, 8) for r in [("T", "", ["a"], []), ("", "", [], [])])
+    stored = {r.file_name: r.document for r in dr.read_store(spark, store).collect()}
+    assert set(stored) == {"pr_o_r_5.json", "pr_o_r_7.json", "pr_o_r_8.json"} and stored["pr_o_r_8.json"] == "{}"
