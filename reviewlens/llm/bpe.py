@@ -88,13 +88,13 @@ class BpeCodec:
         spec = json.loads(tokenizer_json)
         newer = spec["newer_signs"]
         letters, digits, signs = r"\p{L}", r"\p{N}", r"[^\p{White_Space}\p{L}\p{N}]"
-        self.words = regex.compile(f"{CONTRACTIONS}|{letters}+|{digits}|{signs}+")
+        self.words = regex.compile(f"{CONTRACTIONS}|{letters}+|{digits}|{signs}+| ")  # a space parts two chunks
         self.newer, self.lower = None, str.maketrans(newer["lower"])
         if newer["others"]:
             others = class_of(newer["others"])
             self.newer = regex.compile(class_of("".join(sorted({*newer["others"], *newer["lower"]}))))
             self.newer_words = regex.compile(
-                f"(?V1){CONTRACTIONS}|[{letters}--{others}]+|[{digits}--{others}]|(?:{signs}|{others})+")
+                f"(?V1){CONTRACTIONS}|[{letters}--{others}]+|[{digits}--{others}]|(?:{signs}|{others})+| ")
         vocab = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -126,7 +126,7 @@ class BpeCodec:
             return [c for i, p in enumerate(parts) for c in (["\n" + p] if i % 2 else self._chunks(p))]
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # lower() would pick a final sigma by context
-            if self.newer and self.newer.search(text):
+            if self._has_newer(text):
                 text = text.translate(self.lower)
         text = text.lower()
         return regex.findall(r"\P{White_Space}+", text) if SEPARATORS.search(text) else text.split()
@@ -139,10 +139,13 @@ class BpeCodec:
         ends = np.cumsum(lengths) - 1
         symbols[ends] = self.last[raw[ends]]
         done_symbols, done_words = [], []
+        ranks = np.full(len(symbols), NO_RANK)  # of the pair that each symbol begins
+        new = np.arange(len(symbols))  # pairs that the last round made
         while len(symbols):
-            keys = symbols[:-1] * self.size + symbols[1:]
+            new = new[new < len(symbols) - 1]
+            keys = symbols[new] * self.size + symbols[new + 1]
             at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-            ranks = np.append(np.where((self.pair_keys[at] == keys) & (word[:-1] == word[1:]), self.pair_ranks[at], NO_RANK), NO_RANK)
+            ranks[new] = np.where((self.pair_keys[at] == keys) & (word[new] == word[new + 1]), self.pair_ranks[at], NO_RANK)
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             best = np.repeat(np.minimum.reduceat(ranks, first), np.diff(np.append(first, len(word))))
             whole = best == NO_RANK  # these words have no pair left to merge
@@ -153,17 +156,32 @@ class BpeCodec:
             run = np.maximum.accumulate(np.where(np.append(True, np.diff(hit) != 1)[: len(hit)], np.arange(len(hit)), 0)) if len(hit) else hit
             hit = hit[(np.arange(len(hit)) - run) % 2 == 0]
             symbols[hit] = self.merged[ranks[hit]]
-            keep = ~whole
+            ranks[hit] = NO_RANK
+            keep, changed = ~whole, np.zeros(len(symbols), bool)
             keep[hit + 1] = False
-            symbols, word = symbols[keep], word[keep]
+            changed[hit] = True
+            changed[np.maximum(hit, 1) - 1] = True
+            symbols, word, ranks, new = symbols[keep], word[keep], ranks[keep], np.flatnonzero(changed[keep])
         word = np.concatenate(done_words) if done_words else np.zeros(0, np.int64)
         order = np.argsort(word, kind="stable")
         ids = np.concatenate(done_symbols)[order] if done_symbols else word
         return ids.astype(np.int32), np.bincount(word, minlength=len(words))
 
-    def _words(self, chunk: str) -> list[str]:
-        newer = self.newer and not chunk.isascii() and self.newer.search(chunk)
-        return (self.newer_words if newer else self.words).findall(chunk)
+    def _has_newer(self, text: str) -> bool:
+        """Whether a text has signs that the library and Python see differently; texts in Latin-1 are soon told to have none."""
+        try:
+            text.encode("latin-1")
+            return False
+        except UnicodeEncodeError:
+            return self.newer is not None and self.newer.search(text) is not None
+
+    def _words(self, chunks: list[str]) -> tuple[list[str], np.ndarray]:
+        """The words of all chunks in one list, and where each chunk's words end; special tokens have none."""
+        text = " ".join("" if chunk[0] == "\n" else chunk for chunk in chunks)
+        found = (self.newer_words if self._has_newer(text) else self.words).findall(text)
+        between = np.fromiter(map(" ".__eq__, found), bool, len(found))
+        before = np.append(0, np.cumsum(~between))
+        return [word for word in found if word != " "], np.append(before[:-1][between], before[-1])
 
     def _learn(self) -> None:
         """Encode the chunks that were numbered since the last call."""
@@ -171,9 +189,9 @@ class BpeCodec:
         if not new:
             return
         self.held += sum(map(len, new)) + BYTES_PER_CHUNK * len(new)
-        found = [self._words(chunk) if chunk[0] != "\n" else [] for chunk in new]
-        ids, lengths = self.merge([word.encode("utf-8") for words in found for word in words])
-        ends = np.append(0, np.cumsum(lengths))[np.cumsum([len(words) for words in found])]
+        words, ends = self._words(new)
+        ids, lengths = self.merge([word.encode("utf-8") for word in words])
+        ends = np.append(0, np.cumsum(lengths))[ends]
         special = [i for i, chunk in enumerate(new) if chunk[0] == "\n"]
         ids = np.insert(ids, ends[special], [self.special[new[i][1:]] for i in special])
         sizes = np.diff(ends, prepend=0)
