@@ -42,31 +42,35 @@ def frequencies(counts: np.ndarray) -> np.ndarray:
 
 
 class Mixer:
-    """The predictions of all blocks for their next id, and how they learn from it."""
+    """The predictions of all blocks for their next id, and how they learn from it.
+
+    Arrays hold order 1 of all blocks, then order 2 of all blocks.
+    """
 
     def __init__(self, lanes: int):
         self.table = np.zeros(2 * lanes << SLOT_BITS, np.int32)  # predicted id * 4 + how often in a row it came true
         self.rates = np.tile(np.array(FIRST_RATES, np.int32), 2 * lanes)
-        self.table_base = (np.arange(2 * lanes) << SLOT_BITS).reshape(2, lanes)
-        self.rate_base = np.arange(0, 8 * lanes, 4).reshape(2, lanes)
+        self.table_base, self.rate_base = np.arange(2 * lanes) << SLOT_BITS, np.arange(0, 8 * lanes, 4)
         self.before = self.further = np.zeros(lanes, np.uint32)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of order 1 and 2, and where the spans of order 2 and order 1 end."""
-        slots = np.stack([self.before, self.before * np.uint32(3) + self.further])
+        slots = np.concatenate([self.before, self.before * np.uint32(3) + self.further])
         self.at = (slots >> np.uint32(32 - SLOT_BITS)) + self.table_base
-        self.known = self.table.take(self.at)
-        self.rate_at = (self.known & 3) + self.rate_base
-        self.rate = self.rates.take(self.rate_at)
-        guess, second = self.known >> 2, self.rate[1]
-        both = (((ONE - second) * self.rate[0]) >> WEIGHT_BITS) + second + 1
-        return guess, np.where(guess[0] == guess[1], both, second), both
+        known = self.table.take(self.at, mode="clip")
+        self.often = known & 3
+        self.rate_at = self.often + self.rate_base
+        self.rate = self.rates.take(self.rate_at, mode="clip")
+        guess, (first, second) = (known >> 2).reshape(2, -1), self.rate.reshape(2, -1)
+        both = (((ONE - second) * first) >> WEIGHT_BITS) + second + 1
+        return guess, second + (both - second) * (guess[0] == guess[1]), both
 
     def learn(self, ids: np.ndarray, true: np.ndarray) -> None:
         """``true`` tells which of the predictions were ``ids``."""
+        true = true.ravel().astype(np.int32)
         # Rates stay between 32 and 4000, so every id keeps a share.
-        self.rates[self.rate_at] = self.rate + ((true * np.int32(3968) - self.rate + 32) >> 4)
-        self.table[self.at] = np.where(true, np.minimum(self.known + 1, self.known | 3), ids << 2)
+        self.rates[self.rate_at] = self.rate + ((true * 3968 - self.rate + 32) >> 4)
+        self.table[self.at] = np.tile(ids << 2, 2) + (self.often + (self.often < 3)) * true
         self.before, self.further = ids.astype(np.uint32) * np.uint32(0x9E3779B1), self.before
 
 
@@ -163,7 +167,9 @@ def read_frame(source) -> np.ndarray | None:
         other = np.maximum(0, place - (end1.astype(np.int64) << COUNT_BITS)) / (ONE - end1)
         number = number_at.take(other.astype(np.int64), mode="clip")
         place >>= COUNT_BITS
-        now = np.where(place < end2, guess[1], np.where(place < end1, guess[0], names[number]))
+        now = names[number]
+        hit = np.flatnonzero(place < end1)
+        now[hit] = np.where(place[hit] < end2[hit], guess[1, hit], guess[0, hit])
         true = guess == now
         mixer.learn(now, true)
         full = narrow(low, span, true, end2, end1, start[number], width[number])
