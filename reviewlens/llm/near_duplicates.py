@@ -1,10 +1,10 @@
 """Texts that share most of their word sequences (Jaccard join on five-word shingles).
 
-Candidates come from banded minimum hashes: every tree hashes another series of them,
-and texts with the same hash may be similar.  A series is as long as it can be while
-all trees together find the target share of similar pairs.  Texts that agree on two
-series are gathered inside each task before anything is shuffled, if they are close
-copies.
+Candidates come from an LSH forest.  Every tree is a prefix trie: it keeps the texts
+sorted by another series of minimum hashes.  Texts first meet where whole series agree,
+then at shorter and shorter prefixes, until all trees together find the target share
+of the pairs that are just similar enough.  Close copies meet early; from there on, one
+of them stands for the others in that tree, so a large group of copies stays small.
 
 Candidates only tell which texts have to be compared.  Each connected set of them is
 then verified exactly on its shingles, in blocks, so a set of any size is spread over
@@ -31,13 +31,17 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TREES = 16
 TARGET_RECALL = 0.995
-# The longest prefix of a tree, for groups of close copies.
-LONGEST_PREFIX = 10
-# Estimated similarities may miss by so much before exact verification.
-ESTIMATE_MARGIN = 0.15
-# So many texts of one long prefix always go on; further ones only if they are no close copy of these.
-KEPT_OF_PREFIX = 16
-CLOSE_COPY = 0.85
+# Minimum hashes of a text in each tree, and bytes of each.
+LONGEST_PREFIX = 8
+HASH_BYTES = 4
+# A copy this close can stand for a text.  It may do so twice in a row, so a text that is similar to
+# the hidden one has at least 0.8 - 2 * (1 - 0.9) in common with the one that stands for it.
+CLOSE_COPY = 0.9
+ESTIMATE_MARGIN = 2 * (1 - CLOSE_COPY)
+# Texts that are kept at once before their close copies are looked for.
+KEPT_AT_ONCE = 4
+# Bytes that are compared at once to estimate similarities.
+COMPARED_AT_ONCE = 32_000_000
 # Texts of one candidate set that are verified together.
 BLOCK = 1000
 
@@ -66,25 +70,24 @@ def prefix_length(similarity: float, trees: int, recall: float) -> int:
     return length
 
 
-def signatures(texts: list[str | None], trees: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per text and tree, a hash of its prefix; and one byte of each minimum hash, to estimate similarity."""
+def signatures(texts: list[str | None], trees: int) -> tuple[np.ndarray, np.ndarray]:
+    """The minimum hashes of every text as sortable bytes, tree after tree; and which texts have words."""
     hashes, made = shingles(texts)
     some = made > 0
     first = (np.cumsum(made) - made)[some]
     random = np.random.default_rng(11)
-    prefixes = np.zeros((len(texts), trees), np.uint64)
-    marks = np.zeros((len(texts), trees * length), np.uint8)
-    for k in range(trees * length if some.any() else 0):
+    least = np.zeros((len(texts), trees * LONGEST_PREFIX), ">u4")
+    for k in range(least.shape[1] if some.any() else 0):
         factor, shift = random.integers(0, 2**63, 2, np.uint64)
-        least = np.minimum.reduceat((hashes ^ shift) * (factor | np.uint64(1)), first)
-        prefixes[some, k // length] = mix(prefixes[some, k // length] ^ least) + np.uint64(k)
-        marks[some, k] = mix(least) & np.uint64(255)
-    return prefixes, marks
+        least[some, k] = mix(np.minimum.reduceat((hashes ^ shift) * (factor | np.uint64(1)), first)) >> np.uint64(32)
+    return least.view(np.uint8).reshape(len(texts), -1), some
 
 
 def alike(marks: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Estimated similarity of every text of ``marks`` to every one of ``others``."""
-    equal = (marks[:, None, :] == others[None, :, :]).mean(axis=2, dtype=np.float32)
+    """Estimated similarity of every text of ``marks`` to every one of ``others``, by one byte of each minimum hash."""
+    wide = max(1, COMPARED_AT_ONCE // max(1, others.size))
+    equal = np.vstack([(marks[i : i + wide, None, :] == others[None, :, :]).mean(axis=2, dtype=np.float32)
+                       for i in range(0, len(marks), wide)])
     return (equal - 1 / 256) / (1 - 1 / 256)
 
 
@@ -110,42 +113,101 @@ def edge_batch(keys: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(keys, pa.binary()), pa.array(other, pa.binary())], schema=EDGES)
 
 
-def _marks(table: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(len(table), -1)
-
-
-def _gather_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets ``near`` to a close copy with the same long prefix, for the texts that needn't go on."""
-    for batch in batches:
-        marks = _marks(pa.Table.from_batches([batch]))
-        keys = np.array(batch["key"].to_pylist(), dtype=object)
-        prefixes = np.array(batch["prefixes"].to_pylist(), np.int64).reshape(len(keys), -1)[:, :2].T
-        near = np.full(len(keys), None, dtype=object)
-        order = np.lexsort(prefixes)
-        new = np.flatnonzero(np.append(True, (np.diff(prefixes[:, order], axis=1) != 0).any(axis=0))[: len(order)])
-        for start, end in zip(new, [*new[1:], len(order)], strict=True):
-            kept, rest = order[start : start + KEPT_OF_PREFIX], order[start + KEPT_OF_PREFIX : end]
-            if len(rest):
-                close = np.hstack([alike(marks[kept], marks[rest[i : i + 4096]]) for i in range(0, len(rest), 4096)])
-                copy = close.max(axis=0) >= CLOSE_COPY
-                near[rest[copy]] = keys[kept[close.argmax(axis=0)[copy]]]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near, pa.binary())], [*batch.schema.names, "near"])
-
-
-def _match_prefixes(least: float):
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links texts of one prefix that look similar, each to the first text of its connected set."""
-        for group in runs(batches, "prefix"):
-            if len(group) > 1:
-                marks, keys = _marks(group), np.array(group["key"].to_pylist(), dtype=object)
-                wide = max(1, 32_000_000 // marks.size)
-                root = linked(len(group), lambda some, rest: np.vstack(
-                    [alike(marks[some[i : i + wide]], marks[rest]) >= least for i in range(0, len(some), wide)]))
-                other = root != np.arange(len(group))
-                if other.any():
-                    yield edge_batch(keys[root[other]], keys[other])
-
-    return match
+def nodes(prefixes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of every stretch of equal neighbouring rows, single rows left out."""
+    start = np.flatnonzero(np.append(True, (prefixes[1:] != prefixes[:-1]).any(axis=1)))
+    end = np.append(start[1:], len(prefixes))
+    shared = end - start > 1
+    return zip(start[shared].tolist(), end[shared].tolist(), strict=True)
+
+
+def stand_ins(marks: np.ndarray, stays: np.ndarray) -> np.ndarray:
+    """For every text the position of a close copy that stands for it, or its own; those that ``stays`` keep theirs."""
+    place, left = np.arange(len(marks)), np.argsort(~stays, kind="stable")
+    while len(left) > KEPT_AT_ONCE:
+        kept, left = left[:KEPT_AT_ONCE], left[KEPT_AT_ONCE:]
+        near = alike(marks[kept], marks[left])
+        hidden = (near.max(axis=0) >= CLOSE_COPY) & ~stays[left]
+        place[left[hidden]] = kept[near.argmax(axis=0)[hidden]]
+        left = left[~hidden]
+    return place
+
+
+def _byte_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    values = column.to_pylist()
+    return np.frombuffer(b"".join(values), np.uint8).reshape(len(values), -1 if values else 0)
+
+
+def _plant(trees: int):
+    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row ``(branch, key, marks)`` for every text in every tree.
+
+        Where a close copy agrees on the whole series of a tree and stands for the text, ``near`` is that copy
+        and ``marks`` is null.
+        """
+        for batch in batches:
+            keys, series = np.array(batch["key"].to_pylist(), dtype=object), _byte_rows(batch["signature"])
+            if not len(keys):
+                continue
+            marks = np.ascontiguousarray(series[:, HASH_BYTES - 1 :: HASH_BYTES])
+            for tree, own in enumerate(np.split(series, trees, axis=1)):
+                order = np.lexsort(own.T[::-1])
+                near = np.full(len(keys), None, dtype=object)
+                for start, end in nodes(own[order]):
+                    group = order[start:end]
+                    place = stand_ins(marks[group], np.zeros(len(group), bool))
+                    hidden = place != np.arange(len(group))
+                    near[group[hidden]] = keys[group[place[hidden]]]
+                goes_on = np.array([n is None for n in near])
+                yield pa.record_batch([
+                    # Hidden texts are only passed on, so any place will do.
+                    pa.array([bytes([tree]) + o.tobytes() if g else k for o, g, k in zip(own, goes_on, keys, strict=True)], pa.binary()),
+                    pa.array(keys, pa.binary()),
+                    pa.array([m.tobytes() if g else None for m, g in zip(marks, goes_on, strict=True)], pa.binary()),
+                    pa.array(near, pa.binary())], ["branch", "key", "marks", "near"])
+
+    return plant
+
+
+def _climb(shortest: int, least: float):
+    def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links texts that look similar where they meet in a tree, from whole series to the ``shortest`` prefix.
+
+        Rows come sorted by branch.  Only what is left of the last, open node is kept for the next batch.
+        """
+        keys = branches = marks = stays = None
+        for batch in batches:
+            passed = batch.filter(batch["near"].is_valid())
+            if len(passed):
+                yield pa.record_batch([passed["near"], passed["key"]], schema=EDGES)
+            batch = batch.filter(batch["near"].is_null())
+            if not len(batch):
+                continue
+            new = np.array(batch["key"].to_pylist(), dtype=object), _byte_rows(batch["branch"]), _byte_rows(batch["marks"]), np.zeros(len(batch), bool)
+            keys, branches, marks, stays = new if keys is None else (
+                np.concatenate(x) for x in zip((keys, branches, marks, stays), new, strict=True))
+            live, known, hidden = np.arange(len(keys)), np.ones(len(keys), int), np.zeros(len(keys), bool)
+            for length in range(LONGEST_PREFIX, shortest - 1, -1):
+                for start, end in nodes(branches[live, : 1 + HASH_BYTES * length]):
+                    group = live[start:end]
+                    if known[group[0]] == len(group):  # nobody new since the longer prefix
+                        continue
+                    own = marks[group]
+                    root = linked(len(group), lambda some, rest, own=own: alike(own[some], own[rest]) >= least)
+                    other = root != np.arange(len(group))
+                    if other.any():
+                        yield edge_batch(keys[group[root[other]]], keys[group[other]])
+                    place = stand_ins(own, stays[group])
+                    gone = place != np.arange(len(group))
+                    stays[group[place[gone]]] = True
+                    hidden[group[gone]] = True
+                    known[group] = len(group) - gone.sum()
+                live = live[~hidden[live]]
+            node = branches[:, : 1 + HASH_BYTES * shortest]
+            live = live[(node[live] == node[-1]).all(axis=1)]
+            keys, branches, marks, stays = keys[live], branches[live], marks[live], stays[live]
+
+    return climb
 
 
 def common(sets: list[np.ndarray]) -> np.ndarray:
@@ -201,15 +263,12 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, trees: in
     rows that the text is linked to, equal texts included.  Texts that are null or have no word are linked to
     none.  At least the share ``recall`` of the pairs that are just similar enough is found.
     """
-    length = prefix_length(similarity, trees, recall)
+    shortest = prefix_length(similarity, trees, recall)
 
-    @F.arrow_udf("struct<prefixes:array<bigint>,marks:binary>")
+    @F.arrow_udf("binary")
     def sign(texts: pa.Array) -> pa.Array:
-        parts = [signatures(part, trees, length) for part in slices(texts)] or [signatures([], trees, length)]
-        prefixes, marks = (np.vstack(x) for x in zip(*parts, strict=True))
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(prefixes) + 1) * trees, pa.int32()), pa.array(prefixes.view(np.int64).ravel()))
-        return pa.StructArray.from_arrays([lists, pa.array([m.tobytes() if p.any() else None for p, m in zip(prefixes, marks, strict=True)], pa.binary())],
-            ["prefixes", "marks"])
+        signed = [signatures(part, trees) for part in slices(texts)]
+        return pa.array([row.tobytes() if has else None for rows, some in signed for row, has in zip(rows, some, strict=True)], pa.binary())
 
     @F.arrow_udf("binary")
     def shingle_set(texts: pa.Array) -> pa.Array:
@@ -220,20 +279,15 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, trees: in
         return pa.array(sets, pa.binary())
 
     rows = docs.select("doc_id", "text", text_key().alias("key"))
-    signed = materialize(rows.select("doc_id", "key", sign.asNondeterministic()("text").alias("s"))
-                         .select("doc_id", "key", "s.*").filter("marks IS NOT NULL"), "near-duplicates")
+    signed = materialize(rows.select("doc_id", "key", sign.asNondeterministic()("text").alias("signature"))
+                         .filter("signature IS NOT NULL"), "near-duplicates")
     texts = materialize(signed.groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
-        F.first("prefixes").alias("prefixes"), F.first("marks").alias("marks")), "near-duplicates")
-
-    marked = texts.select("key", "prefixes", "marks")
-    gathered = materialize(marked.mapInArrow(_gather_copies, "key binary, prefixes array<bigint>, marks binary, near binary"),
-                           "near-duplicates")
-    by_prefix = (gathered.filter("near IS NULL").select("key", "marks", F.explode("prefixes").alias("prefix"))
-                 .repartition("prefix").sortWithinPartitions("prefix", "key"))
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")), "near-duplicates")
+
+    planted = texts.select("key", "signature").mapInArrow(_plant(trees), "branch binary, key binary, marks binary, near binary")
     candidates = components(
-        by_prefix.mapInArrow(_match_prefixes(similarity - ESTIMATE_MARGIN), "a binary, b binary")
-        .unionByName(gathered.filter("near IS NOT NULL").select(F.col("near").alias("a"), F.col("key").alias("b"))))
+        planted.repartition(F.substring("branch", 1, 1 + HASH_BYTES * shortest)).sortWithinPartitions("branch")
+        .mapInArrow(_climb(shortest, similarity - ESTIMATE_MARGIN), "a binary, b binary"))
 
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     compared = (candidates.join(sizes, "component").withColumnRenamed("node", "key")

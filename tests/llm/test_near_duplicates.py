@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from reviewlens.llm.near_duplicates import near_duplicates, one_of_each, prefix_length
+from reviewlens.llm.near_duplicates import near_duplicates, one_of_each, prefix_length, stand_ins
 
 WORDS = [f"w{i}" for i in range(500)]
 
@@ -79,3 +79,30 @@ def test_near_copies_without_doc_id(spark):
     found = sorted((tuple(r) for r in near_duplicates(docs).collect()), key=str)
     assert found == sorted([(None, 5, 2), (5, 5, 2), (None, 5, 2), (9, 9, 0)], key=str)
     assert sorted(r._key for r in one_of_each(docs).collect()) == [2, 4]
+
+
+def test_texts_at_the_edge_of_many_copies(spark):
+    """Some texts are similar to few members of a large group only; none of these links may be lost."""
+    random = np.random.default_rng(5)
+    base, texts = [f"b{i}" for i in range(300)], []
+    for _ in range(150):
+        words = base.copy()
+        words[random.integers(0, 300)] = "other"
+        texts.append(" ".join(words))
+    for i in range(20):  # further and further away
+        words = texts[i].split()
+        words[:20 + i] = [f"e{i}x{j}" for j in range(20 + i)]
+        texts.append(" ".join(words))
+    rows = list(enumerate(texts))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(tuple(r) for r in found) == expected(rows)
+
+
+def test_stand_ins_are_close_and_stay():
+    marks = np.random.default_rng(1).integers(0, 255, (3, 128), np.uint8)[np.arange(60) % 3]
+    stays = np.arange(60) == 50
+    place = stand_ins(marks, stays)
+    assert place[50] == 50
+    assert (place[place] == place).all()
+    assert (marks[place] == marks).all()
+    assert len(set(place)) <= 8
