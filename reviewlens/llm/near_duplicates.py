@@ -138,33 +138,46 @@ def _byte_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(values), np.uint8).reshape(len(values), -1 if values else 0)
 
 
+def first_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For ``count`` texts, the first one of each one's connected set; ``a`` and ``b`` are linked."""
+    first = np.arange(count)
+    while (first[a] != first[b]).any():
+        least = np.minimum(first[a], first[b])
+        for end in (a, b, first[a], first[b]):
+            np.minimum.at(first, end, least)
+        first = first[first]
+    return first[first]
+
+
 def _plant(trees: int):
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row ``(branch, key, marks)`` for every text in every tree.
+        """A row ``(branch, key, marks)`` for every text in every tree, unless a close copy stands for it there.
 
-        Where a close copy agrees on the whole series of a tree and stands for the text, ``near`` is that copy
-        and ``marks`` is null.
+        That copy agrees on the whole series of the tree.  Such texts are linked by rows with ``near``, one for
+        each text however many trees it is hidden in.
         """
+        schema = pa.schema([(name, pa.binary()) for name in ("branch", "key", "marks", "near")])
         for batch in batches:
+            batch = batch.sort_by("key")
             keys, series = np.array(batch["key"].to_pylist(), dtype=object), _byte_rows(batch["signature"])
             if not len(keys):
                 continue
             marks = np.ascontiguousarray(series[:, HASH_BYTES - 1 :: HASH_BYTES])
+            all_marks, places = pa.array([m.tobytes() for m in marks], pa.binary()), []
             for tree, own in enumerate(np.split(series, trees, axis=1)):
-                order = np.lexsort(own.T[::-1])
-                near = np.full(len(keys), None, dtype=object)
+                order, place = np.lexsort(own.T[::-1]), np.arange(len(keys))
                 for start, end in nodes(own[order]):
                     group = order[start:end]
-                    place = stand_ins(marks[group], np.zeros(len(group), bool))
-                    hidden = place != np.arange(len(group))
-                    near[group[hidden]] = keys[group[place[hidden]]]
-                goes_on = np.array([n is None for n in near])
+                    place[group] = group[stand_ins(marks[group], np.zeros(len(group), bool))]
+                goes_on = np.flatnonzero(place == np.arange(len(keys)))
+                places.append(place)
                 yield pa.record_batch([
-                    # Hidden texts are only passed on, so any place will do.
-                    pa.array([bytes([tree]) + o.tobytes() if g else k for o, g, k in zip(own, goes_on, keys, strict=True)], pa.binary()),
-                    pa.array(keys, pa.binary()),
-                    pa.array([m.tobytes() if g else None for m, g in zip(marks, goes_on, strict=True)], pa.binary()),
-                    pa.array(near, pa.binary())], ["branch", "key", "marks", "near"])
+                    pa.array([bytes([tree]) + o.tobytes() for o in own[goes_on]], pa.binary()), pa.array(keys[goes_on], pa.binary()),
+                    all_marks.take(pa.array(goes_on)), pa.nulls(len(goes_on), pa.binary())], schema=schema)
+            first = first_linked(len(keys), np.tile(np.arange(len(keys)), trees), np.concatenate(places))
+            linked_keys, near = (pa.array(keys[x], pa.binary()) for x in (first != np.arange(len(keys)), first[first != np.arange(len(keys))]))
+            # These rows are only passed on, so any place will do.
+            yield pa.record_batch([linked_keys, linked_keys, pa.nulls(len(near), pa.binary()), near], schema=schema)
 
     return plant
 
@@ -186,12 +199,14 @@ def _climb(shortest: int, least: float):
             new = np.array(batch["key"].to_pylist(), dtype=object), _byte_rows(batch["branch"]), _byte_rows(batch["marks"]), np.zeros(len(batch), bool)
             keys, branches, marks, stays = new if keys is None else (
                 np.concatenate(x) for x in zip((keys, branches, marks, stays), new, strict=True))
+            by_key = np.argsort(np.argsort(keys))
             live, known, hidden = np.arange(len(keys)), np.ones(len(keys), int), np.zeros(len(keys), bool)
             for length in range(LONGEST_PREFIX, shortest - 1, -1):
                 for start, end in nodes(branches[live, : 1 + HASH_BYTES * length]):
                     group = live[start:end]
                     if known[group[0]] == len(group):  # nobody new since the longer prefix
                         continue
+                    group = group[np.argsort(by_key[group])]  # all trees link to the smallest key they can
                     own = marks[group]
                     root = linked(len(group), lambda some, rest, own=own: alike(own[some], own[rest]) >= least)
                     other = root != np.arange(len(group))

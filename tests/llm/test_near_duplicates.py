@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from reviewlens.llm.near_duplicates import near_duplicates, one_of_each, prefix_length, stand_ins
+from reviewlens.llm.near_duplicates import first_linked, near_duplicates, one_of_each, prefix_length, stand_ins
 
 WORDS = [f"w{i}" for i in range(500)]
 
@@ -106,3 +106,10 @@ def test_stand_ins_are_close_and_stay():
     assert (place[place] == place).all()
     assert (marks[place] == marks).all()
     assert len(set(place)) <= 8
+
+
+def test_first_linked():
+    a, b = np.array([5, 3, 1, 7]), np.array([3, 1, 6, 7])
+    assert first_linked(8, a, b).tolist() == [0, 1, 2, 1, 4, 1, 1, 7]
+    chain = np.random.default_rng(3).permutation(500)
+    assert set(first_linked(500, chain[1:], chain[:-1])) == {0}
