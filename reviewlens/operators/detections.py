@@ -96,6 +96,25 @@ def refactoring_types_by_agent(attributed: DataFrame, prs: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("refactorings"), F.count_distinct("pr_id").alias("prs"))
 
 
+def prompted_refactorings(attributed: DataFrame, prs: DataFrame, suggestions: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per agent and type: refactorings, and those that a suggestion in the same file came before.
+
+    ``attributed`` holds the refactorings of PRs, ``prs`` (pr_id, agent) the PRs that count, ``suggestions``
+    pr_id, path and submitted_at; ``summary`` is ``followups.commit_summary``.  A commit follows some suggestion
+    of a file if it follows the file's earliest one, so each file is compared once, however many there are.
+    """
+    files = F.array_union(F.coalesce("left_files", F.array()), F.coalesce("right_files", F.array()))
+    made = attributed.join(prs, "pr_id").select("agent", "pr_id", "sha", F.coalesce("type", F.lit("")).alias("type"), files.alias("_files"))
+    asked = suggestions.where("path IS NOT NULL").groupBy("pr_id", "path").agg(F.min("submitted_at").alias("_asked"))
+    answers = (made.where("sha <> ''").select("pr_id", "sha", F.explode("_files").alias("path")).distinct()
+               .join(asked, ["pr_id", "path"]).join(fu.sha_times(summary), ["pr_id", "sha"]).where("T > _asked")
+               .groupBy("pr_id", "sha").agg(F.collect_set("path").alias("_answered")))
+    prompted = F.coalesce(F.arrays_overlap("_files", "_answered"), F.lit(False))
+    return made.join(answers, ["pr_id", "sha"], "left").groupBy("agent", "type").agg(
+        F.count(F.lit(1)).alias("refactorings"), F.count_if(prompted).alias("prompted")).withColumn(
+        "pct_prompted", F.col("prompted") / F.col("refactorings") * 100)
+
+
 def merge_results(results: DataFrame, cutoff: str) -> DataFrame:
     """Upsert the versions written at or after ``cutoff`` into the earlier store.
 

@@ -22,6 +22,7 @@ from reviewlens.operators import export as ex
 from reviewlens.operators import followups as fu
 from reviewlens.operators.independence import independence_tests
 from reviewlens.operators.links import link_audit
+from reviewlens.operators.odds import factor_odds
 from reviewlens.operators import prs as pr
 from reviewlens.operators import report as rp
 from reviewlens.operators import summaries as su
@@ -506,6 +507,24 @@ def suggestion_outcomes_by_category(spark: SparkSession, base_dir: str) -> DataF
     return det.outcome_rates(outcomes.withColumn("category", text.first_match_category("body")), "category")
 
 
+def application_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How agent, language, kind of suggestion and kind of author each change the odds that a suggestion is applied."""
+    s = Study(spark, base_dir)
+    authors = s.current_comments.select(F.col("id").alias("comment_id"), text.author_kind("user").alias("author_kind"))
+    outcomes = s.outcomes_keeping("agent", "language", "body").withColumn("category", text.first_match_category("body"))
+    applied = F.col("outcome").isin(det.APPLIED_CONFIRMED, det.APPLIED_UNCONFIRMED)
+    return factor_odds(outcomes.join(authors, "comment_id"), ["agent", "language", "category", "author_kind"],
+                       applied, "suggestions", "applied")
+
+
+def prompted_refactoring_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which refactorings agents make after a review asked for one in that file, and which they make unasked."""
+    s = Study(spark, base_dir)
+    agents = pr.agent_prs(s.t["pull_request"]).select(F.col("id").alias("pr_id"), "agent")
+    return det.prompted_refactorings(det.pr_refactorings(s.stored_documents, s.result_files), agents,
+                                     s.suggestions, fu.commit_summary(s.commit_events))
+
+
 def time_to_first_followup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per agent, median and 90th percentile of the seconds from a suggestion to its first later commit."""
     s = Study(spark, base_dir)
