@@ -175,9 +175,10 @@ def _plant(trees: int):
                     pa.array([bytes([tree]) + o.tobytes() for o in own[goes_on]], pa.binary()), pa.array(keys[goes_on], pa.binary()),
                     all_marks.take(pa.array(goes_on)), pa.nulls(len(goes_on), pa.binary())], schema=schema)
             first = first_linked(len(keys), np.tile(np.arange(len(keys)), trees), np.concatenate(places))
-            linked_keys, near = (pa.array(keys[x], pa.binary()) for x in (first != np.arange(len(keys)), first[first != np.arange(len(keys))]))
+            hidden = np.flatnonzero(first != np.arange(len(keys)))
+            copies, near = pa.array(keys[hidden], pa.binary()), pa.array(keys[first[hidden]], pa.binary())
             # These rows are only passed on, so any place will do.
-            yield pa.record_batch([linked_keys, linked_keys, pa.nulls(len(near), pa.binary()), near], schema=schema)
+            yield pa.record_batch([copies, copies, pa.nulls(len(copies), pa.binary()), near], schema=schema)
 
     return plant
 
