@@ -9,19 +9,24 @@ from reviewlens.functions import text
 from reviewlens.operators.graph import components
 
 
-def review_threads(current: DataFrame) -> DataFrame:
-    """One row per thread of the current comments, single comments included.
+def thread_links(current: DataFrame) -> DataFrame:
+    """What ``review_threads`` needs of current comments: whether the text suggests a refactoring, but not the text."""
+    return current.select("id", "in_reply_to_id", "user", text.is_refactoring("body").alias("is_refactoring"))
+
+
+def review_threads(comments: DataFrame) -> DataFrame:
+    """One row per thread of ``comments`` (see ``thread_links``), single comments included.
 
     A reply links its comment to the answered id, whether or not that comment
     exists, so replies to the same deleted comment stay together.  A flagged
     comment is answered when another comment replies to it directly.
     """
-    links = current.where("in_reply_to_id IS NOT NULL AND in_reply_to_id <> id").select(
+    links = comments.where("in_reply_to_id IS NOT NULL AND in_reply_to_id <> id").select(
         F.col("id").alias("a"), F.col("in_reply_to_id").alias("b"))
     answered = links.select(F.col("b").alias("id")).distinct().withColumn("_answered", F.lit(True))
     thread = components(links).withColumnRenamed("node", "id")
     rows = (
-        current.select("id", "user", text.is_refactoring("body").alias("_flagged"))
+        comments.select("id", "user", F.col("is_refactoring").alias("_flagged"))
         .join(thread, "id", "left").join(answered, "id", "left")
         .withColumn("_thread", F.coalesce("component", "id"))
     )

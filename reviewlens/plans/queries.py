@@ -31,7 +31,7 @@ from reviewlens.operators.patches import applied_suggestions
 from reviewlens.operators.patterns import association_rules
 from reviewlens.operators.survival import survival_by_day
 from reviewlens.operators import validation as va
-from reviewlens.operators.threads import review_threads
+from reviewlens.operators.threads import review_threads, thread_links
 from reviewlens.plans.study import Study
 from reviewlens.plans.workspace import materialize
 from reviewlens.sources import detector
@@ -575,7 +575,7 @@ def lexicon_ablation_study(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_thread_study(spark: SparkSession, base_dir: str) -> DataFrame:
     """Discussion threads of the inline comments, and whether their suggestions were answered."""
-    return review_threads(materialize(Study(spark, base_dir).current_comments.select("id", "in_reply_to_id", "user", "body")))
+    return review_threads(materialize(thread_links(Study(spark, base_dir).current_comments)))
 
 
 def source_link_audit(spark: SparkSession, base_dir: str) -> DataFrame:

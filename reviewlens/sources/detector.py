@@ -88,20 +88,23 @@ def invalid_reason(doc: str | Column) -> Column:
     )
 
 
-def stored_documents(results: DataFrame) -> DataFrame:
-    """Per file name, the earliest version whose document is a JSON object.
-
-    A stored result is never replaced by a later version.  Copies of a version
-    are alike, so any one of them serves.
-    """
-    valid = results.where(is_json_object("document"))
+def earliest_versions(results: DataFrame) -> DataFrame:
+    """Per file name, the version written first.  Copies of a version are alike, so any one of them serves."""
     return (
-        valid.groupBy("file_name")
+        results.groupBy("file_name")
         .agg(F.min_by(F.struct("written_at", "document"), F.col("written_at")).alias("v"))
         .select("file_name", "v.written_at", "v.document")
     )
 
 
+def stored_documents(results: DataFrame) -> DataFrame:
+    """Per file name, the earliest version whose document is a JSON object.
+
+    A stored result is never replaced by a later version.
+    """
+    return earliest_versions(results.where(is_json_object("document")))
+
+
 def quarantined_versions(results: DataFrame) -> DataFrame:
     """Unusable versions with their reason, and whether the file was repaired."""
     per_file = Window.partitionBy("file_name")

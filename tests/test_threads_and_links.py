@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.independence import independence_tests
 from reviewlens.operators.links import link_audit
-from reviewlens.operators.threads import review_threads
+from reviewlens.operators.threads import review_threads, thread_links
 from reviewlens.plans import pipelines as pl
 from reviewlens.plans import queries as Q
 from reviewlens.plans.study import Study
@@ -20,7 +20,7 @@ def test_threads_follow_links_in_both_directions(spark):
     # Made-up comments: a long chain, a circle, a reply to itself and two replies to a missing comment.
     rows = [(i, i - 1 if i > 1 else None, f"u{i % 3}", "please refactor this") for i in range(1, 41)]
     rows += [(50, 51, "a", "ok"), (51, 50, "b", "refactor"), (60, 60, "a", "refactor"), (70, 5000, "a", None), (71, 5000, "A", "ok")]
-    df = spark.createDataFrame(rows, "id long, in_reply_to_id long, user string, body string")
+    df = thread_links(spark.createDataFrame(rows, "id long, in_reply_to_id long, user string, body string"))
     assert {tuple(r) for r in review_threads(df.repartition(5)).collect()} == {
         (1, 40, 3, 40, 39), (50, 2, 2, 1, 1), (60, 1, 1, 1, 0), (70, 2, 2, 0, 0)}
     assert review_threads(df.limit(0)).count() == 0
