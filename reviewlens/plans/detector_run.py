@@ -10,6 +10,7 @@ stored result.
 from __future__ import annotations
 
 import shlex
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ from reviewlens.sources.versions import new_version_path
 STORE_SCHEMA = "file_name string, written_at timestamp, document string"
 # Session setting naming the detector command line (see command_analyser).
 DETECTOR_COMMAND_CONF = "reviewlens.detector.command"
+# Result files are spread over so many places by their hash; a wave takes the next ones.
+PLACES = 1 << 40
+# A wave is at most so many times as large as the one before.
+MOST_GROWTH = 8
 
 
 def configured_analyser(spark: SparkSession) -> an.Analyser:
@@ -58,28 +63,35 @@ def pr_work_items(pending: DataFrame) -> DataFrame:
 
 
 def analyse_in_waves(spark: SparkSession, items: DataFrame, store_dir: str, analyser: an.Analyser,
-                     items_per_task: int = 5, timeout_s: float = 300.0, parallelism: int | None = None) -> DataFrame:
+                     items_per_task: int = 5, timeout_s: float = 300.0, parallelism: int | None = None,
+                     wave_s: float = 300.0) -> DataFrame:
     """Analyse every work item without a stored result, appending results per wave.
 
-    Returns the analysis rows of this run (one per attempted item).  A wave has about
-    ``items_per_task`` items for each task, and its results are stored before the next
-    one starts, so a stop loses no more than these.  Items that share a result file
-    belong to one wave.
+    Returns the analysis rows of this run (one per attempted item).  The first wave has about
+    ``items_per_task`` items for each task.  Later ones are larger as long as the pace lets them
+    end within ``wave_s`` seconds, so quick analyses do not wait for many small waves.  A wave's
+    results are stored before the next one starts, so a stop loses no more than these.  Items that
+    share a result file belong to one wave.
     """
     parallelism = parallelism or an.default_parallelism(spark)
     stored = read_store(spark, store_dir).select(F.col("file_name").alias("result_file"))
     pending = materialize(items.join(stored, "result_file", "left_anti"), "detector-items")
-    waves = max(1, -(-pending.count() // (items_per_task * parallelism)))
-    attempts = []
-    for wave in range(waves):
-        now = pending.where(F.pmod(F.xxhash64("result_file"), F.lit(waves)) == F.lit(wave))
+    total, least = max(1, pending.count()), items_per_task * parallelism
+    place = F.pmod(F.xxhash64("result_file"), F.lit(PLACES))
+    attempts, start, size = [], 0, least
+    while start < PLACES:
+        end = min(PLACES, start + -(-PLACES * size // total))
+        began = time.monotonic()
+        now = pending.where((place >= F.lit(start)) & (place < F.lit(end)))
         results = an.analyse_items(now, analyser, timeout_s, parallelism)
-        attempt_dir = new_version_path(f"{store_dir.rstrip('/')}_attempts/wave={wave}")
+        attempt_dir = new_version_path(f"{store_dir.rstrip('/')}_attempts/wave={len(attempts)}")
         results.write.parquet(attempt_dir)
         done = spark.read.parquet(attempt_dir)
         append_to_store(spark, store_dir, done.where(F.col("document").isNotNull()).select(
             F.col("result_file").alias("file_name"), F.current_timestamp().alias("written_at"), "document"))
         attempts.append(attempt_dir)
+        pace = wave_s / max(time.monotonic() - began, 0.001)
+        start, size = end, max(least, int(size * min(pace, MOST_GROWTH)))
     return spark.read.schema(an.ANALYSIS_SCHEMA).parquet(*attempts)
 
 

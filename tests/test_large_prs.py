@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import timeline as tl
+from reviewlens.plans import detector_run as dr
 from tests.compare import same_rows, spark_rows
 
 
@@ -48,3 +49,16 @@ def test_lists_hold_what_the_pairs_hold(spark):
     lists = tl.followup_commits(tl.later_commit_pairs(asked, commits, listed=True))
     ok, why = same_rows(spark_rows(lists)[1], spark_rows(tl.followup_commits(want))[1])
     assert ok, why
+
+
+def nothing_found(item):
+    return None
+
+
+def test_quick_analyses_take_few_waves(spark, out):
+    items = spark.range(200).select(
+        F.lit("pr").alias("item_kind"), F.col("id").alias("pr_id"), F.lit(None).cast("string").alias("sha"), F.lit("u").alias("clone_url"),
+        F.concat(F.lit("pr_"), "id", F.lit(".json")).alias("result_file"), F.col("id").alias("number"))
+    done = dr.analyse_in_waves(spark, items, f"{out}/store", nothing_found, items_per_task=1, parallelism=4)
+    assert sorted(r.pr_id for r in done.collect()) == list(range(200))
+    assert len(os.listdir(f"{out}/store_attempts")) < 6
