@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import timeline as tl
 from reviewlens.plans import detector_run as dr
+from reviewlens.streaming import jobs
 from tests.compare import same_rows, spark_rows
 
 
@@ -51,6 +52,14 @@ def test_lists_hold_what_the_pairs_hold(spark):
     assert ok, why
 
 
+def test_streamed_lists_are_not_shuffled_when_read(spark, out):
+    spark.createDataFrame([(7, 1, "committed", "a", "2025-01-01T10:00:00Z")],
+                          "pr_id long, seq long, event string, commit_id string, created_at string").write.parquet(f"{out}/src/pr_timeline.parquet")
+    got = jobs.stream_followup_commits(spark, f"{out}/src", suggestions(spark, 3), f"{out}/state", f"{out}/checkpoint")
+    assert {(r.comment_id, *r.followup_shas) for r in got.collect()} == {(0, "a"), (1, "a"), (2, "a")}
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def nothing_found(item):
     return None
 
