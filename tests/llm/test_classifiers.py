@@ -1,10 +1,13 @@
 """Language and quality on held-out documents, and on odd texts made up for the test."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.llm import quality
-from reviewlens.llm.language import best_path, document_languages, identified, language_of, learn
+from reviewlens.llm.language import best_path, document_languages, identified, label_texts, language_of, learn
 from reviewlens.llm.quality import document_quality, good_documents, quality_of, learn_quality
 from tests.conftest import data_dir
 
@@ -33,6 +36,21 @@ def test_spans_and_scripts(spark):
     assert all(r.lang != "und" for r in odd[4:])
 
 
+def test_memory_does_not_grow_with_the_batch():
+    """Twenty million characters in one batch are labelled in less memory than their words' scores would take."""
+    model = learn(["the house and the garden"] * 9 + ["das haus und der garten"] * 9, ["en"] * 9 + ["de"] * 9)
+    batch = pa.array(["the house and the garden are there " * 100, "das haus und der garten sind dort " * 100] * 2900)
+    label_texts(model, batch[:2], 12.0)  # what is made once
+    tracemalloc.start()
+    try:
+        found = label_texts(model, batch, 12.0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.field("lang").to_pylist() == ["en", "de"] * 2900
+    assert peak < 60e6
+
+
 def test_best_path_equals_all_paths():
     random = np.random.default_rng(3)
     scores = random.normal(0, 3, (9, 3)).astype(np.float32)
